@@ -1,12 +1,14 @@
 """Stored tables that grow batch by batch. A batch may be stopped or offered again at any time."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.operators.reshape import latest_runs
-from ridetide.operators.trips import add_counts
+from ridetide.operators.trips import add_counts, file_hour_counts
 from ridetide.runtime import broadcast_if_small
-from ridetide.schemas import BIGINT, HOURLY_MASTER, RIDER_COUNTS, SYSTEM_HOUR, TIME, conform, layout
+from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout
 from ridetide.sources.files import write_parquet
 from ridetide.sources.stored_table import StoredTable, by_quarter, by_year
 
@@ -32,20 +34,24 @@ class HourlyCountStore:
         reader = self._spark.read.schema(layout(file_id=BIGINT))
         return reader.parquet(*map(self._ledger_path, versions))
 
-    def merge(self, files: DataFrame, file_hours: DataFrame) -> int:
-        """Add the listed files that are not merged yet, and return how many those were.
+    def merge(self, files: DataFrame, trips: DataFrame) -> int:
+        """Add the trips of the listed files that are not merged yet; return how many files that is.
 
-        ``file_hours`` holds their :func:`~ridetide.operators.trips.file_hour_counts`; those of
-        other files are ignored. The files are recorded first, under the version that the counts
-        are about to get, so the record takes effect with the counts or not at all.
+        Trips of other files are neither parsed nor counted. The files are recorded first, under
+        the version that the counts are about to get, so both take effect together or not at all.
         """
-        unseen = files.select("file_id").distinct().join(self.merged_files(), "file_id", "left_anti")
+        file_id = F.col("file_id")
+        unseen = files.select(file_id).distinct().join(self.merged_files(), "file_id", "left_anti")
         new_files = write_parquet(unseen, self._ledger_path(self._table.last_commit().version + 1))
-        count = new_files.count()
-        if count:
-            new_hours = file_hours.join(broadcast_if_small(new_files, count), "file_id", "left_semi")
-            batch = new_hours.select(*SYSTEM_HOUR, *RIDER_COUNTS, F.lit(1).alias("files"))
-            self._table.merge(batch, lambda stored, new: add_counts(SYSTEM_HOUR, stored, new))
+        count, first, last = new_files.agg(F.count("*"), F.min(file_id), F.max(file_id)).first()
+        if not count:
+            return 0
+        # The range reaches the scan, which then skips the row groups of older deliveries.
+        new_trips = trips.where(file_id.between(first, last)).join(
+            broadcast_if_small(new_files, count), "file_id", "left_semi"
+        )
+        batch = file_hour_counts(new_trips).withColumn("files", F.lit(1)).select(MERGED_COUNTS.names)
+        self._table.merge(batch, partial(add_counts, SYSTEM_HOUR))
         return count
 
     def _ledger_path(self, version: int) -> str:

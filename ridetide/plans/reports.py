@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ridetide.operators import analyses, dashboard, exploration, quality
+from ridetide.operators import analyses, dashboard, distributions, exploration, quality, trends
 from ridetide.operators.reshape import union_all
 from ridetide.sources.files import write_all, write_csv, write_parquet
 from ridetide.sources.serving import publish_serving_table
@@ -45,6 +45,15 @@ EXPLORATION_TABLES = {
     ),
 }
 
+CHART_TABLES = {
+    "rider_means_long": Report(exploration.rider_means_long, ["axis", "label", "user_type"]),
+    "value_histograms": Report(distributions.histograms, ["column_name", "bin"]),
+    "density_curves": Report(distributions.density_curves, ["column_name", "point"]),
+    "season_box_summary": Report(distributions.season_boxes, ["position", "season"]),
+    "weather_trend_lines": Report(trends.trend_lines, ["variable", "rider_type"]),
+    "weather_trend_bootstrap": Report(trends.bootstrap_bands, ["variable", "rider_type", "point"]),
+}
+
 ANALYSES = {
     "hourly_profile": Report(analyses.hourly_profile, ["hour_of_day"]),
     "seasonal_split": Report(analyses.seasonal_split, ["season"]),
@@ -67,12 +76,13 @@ EXTRACT_BUCKETS = 16
 
 
 def run_exploration(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store the eleven summary tables, each a few dozen rows in one sorted CSV file."""
-    outputs = {
-        name: (write_csv, build(hourly).repartition(1).sortWithinPartitions(*key))
-        for name, (build, key) in EXPLORATION_TABLES.items()
-    }
-    return write_all(outputs, output_dir)
+    """Store the eleven summary tables as CSV."""
+    return _write_summaries(hourly, EXPLORATION_TABLES, output_dir)
+
+
+def run_chart_data(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Store as CSV what a charting tool needs, so that it never has to load the hourly table."""
+    return _write_summaries(hourly, CHART_TABLES, output_dir)
 
 
 def run_analyses(hourly: DataFrame, table_name: str, output_dir: str) -> dict[str, DataFrame]:
@@ -126,6 +136,17 @@ def report_cells(
     return union_all(cells(name, table) for name, table in tables.items())
 
 
+def _write_summaries(
+    hourly: DataFrame, reports: Mapping[str, Report], output_dir: str
+) -> dict[str, DataFrame]:
+    """These tables do not grow with the input, so each goes into a single sorted CSV file."""
+    outputs = {
+        name: (write_csv, build(hourly).repartition(1).sortWithinPartitions(*key))
+        for name, (build, key) in reports.items()
+    }
+    return write_all(outputs, output_dir)
+
+
 def _write_extract(rows: DataFrame, path: str) -> DataFrame:
     """A folder per bucket of systems, sorted so that Parquet statistics skip to one system.
 

@@ -10,8 +10,7 @@ from ridetide.sources.tables import read_history
 
 def master_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pass or warn report on each system's stored year, also stored as nested JSON."""
-    output_path = f"{work_folder(spark, 'quality')}/quality_report"
-    stored = run_quality_check(read_history(spark, data_dir), output_path)
+    stored = run_quality_check(read_history(spark, data_dir), work_folder(spark, "quality"))
     return quality.flatten_quality_report(stored)
 
 

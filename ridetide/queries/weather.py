@@ -22,8 +22,7 @@ def first_report_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_hourly_clean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each station's complete year with gaps interpolated and flagged, also stored as CSV."""
-    output_path = f"{work_folder(spark, 'weather')}/weather_hourly"
-    return run_weather_cleaning(_reports(spark, data_dir), year, output_path)
+    return run_weather_cleaning(_reports(spark, data_dir), year, work_folder(spark, "weather"))
 
 
 def weather_gap_runs(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

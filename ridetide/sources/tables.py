@@ -42,14 +42,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return schemas.conform(spark.read.parquet(path), schema, path)
 
 
-def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    """An hourly table from a ``.parquet`` path, or else from CSV.
+def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table in a declared layout from a ``.parquet`` path, or else from CSV.
 
-    CSV is parsed once into columnar form, since the jobs on this table scan it several times.
+    CSV is parsed once into columnar form, since the jobs scan their input several times.
     """
     if is_parquet(path):
-        return read_parquet(spark, path, schemas.HOURLY_MASTER)
-    return stage(read_csv(spark, path, schemas.HOURLY_MASTER), "hourly-table")
+        return read_parquet(spark, path, schema)
+    return stage(read_csv(spark, path, schema), "parsed-csv")
+
+
+def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
+    """An hourly table as the main job stores it, in either format."""
+    return read_path(spark, path, schemas.HOURLY_MASTER)
 
 
 def is_parquet(path: str) -> bool:

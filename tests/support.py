@@ -96,7 +96,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             if Path(path := table_path(data_dir, name)).exists():
                 connection.read_parquet(path).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
