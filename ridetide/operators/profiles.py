@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.functions.calendar import calendar_columns, is_holiday, is_working_day
+from ridetide.functions.calendar import is_holiday
 from ridetide.functions.ratios import rounded_ratio
 from ridetide.functions.wallclock import HOURS_PER_DAY, hours_in_year, nth_hour
-from ridetide.operators.master import zero_fill_demand
+from ridetide.operators.master import hour_dimension, zero_fill_demand
 from ridetide.operators.reshape import zero_fill_slots
 from ridetide.operators.trips import count_riders, valid_trips
 from ridetide.schemas import RIDER_COUNTS
 
 
-def hour_dimension(spark: SparkSession, year: int) -> DataFrame:
-    """Every wall-clock hour of a year with its calendar features."""
-    hours = spark.range(hours_in_year(year)).select(nth_hour(year, F.col("id")).alias("hour"))
-    return hours.withColumns(calendar_columns(F.col("hour")))
-
-
 def demand_on_calendar(trips: DataFrame, year: int) -> DataFrame:
     """The hour dimension with the rides of all systems together."""
     hours = hour_dimension(trips.sparkSession, year)
@@ -94,7 +88,5 @@ def average_dock_day(trips: DataFrame, year: int) -> DataFrame:
 
 def _working_days(spark: SparkSession, year: int) -> list[int]:
     """The working days by their number in the year, to spare every trip the holiday rules."""
-    midnights = spark.range(0, hours_in_year(year), HOURS_PER_DAY, numPartitions=1)
-    days = midnights.select(nth_hour(year, F.col("id")).cast("date").alias("day"))
-    working = days.where(is_working_day(F.col("day"))).select(F.dayofyear("day"))
-    return [number for (number,) in working.collect()]
+    working = hour_dimension(spark, year).where("workingday = 1 AND hour_of_day = 0")
+    return [number for (number,) in working.select(F.dayofyear("hour")).collect()]

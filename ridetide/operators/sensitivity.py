@@ -76,7 +76,7 @@ def _co_moments(
         sums |= {f"{name}_by_{measure}": F.sum(count * F.col(measure)) for measure in MEASURES}
     return (
         hours.join(systems.select("system_id", "station_id"), "system_id")
-        .join(_centred(weather), list(STATION_HOUR))
+        .join(_centred(weather).hint("merge"), list(STATION_HOUR))
         .groupBy(*keys)
         .agg(*named(sums))
     )

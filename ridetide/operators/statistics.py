@@ -1,12 +1,13 @@
 """Exact statistics that stay distributed: value counts, moments, quantiles and co-moments."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetide.functions.columns import any_of
-from ridetide.operators.reshape import named, with_blank_row
+from ridetide.operators.reshape import with_blank_row
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -97,30 +98,39 @@ def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair of columns ``x`` and ``y``, over the rows in which both are non-null.
 
     It has ``n``, both means, the range of x, and the centred sums ``sxx``, ``syy`` and ``sxy``.
-    A constant column is recognised by its range and gets sums of exactly 0, which merged
-    floating-point partial sums would not guarantee.
+    A constant column is recognised by its range and gets sums of exactly 0, which floating-point
+    arithmetic alone would not guarantee.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    numbers = with_blank_row(rows.select(*(F.col(name).cast("double") for name in columns)))
-    numbered_pairs = ", ".join(f"{index}, `{x}`, `{y}`" for index, (x, y) in enumerate(pairs))
-    stacked = numbers.selectExpr(f"stack({len(pairs)}, {numbered_pairs}) AS (pair, x, y)")
-
-    x, y, n = F.col("x"), F.col("y"), F.count("x")
-    complete = stacked.withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    sums = {
-        "n": n,
-        "x_mean": F.avg(x),
-        "y_mean": F.avg(y),
-        "x_min": F.min(x),
-        "x_max": F.max(x),
-        "sxx": F.when(x_varies, F.var_pop(x) * n).otherwise(0.0),
-        "syy": F.when(y_varies, F.var_pop(y) * n).otherwise(0.0),
-        "sxy": F.when(x_varies & y_varies, F.covar_pop(x, y) * n).otherwise(0.0),
-    }
-    x_names, y_names = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
-    by_pair = complete.groupBy("pair").agg(*named(sums))
-    return by_pair.select(x_names.alias("x"), y_names.alias("y"), *sums)
+    origin = rows.select(F.array(*map(F.avg, columns))).scalar()
+    places = ", ".join(f"struct({columns.index(x)}, {columns.index(y)})" for x, y in pairs)
+    cells = with_blank_row(_cells(rows, columns, origin)).selectExpr(
+        "*", f"inline(array({places})) AS (x, y)"
+    )
+
+    complete = F.get("sums", "x").isNotNull() & F.get("sums", "y").isNotNull()
+
+    def of_cells(aggregate: Callable[[Column], Column], figure: str, *sides: str) -> Column:
+        return aggregate(F.when(complete, reduce(F.get, sides, F.col(figure))))
+
+    n = of_cells(F.sum, "rows")
+    sums = {side: of_cells(F.sum, "sums", side) for side in "xy"}
+    lows = {side: of_cells(F.min, "lows", side) for side in "xy"}
+    highs = {side: of_cells(F.max, "highs", side) for side in "xy"}
+
+    def centred_sum(a: str, b: str) -> Column:
+        total = of_cells(F.sum, "products", a, b) - sums[a] * sums[b] / n
+        return F.when((lows[a] < highs[a]) & (lows[b] < highs[b]), total).otherwise(0.0)
+
+    figures = cells.groupBy("x", "y").agg(
+        F.zeroifnull(n).alias("n"),
+        lows["x"].alias("x_min"),
+        highs["x"].alias("x_max"),
+        *((sums[side] / n).alias(f"{side}_mean") for side in "xy"),
+        *(centred_sum(a, b).alias(f"s{a}{b}") for a, b in ("xx", "yy", "xy")),
+    )
+    means = {f"{side}_mean": F.col(f"{side}_mean") + F.get(origin, side) for side in "xy"}
+    return figures.withColumns(means | {side: F.get(F.lit(columns), side) for side in "xy"})
 
 
 def correlation() -> Column:
@@ -128,5 +138,31 @@ def correlation() -> Column:
     return F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
 
 
-def _running_total(rows: Column, ordered: Window) -> Column:
+def _cells(rows: DataFrame, columns: Sequence[str], origin: Column) -> DataFrame:
+    """Sums, products and extremes for each pattern of which columns are null.
+
+    A cell's rows are all complete for a given pair of columns or none is, so one set of sums
+    serves every pair. They are taken about ``origin``, the means, to keep their precision.
+    """
+    numbered = range(len(columns))
+
+    def products_with(own: int) -> Column:
+        # Ordered factors let Spark compute the two equal halves of the matrix only once.
+        return F.array(*(F.expr(f"sum(d{min(own, n)} * d{max(own, n)})") for n in numbered))
+
+    deviations = {f"d{n}": F.col(name) - origin[n] for n, name in enumerate(columns)}
+    return (
+        rows.withColumns(deviations)
+        .groupBy(*(F.isnull(name).alias(f"lacks_{name}") for name in columns))
+        .agg(
+            F.count("*").alias("rows"),
+            F.array(*map(F.min, columns)).cast("array<double>").alias("lows"),
+            F.array(*map(F.max, columns)).cast("array<double>").alias("highs"),
+            F.array(*map(F.sum, deviations)).alias("sums"),
+            F.array(*map(products_with, numbered)).alias("products"),
+        )
+    )
+
+
+def _running_total(rows: Column, ordered: WindowSpec) -> Column:
     return F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))

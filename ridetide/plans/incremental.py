@@ -10,7 +10,7 @@ from ridetide.operators.trips import add_counts, file_hour_counts
 from ridetide.runtime import broadcast_if_small
 from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout
 from ridetide.sources.files import write_parquet
-from ridetide.sources.stored_table import StoredTable, by_quarter, by_year
+from ridetide.sources.stored_table import StoredTable, by_month, by_quarter
 
 MERGED_COUNTS = layout(
     system_id=BIGINT, hour=TIME, casual_count=BIGINT, registered_count=BIGINT, files=BIGINT
@@ -59,23 +59,35 @@ class HourlyCountStore:
 
 
 class HourlyStore:
-    """The hourly table of many years, with one row per system and hour and a partition per year."""
+    """The hourly table of many years, with one row per system and hour, partitioned by month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, HOURLY_MASTER, by_year("hour"))
+        self._table = StoredTable(spark, folder, HOURLY_MASTER, by_month("hour"))
 
     def read(self, year: int | None = None) -> DataFrame:
         """All years, or one year without touching the files of the others."""
-        return self._table.read(None if year is None else [str(year)])
+        return self._table.read(None if year is None else _months_of(year))
 
     def upsert(self, hourly: DataFrame) -> None:
-        """Insert new hours, and replace a stored hour, whole, if a later run has revised it."""
-        batch = conform(hourly, HOURLY_MASTER, "the batch")
-        self._table.merge(batch, lambda stored, new: latest_runs(stored.unionByName(new)))
+        """Insert new hours, and replace a stored hour, whole, if a later run has revised it.
+
+        Rows that are stored already or outdated are set aside by their keys alone, so only the
+        months in which something changes are rewritten.
+        """
+        key, offered = list(SYSTEM_HOUR), conform(hourly, HOURLY_MASTER, "the batch")
+        stored = self._table.read(self._table.partitions_of(offered))
+        changes = (
+            offered.join(stored.select(*key, F.col("run_generated_at").alias("stored_run")), key, "left")
+            .where(F.isnull("stored_run") | (F.col("run_generated_at") > F.col("stored_run")))
+            .drop("stored_run")
+        )
+        self._table.merge(
+            latest_runs(changes), lambda old, new: old.join(new, key, "left_anti").unionByName(new)
+        )
 
     def replace_year(self, year: int, master: DataFrame) -> None:
         """Make a year hold just its rows in ``master``. No other year is read or rewritten."""
-        self._table.replace([str(year)], conform(master, HOURLY_MASTER, "the batch"))
+        self._table.replace(_months_of(year), conform(master, HOURLY_MASTER, "the batch"))
 
 
 def delivery_batches(trip_files: DataFrame) -> list[DataFrame]:
@@ -88,6 +100,10 @@ def run_batches(hourly: DataFrame) -> list[DataFrame]:
     return _batches(hourly, F.substring("run_generated_at", 1, len("yyyy-MM")))
 
 
+def _months_of(year: int) -> list[str]:
+    return [str(year * 100 + month) for month in range(1, 13)]
+
+
 def _batches(rows: DataFrame, period: Column) -> list[DataFrame]:
     periods = sorted(value for (value,) in rows.select(period).distinct().collect())
     return [rows.where(period == value) for value in periods]

@@ -24,9 +24,9 @@ KEY_BUCKETS = 16
 _PARTITION = "partition"
 
 
-def by_year(time: str) -> Column:
-    """Partition by the year of a time column."""
-    return F.year(time)
+def by_month(time: str) -> Column:
+    """Partition by the month of a time column, like 201709."""
+    return F.year(time) * 100 + F.month(time)
 
 
 def by_quarter(time: str) -> Column:
@@ -80,6 +80,12 @@ class StoredTable:
             return self.spark.range(1).select(*columns).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that some of the rows fall in."""
+        stored = self.last_commit().folders
+        found = rows.select(self._partition).distinct().collect() if stored else []
+        return [name for (name,) in found if name in stored]
+
     def merge(
         self,
         batch: DataFrame,
@@ -90,7 +96,7 @@ class StoredTable:
         if self.has_applied(batch_id):
             return self.last_commit()
         base = self.last_commit()
-        with self._partitions_of(batch, base) as touched:
+        with self._touched_by(batch) as touched:
             written = self._write(combine(self.read(touched), batch))
         return self._commit(base, dict.fromkeys(touched, []) | written, batch_id)
 
@@ -99,7 +105,7 @@ class StoredTable:
         if self.has_applied(batch_id):
             return self.last_commit()
         base = self.last_commit()
-        with self._partitions_of(batch, base) as touched:
+        with self._touched_by(batch) as touched:
             written = self._write(batch.join(self.read(touched), key, "left_anti"))
         extended = {name: base.folders.get(name, []) + new for name, new in written.items()}
         return self._commit(base, extended, batch_id)
@@ -137,15 +143,12 @@ class StoredTable:
         ]
 
     @contextmanager
-    def _partitions_of(self, batch: DataFrame, base: Commit) -> Iterator[list[str]]:
-        """The stored partitions that a batch falls in; the batch is cached for its second use."""
-        if not base.folders:
-            yield []
-            return
-        batch.persist()
+    def _touched_by(self, batch: DataFrame) -> Iterator[list[str]]:
+        """:meth:`partitions_of` a batch, which stays cached meanwhile if finding them computed it."""
+        if self.last_commit().folders:
+            batch.persist()
         try:
-            found = batch.select(self._partition).distinct().collect()
-            yield [name for (name,) in found if name in base.folders]
+            yield self.partitions_of(batch)
         finally:
             batch.unpersist()
 
