@@ -99,3 +99,29 @@ def vocabularies(train: DataFrame, categorical: tuple[str, ...]) -> DataFrame:
         )
         for name in categorical
     )
+
+
+def audit_requests(train: DataFrame, requests: DataFrame, features: FeatureSet) -> DataFrame:
+    """Per feature, how many requests leave it ``missing`` or give an ``unfamiliar`` value.
+
+    A value is unfamiliar if it lies outside the training range or is a category that training
+    never saw. The models answer such requests all the same, so nothing else would show them.
+    """
+    ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in features.numeric)
+    categories = (F.collect_set(name).alias(name) for name in features.categorical)
+    seen = train.agg(*ranges, *categories).first()
+    familiar = {name: F.col(name).between(*seen[name]) for name in features.numeric}
+    familiar |= {name: F.col(name).isin(seen[name]) for name in features.categorical}
+    verdicts = {
+        name: {"given": F.isnotnull(name), "known": known.eqNullSafe(True)}
+        for name, known in familiar.items()
+    }
+    return (
+        requests.select(one_row_each("feature", verdicts))
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~F.col("given")).alias("missing"),
+            F.count_if(F.col("given") & ~F.col("known")).alias("unfamiliar"),
+        )
+    )

@@ -15,11 +15,13 @@ from ridetide.functions.riders import (
     rider_class,
 )
 from ridetide.functions.wallclock import hour_of_year
+from ridetide.operators.quality import missing_hours
 from ridetide.operators.reshape import named
 from ridetide.operators.trips import parse_trips, valid_trips
 from ridetide.runtime import spread
 
 GATE_OK = "ok"
+LONGEST_QUIET_NIGHT = 12
 
 # 2^14 registers give a standard error near 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
@@ -186,6 +188,14 @@ def overlapping_files(trips: DataFrame) -> DataFrame:
     )
 
 
+def silent_stretches(trips: DataFrame, year: int, longer_than: int = LONGEST_QUIET_NIGHT) -> DataFrame:
+    """Each system's runs of more than ``longer_than`` hours without a trip of any class.
+
+    Such a run is more likely a closure or a lost delivery than a lack of riders.
+    """
+    return missing_hours(valid_trips(trips, year)).where(F.col("hours") > longer_than)
+
+
 def estimate_hour_coverage(trips: DataFrame, year: int) -> DataFrame:
     """Rides and estimated active hours and dock-hours of each system, per quarter and year.
 

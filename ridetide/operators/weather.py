@@ -134,6 +134,33 @@ def gap_runs(hours: DataFrame, year: int) -> DataFrame:
     )
 
 
+def fill_accuracy(standing: DataFrame) -> DataFrame:
+    """The mean absolute error of each fill method, per station and measure.
+
+    Every known hour between two others is hidden in turn and filled from the station's other
+    hours, or by the year's median. ``standing`` holds one year's :func:`first_reports`.
+    """
+    value, position = F.col("value"), F.col("position")
+    series = Window.partitionBy("station_id", "measure")
+    point, hidden = F.struct(position, value), Neighbours("hidden")
+    around = {
+        "hidden_before": F.lag(point).over(series.orderBy(position)),
+        "hidden_after": F.lead(point).over(series.orderBy(position)),
+        "median": F.median(value).over(series),
+    }
+    fills = {"interpolation": hidden.interpolated(), "carry": hidden.carried(), "median": F.col("median")}
+    errors = {f"{method}_mae": F.avg(F.abs(fill - value)) for method, fill in fills.items()}
+    by_measure = one_row_each("measure", {measure: {"value": F.col(measure)} for measure in MEASURES})
+    return (
+        standing.select("station_id", hour_of_year(F.col("hour")).alias("position"), by_measure)
+        .where(value.isNotNull())
+        .withColumns(around)
+        .where(hidden.before.isNotNull() & hidden.after.isNotNull())
+        .groupBy("station_id", "measure")
+        .agg(F.count("*").alias("hours"), *named(errors))
+    )
+
+
 def _flagged(
     hours: DataFrame, values: dict[str, Column], flags: dict[QualityFlag, Column]
 ) -> DataFrame:

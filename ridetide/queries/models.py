@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.models import evaluation, splits
 from ridetide.models.baseline import Baseline
-from ridetide.models.features import fill_values
+from ridetide.models.features import FOREST_FEATURES, audit_requests, fill_values
 from ridetide.models.forest import Encoding, Forest
 from ridetide.models.scoring import DemandModels, forecast_year
 from ridetide.models.splits import FOLDS, TimeSplit
@@ -45,6 +45,12 @@ def request_features_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.encode(requests).select("request_id", "features")
 
 
+def request_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often callers leave a feature out, or send a value unlike any seen in training."""
+    requests = read_table(spark, data_dir, "score_requests").distinct()
+    return audit_requests(_training_rows(spark, data_dir), requests, FOREST_FEATURES)
+
+
 def linear_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's prediction for every row of the test period."""
     history = read_history(spark, data_dir)
@@ -88,6 +94,11 @@ def holdout_first_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.first_hours(_holdout_predictions(spark, data_dir))
 
 
+def residuals_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model errs more, or to one side, as the demand it predicts grows."""
+    return evaluation.residual_bands(_holdout_predictions(spark, data_dir))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much they help the forest predict demand."""
     return Forest.fit(_training_rows(spark, data_dir)).importances(spark)

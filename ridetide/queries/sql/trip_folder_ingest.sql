@@ -1,15 +1,2 @@
-WITH trips AS (
-    SELECT
-        upload_id AS file_id,
-        0 AS line_no,
-        system_id,
-        start_raw AS start_date,
-        rider_raw AS member_type
-    FROM ${trip_csv_harmonize}
-), refused AS (
-    SELECT system_id
-    FROM ${trip_header_binding}
-    LEFT JOIN ${unmapped_rider_shares} ON file_id = upload_id
-    WHERE status = 'unbound' OR over_limit
-)
-SELECT * FROM ${hourly_rider_counts} ANTI JOIN refused USING (system_id)
+WITH trips AS ${uploaded_trips}
+SELECT * FROM ${hourly_rider_counts} ANTI JOIN ${refused_trip_files} USING (system_id)

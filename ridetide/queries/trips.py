@@ -57,6 +57,11 @@ def approx_hour_coverage(spark: SparkSession, data_dir: str, year: int = DEFAULT
     return audit.estimate_hour_coverage(read_table(spark, data_dir, "trips"), year)
 
 
+def silent_stretches(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Long runs of hours without any trip, which the hourly table would pass off as no demand."""
+    return audit.silent_stretches(read_table(spark, data_dir, "trips"), year)
+
+
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed US federal holidays over the span of the trips, with the rides on each."""
     return profiles.rides_on_holidays(read_table(spark, data_dir, "trips"))
@@ -88,6 +93,12 @@ def trip_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_folder_ingest(folders, work_folder(spark, "ingest"))["hourly_counts"]
 
 
+def refused_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the drop folders that stop their system, and why, to send back to it."""
+    folders = _drop_folders(spark, data_dir)
+    return run_folder_ingest(folders, work_folder(spark, "ingest"))["refused_files"]
+
+
 def trip_csv_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and rider fields of every record in the drop folders, under one schema."""
     stored = run_harmonization(_drop_folders(spark, data_dir), work_folder(spark, "harmonized"))

@@ -40,5 +40,13 @@ def weather_median_fill(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return weather.fill_by_median(weather.reported_hours(_reports(spark, data_dir), year))
 
 
+def weather_fill_accuracy(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """How far each fill method is off when it has to guess an hour that was in fact observed."""
+    routine = weather.routine_reports(_reports(spark, data_dir), year)
+    return weather.fill_accuracy(weather.first_reports(routine))
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_reports")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from ridetide.sources.storage import Location
 from tests.awkward_tables import write_awkward_tables
 
 settings.register_profile(
@@ -60,3 +61,20 @@ def awkward_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the data folders on which results are checked in full."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make a stored table's next commit fail, as if its job died after writing the data."""
+    publish_text = Location.publish_text
+
+    def arm(table_folder):
+        def fail_once(location, text):
+            if f"{table_folder}/commits/" in location.qualified():
+                monkeypatch.setattr(Location, "publish_text", publish_text)
+                raise OSError("stopped before the commit")
+            publish_text(location, text)
+
+        monkeypatch.setattr(Location, "publish_text", fail_once)
+
+    return arm

@@ -1,5 +1,8 @@
 """Builders for small inputs, and comparison of results."""
 
+import io
+import json
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -84,6 +87,31 @@ def write_table(folder, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), table_path(str(folder), name))
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(table_path(data_dir, name))
+
+
+def json_documents(folder: Path) -> list[dict]:
+    parts = (part.read_text(encoding="utf-8") for part in folder.glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.splitlines()]
+
+
+@contextmanager
+def spark_setting(spark, name: str, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The result as sorted tuples, or as plain values if there is one column."""
     table = rows.select(*columns or "*").toArrow()
