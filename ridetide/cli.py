@@ -105,13 +105,22 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command("run", *RAW_OPTIONS, "--output", "--stages", "--load-db", *DATABASE_OPTIONS, *FOREST_OPTIONS)
+@_command(
+    "run", *RAW_OPTIONS, "--output", "--stages", "--load-db", *DATABASE_OPTIONS, *FOREST_OPTIONS
+)
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Build the hourly table, explore it and train on it, stopping at the first failure."""
     database = _database(args) if args.load_db else None
     read_raw = partial(_raw_inputs, spark, args)
     run_stages(
-        spark, read_raw, args.year, args.output, args.stages, database, args.if_exists, _forest(args)
+        spark,
+        read_raw,
+        args.year,
+        args.output,
+        stages=args.stages,
+        database=database,
+        load_mode=args.if_exists,
+        settings=_forest(args),
     )
 
 

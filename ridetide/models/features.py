@@ -69,7 +69,7 @@ def fill_values(train: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFr
     A number takes the exact ``median``, a category the ``most_frequent`` value.
     """
     counts = value_counts(train, features.numeric).withColumnRenamed("column_name", "feature")
-    medians = exact_quantiles(counts, ["feature"], {"median": 0.5})
+    medians = exact_quantiles(counts, ["feature"], {"median": 0.5}, few_keys=True)
     nulls = train.agg(*(F.count_if(F.isnull(name)).alias(name) for name in features.numeric))
     numeric = (
         nulls.select(one_row_each("feature", {n: {"null_rows": F.col(n)} for n in nulls.columns}))
@@ -112,12 +112,12 @@ def audit_requests(train: DataFrame, requests: DataFrame, features: FeatureSet)
     seen = train.agg(*ranges, *categories).first()
     familiar = {name: F.col(name).between(*seen[name]) for name in features.numeric}
     familiar |= {name: F.col(name).isin(seen[name]) for name in features.categorical}
-    verdicts = {
+    checks = {
         name: {"given": F.isnotnull(name), "known": known.eqNullSafe(True)}
         for name, known in familiar.items()
     }
     return (
-        requests.select(one_row_each("feature", verdicts))
+        requests.select(one_row_each("feature", checks))
         .groupBy("feature")
         .agg(
             F.count("*").alias("requests"),

@@ -1,7 +1,7 @@
 """Splits by time, so that no model is scored on hours earlier than those it learned from.
 
 Positions count distinct hours, not rows: all systems' rows of an hour stay on the same side. A
-split is worked out on the hours alone and then applied as a filter that reaches the scan.
+split is worked out on the hours alone and then applied as a plain filter, with no join.
 """
 
 from collections.abc import Iterable
@@ -37,14 +37,15 @@ class Timeline:
         offsets = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
         in_year = F.row_number().over(Window.partitionBy(year).orderBy("hour")) - 1
         self.size = sum(sizes.values())
-        self.index = hours.withColumn("time_index", (lookup(year, offsets) + in_year).cast("bigint"))
+        self.index = hours.withColumn("time_index", lookup(year, offsets).cast("bigint") + in_year)
 
     def train_size(self, test_share: float) -> int:
         """How many of the earliest hours train. Fails if that leaves either side empty."""
         size = int(self.size * (1 - test_share))
         if not 0 < size < self.size:
             raise InputError(
-                f"A test share of {test_share} of {self.size} hours leaves the train or test side empty"
+                f"A test share of {test_share} of {self.size} hours "
+                "leaves the train or the test side empty"
             )
         return size
 
@@ -140,13 +141,15 @@ def describe_folds(hourly: DataFrame, split: TimeSplit) -> DataFrame:
     )
     folds_using_it = F.sequence(F.greatest(period, F.lit(0)), F.lit(split.folds - 1))
     trained = (
-        F.sum(F.when(period < fold, F.col(name))).alias(f"train_{name}") for name in ("hours", "rows")
+        F.sum(F.when(period < fold, F.col(name))).alias(f"train_{name}")
+        for name in ("hours", "rows")
     )
     validated = (
         F.max(F.when(period == fold, F.col(name))).alias(f"validation_{name}")
         for name in ("start", "end", "hours", "rows")
     )
-    return periods.withColumn("fold", F.explode(folds_using_it)).groupBy(fold).agg(*trained, *validated)
+    by_fold = periods.withColumn("fold", F.explode(folds_using_it)).groupBy(fold)
+    return by_fold.agg(*trained, *validated)
 
 
 def system_test_starts(hourly: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:

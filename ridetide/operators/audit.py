@@ -45,7 +45,7 @@ def audit_files(
     """One row per listed file: the columns that were used and how its riders were classed.
 
     ``counts`` holds rides by class for each ``file_id``, or at any finer grain. A file without
-    valid rows has zeros and passes. ``over_limit`` judges the unrounded share of unmapped riders.
+    valid rows has zeros and passes. ``over_limit`` tests the unrounded share of unmapped riders.
     """
     per_file = counts.groupBy("file_id").agg(
         *(F.sum(f"{name}_count").alias(name) for name in RIDER_CLASSES)
@@ -188,7 +188,9 @@ def overlapping_files(trips: DataFrame) -> DataFrame:
     )
 
 
-def silent_stretches(trips: DataFrame, year: int, longer_than: int = LONGEST_QUIET_NIGHT) -> DataFrame:
+def silent_stretches(
+    trips: DataFrame, year: int, longer_than: int = LONGEST_QUIET_NIGHT
+) -> DataFrame:
     """Each system's runs of more than ``longer_than`` hours without a trip of any class.
 
     Such a run is more likely a closure or a lost delivery than a lack of riders.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.calendar import SEASON_MONTHS
 from ridetide.functions.columns import lookup, position_in
-from ridetide.operators.reshape import one_row_each, zero_fill_slots
+from ridetide.operators.reshape import zero_fill_slots
 from ridetide.operators.statistics import QUARTILES, exact_quantiles, moments, value_counts
 from ridetide.schemas import MEASURES, RIDER_COUNTS
 
@@ -22,7 +22,9 @@ WHISKER_LENGTH = 1.5
 # Beyond 13 bandwidths a kernel is under 1e-36 of its peak: even 10^12 such terms together cannot
 # change a digit of any density that is reported.
 _KERNEL_REACH = 13
-_SKETCH_ACCURACY = 5_000
+
+# A sketch of this size is off by less than 0.02% in rank 99 times out of 100.
+_SKETCH_SIZE = 16_384
 
 
 def histograms(hourly: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
@@ -136,27 +138,39 @@ def outlier_hours(hourly: DataFrame) -> DataFrame:
 
 
 def sketched_quartiles(hourly: DataFrame, columns: Sequence[str] = SKETCHED_COLUMNS) -> DataFrame:
-    """Quartiles to within 0.02% in rank, per season and overall, from one pass of sketches."""
-    scope = F.when(F.grouping("season") == 1, "all").otherwise(F.concat(F.lit("season:"), "season"))
-    sketches = (
-        F.struct(
-            F.count(name).alias("count"),
-            F.min(name).cast("double").alias("min"),
-            F.percentile_approx(name, list(QUARTILES.values()), _SKETCH_ACCURACY)
-            .cast("array<double>")
-            .alias("quartiles"),
-            F.max(name).cast("double").alias("max"),
+    """Quartiles per season and overall from one pass, in which only KLL sketches are shuffled.
+
+    The overall sketch is merged from the seasons'. Count and range are exact.
+    """
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.count(value).alias("count"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
         ).alias(name)
-        for name in columns
+
+    scopes = F.array(F.lit("all"), F.concat(F.lit("season:"), "season"))
+    quartiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name)
+        for name, level in QUARTILES.items()
     )
-    by_column = one_row_each("column_name", {name: {"of": F.col(name)} for name in columns})
-    quartiles = (F.col("of.quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
     return (
-        hourly.rollup("season")
-        .agg(scope.alias("scope"), *sketches)
-        .select("scope", by_column)
-        .where(F.col("of.count") > 0)
-        .select("scope", "column_name", "of.count", "of.min", *quartiles, "of.max")
+        hourly.groupBy("season")
+        .agg(*map(summary, columns))
+        .unpivot("season", list(columns), "column_name", "part")
+        .where(F.col("part.count") > 0)
+        .withColumn("scope", F.explode(scopes))
+        .groupBy("scope", "column_name")
+        .agg(
+            F.sum("part.count").alias("count"),
+            F.min("part.min").alias("min"),
+            F.max("part.max").alias("max"),
+            F.kll_merge_agg_double("part.sketch", _SKETCH_SIZE).alias("sketch"),
+        )
+        .select("scope", "column_name", "count", "min", *quartiles, "max")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.calendar import is_holiday
 from ridetide.functions.ratios import rounded_ratio
-from ridetide.functions.wallclock import HOURS_PER_DAY, hours_in_year, nth_hour
+from ridetide.functions.wallclock import HOURS_PER_DAY, hours_in_year
 from ridetide.operators.master import hour_dimension, zero_fill_demand
 from ridetide.operators.reshape import zero_fill_slots
 from ridetide.operators.trips import count_riders, valid_trips

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetide.functions.columns import any_of
-from ridetide.operators.reshape import with_blank_row
+from ridetide.operators.reshape import one_row_each, with_blank_row
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -20,18 +20,17 @@ def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
     Repeats collapse before the shuffle, so a very common value costs no more than a rare one.
     """
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
+    by_column = {name: {"value": F.col(name).cast("double")} for name in columns}
     return (
-        rows.select(*keys, values.alias("column", "value"))
+        rows.select(*keys, one_row_each("column_name", by_column))
         .where(F.col("value").isNotNull())
-        .groupBy(*keys, "column", "value")
+        .groupBy(*keys, "column_name", "value")
         .agg(F.count("*").alias("rows"))
-        .select(*keys, F.get(F.lit(list(columns)), "column").alias("column_name"), "value", "rows")
     )
 
 
 def moments(counts: DataFrame) -> DataFrame:
-    """``count``, ``mean``, sample ``std``, ``min`` and ``max`` per column of :func:`value_counts`."""
+    """Count, mean, sample standard deviation and range per column of :func:`value_counts`."""
     value, rows, count = F.col("value"), F.col("rows"), F.col("count")
     mean = F.when(F.min(value) < F.max(value), F.sum(value * rows) / F.sum(rows))
     centres = counts.groupBy("column_name").agg(F.coalesce(mean, F.min(value)).alias("mean"))
@@ -51,39 +50,38 @@ def moments(counts: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+    counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float], few_keys: bool = False
 ) -> DataFrame:
     """Per key of :func:`value_counts`, one column for each named level.
 
     Level p lies at rank ``p * (n - 1)``, counted from 0 and interpolated linearly. Spark's
     ``percentile`` holds all distinct values of a group in one task's memory. Here the values are
     put in narrow ordered buckets, the buckets' totals show which of them hold a wanted rank, and
-    only the values of those few are sorted.
+    only the values of those, at most two per key and level, are sorted. Say ``few_keys`` if the
+    number of keys does not grow with the data; the list of these buckets is then broadcast.
     """
     value, rows, below = F.col("value"), F.col("rows"), F.col("below")
     ranks = {name: level * (F.col("n") - 1) for name, level in levels.items()}
-    order = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
-    values = counts.select(F.struct(*keys, order.alias("order")).alias("bucket"), value, rows)
-
-    group = [F.col("bucket")[key].alias(key) for key in keys]
-    whole_group = Window.partitionBy(*keys)
-    last_rank = below + rows - 1
+    bucket = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+    values, place = counts.select(*keys, bucket.alias("bucket"), value, rows), [*keys, "bucket"]
+
+    whole_key = Window.partitionBy(*keys)
+    totals = {
+        "n": F.sum(rows).over(whole_key),
+        "below": _running_total(rows, whole_key.orderBy("bucket")) - rows,
+    }
     wanted = (
-        values.groupBy("bucket")
+        values.groupBy(*place)
         .agg(F.sum(rows).alias("rows"))
-        .select(*group, "bucket", rows)
-        .withColumns(
-            {
-                "n": F.sum(rows).over(whole_group),
-                "below": _running_total(rows, whole_group.orderBy("bucket.order")) - rows,
-            }
-        )
-        .where(any_of((rank > below - 1) & (rank < last_rank + 1) for rank in ranks.values()))
-        .select("bucket", "n", "below")
+        .withColumns(totals)
+        .where(any_of((rank > below - 1) & (rank < below + rows) for rank in ranks.values()))
+        .select(*(F.col(name).alias(f"wanted_{name}") for name in place), *totals)
     )
 
-    within_bucket = _running_total(rows, Window.partitionBy("bucket").orderBy(value))
-    ranked = values.join(wanted, "bucket").withColumn("last_rank", below + within_bucket - 1)
+    same_place = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in place]
+    candidates = values.join(F.broadcast(wanted) if few_keys else wanted.hint("merge"), same_place)
+    within_bucket = _running_total(rows, Window.partitionBy(*place).orderBy(value))
+    ranked = candidates.withColumn("last_rank", below + within_bucket - 1)
 
     def at(rank: Column) -> Column:
         lower = F.min(F.when(F.col("last_rank") >= F.floor(rank), value))
@@ -91,7 +89,7 @@ def exact_quantiles(
         between = lower + (upper - lower) * F.max(rank - F.floor(rank))
         return F.when(lower < upper, between).otherwise(lower)
 
-    return ranked.groupBy(*group).agg(*(at(rank).alias(name) for name, rank in ranks.items()))
+    return ranked.groupBy(*keys).agg(*(at(rank).alias(name) for name, rank in ranks.items()))
 
 
 def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -102,7 +100,7 @@ def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     arithmetic alone would not guarantee.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    origin = rows.select(F.array(*map(F.avg, columns))).scalar()
+    origin = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
     places = ", ".join(f"struct({columns.index(x)}, {columns.index(y)})" for x, y in pairs)
     cells = with_blank_row(_cells(rows, columns, origin)).selectExpr(
         "*", f"inline(array({places})) AS (x, y)"
@@ -126,11 +124,10 @@ def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         F.zeroifnull(n).alias("n"),
         lows["x"].alias("x_min"),
         highs["x"].alias("x_max"),
-        *((sums[side] / n).alias(f"{side}_mean") for side in "xy"),
+        *((F.get(F.lit(origin), side) + sums[side] / n).alias(f"{side}_mean") for side in "xy"),
         *(centred_sum(a, b).alias(f"s{a}{b}") for a, b in ("xx", "yy", "xy")),
     )
-    means = {f"{side}_mean": F.col(f"{side}_mean") + F.get(origin, side) for side in "xy"}
-    return figures.withColumns(means | {side: F.get(F.lit(columns), side) for side in "xy"})
+    return figures.withColumns({side: F.get(F.lit(columns), side) for side in "xy"})
 
 
 def correlation() -> Column:
@@ -138,7 +135,7 @@ def correlation() -> Column:
     return F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], origin: Column) -> DataFrame:
+def _cells(rows: DataFrame, columns: Sequence[str], origin: Sequence[float]) -> DataFrame:
     """Sums, products and extremes for each pattern of which columns are null.
 
     A cell's rows are all complete for a given pair of columns or none is, so one set of sums

@@ -52,7 +52,8 @@ def bootstrap_bands(hourly: DataFrame, resamples: int = 1000, seed: int = 42) ->
     refits = F.transform("lines", lambda line: line["intercept"] + line["slope"] * F.col("x"))
     last = F.size("refits") - 1
     bands = {
-        name: F.get("refits", F.rint(level * last).cast("int")) for name, level in BAND_LEVELS.items()
+        name: F.get("refits", F.rint(level * last).cast("int"))
+        for name, level in BAND_LEVELS.items()
     }
     return (
         _line_points(hourly)

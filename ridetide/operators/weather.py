@@ -148,9 +148,13 @@ def fill_accuracy(standing: DataFrame) -> DataFrame:
         "hidden_after": F.lead(point).over(series.orderBy(position)),
         "median": F.median(value).over(series),
     }
-    fills = {"interpolation": hidden.interpolated(), "carry": hidden.carried(), "median": F.col("median")}
+    fills = {
+        "interpolation": hidden.interpolated(),
+        "carry": hidden.carried(),
+        "median": F.col("median"),
+    }
     errors = {f"{method}_mae": F.avg(F.abs(fill - value)) for method, fill in fills.items()}
-    by_measure = one_row_each("measure", {measure: {"value": F.col(measure)} for measure in MEASURES})
+    by_measure = one_row_each("measure", {name: {"value": F.col(name)} for name in MEASURES})
     return (
         standing.select("station_id", hour_of_year(F.col("hour")).alias("position"), by_measure)
         .where(value.isNotNull())

@@ -50,8 +50,8 @@ class HourlyCountStore:
         new_trips = trips.where(file_id.between(first, last)).join(
             broadcast_if_small(new_files, count), "file_id", "left_semi"
         )
-        batch = file_hour_counts(new_trips).withColumn("files", F.lit(1)).select(MERGED_COUNTS.names)
-        self._table.merge(batch, partial(add_counts, SYSTEM_HOUR))
+        batch = file_hour_counts(new_trips).withColumn("files", F.lit(1))
+        self._table.merge(batch.select(MERGED_COUNTS.names), partial(add_counts, SYSTEM_HOUR))
         return count
 
     def _ledger_path(self, version: int) -> str:
@@ -76,8 +76,9 @@ class HourlyStore:
         """
         key, offered = list(SYSTEM_HOUR), conform(hourly, HOURLY_MASTER, "the batch")
         stored = self._table.read(self._table.partitions_of(offered))
+        stored_runs = stored.select(*key, F.col("run_generated_at").alias("stored_run"))
         changes = (
-            offered.join(stored.select(*key, F.col("run_generated_at").alias("stored_run")), key, "left")
+            offered.join(stored_runs, key, "left")
             .where(F.isnull("stored_run") | (F.col("run_generated_at") > F.col("stored_run")))
             .drop("stored_run")
         )

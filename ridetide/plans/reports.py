@@ -128,7 +128,8 @@ def report_cells(
     def cells(name: str, table: DataFrame) -> DataFrame:
         key = reports[name].key
         others = table.drop(*shared_key, *key).schema
-        numbers = (F.col(f.name).cast("double") for f in others if isinstance(f.dataType, NumericType))
+        numeric = (field.name for field in others if isinstance(field.dataType, NumericType))
+        numbers = (F.col(column).cast("double") for column in numeric)
         row_key = F.concat_ws("|", *key).alias("row_key")
         wide = table.select(F.lit(name).alias("table_name"), *shared_key, row_key, *numbers)
         return wide.unpivot(["table_name", *shared_key, "row_key"], None, "measure", "value")

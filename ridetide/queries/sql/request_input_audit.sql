@@ -9,7 +9,7 @@ WITH both_sides AS (
             temp, atemp, rhum, wspd, hour_of_day, day_of_week, is_weekend, holiday, workingday
         )
     )
-), verdicts AS (
+), checks AS (
     SELECT
         feature,
         is_request,
@@ -30,6 +30,6 @@ SELECT
     count(*) AS requests,
     count(*) FILTER (NOT given) AS missing,
     count(*) FILTER (given AND known IS NOT TRUE) AS unfamiliar
-FROM verdicts
+FROM checks
 WHERE is_request
 GROUP BY feature

@@ -6,7 +6,7 @@ WITH boxes AS (
         quantile_cont(total_rentals, 0.75) AS q3
     FROM hourly_history
     GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, total_rentals BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM hourly_history
     JOIN boxes USING (season)
@@ -21,5 +21,5 @@ SELECT
     min(total_rentals) FILTER (inside) AS whisker_low,
     max(total_rentals) FILTER (inside) AS whisker_high,
     count(*) FILTER (NOT inside) AS outliers
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -144,7 +144,7 @@ class StoredTable:
 
     @contextmanager
     def _touched_by(self, batch: DataFrame) -> Iterator[list[str]]:
-        """:meth:`partitions_of` a batch, which stays cached meanwhile if finding them computed it."""
+        """The :meth:`partitions_of` a batch. Finding them computes it, so it is kept cached."""
         if self.last_commit().folders:
             batch.persist()
         try:
@@ -163,7 +163,8 @@ class StoredTable:
     def _folders_in(self, batch_folder: str) -> dict[str, list[str]]:
         prefix = f"{_PARTITION}="
         names = Location(self.spark, f"{self.folder}/{batch_folder}").names()
-        return {n.removeprefix(prefix): [f"{batch_folder}/{n}"] for n in names if n.startswith(prefix)}
+        partitions = (name for name in names if name.startswith(prefix))
+        return {name.removeprefix(prefix): [f"{batch_folder}/{name}"] for name in partitions}
 
     def _commit(self, base: Commit, changes: dict[str, list[str]], batch_id: int | None) -> Commit:
         folders = {name: paths for name, paths in (base.folders | changes).items() if paths}

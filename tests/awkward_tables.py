@@ -23,28 +23,30 @@ ODD_TIMES = [
     *("2017-02-29 10:00", "2017-05-01 24:00", "2017-05-01 10:60", "2017-05-01 10:00:60"),
     *("2017-05-01", "2017", "2017-5-1 10:00", "2017-05-01 10:00Z", "2017-05-01 10:00:00+02:00"),
     *("5/1/17 10:00", "13/1/2017 1:00", "5/1/2017T10:00", "5/1/2017 10:00:00.5", "10:00"),
-    *("2017-05-01 10:00 ", " 2017-05-01 10:00", "0000-01-01 00:00", "N/A", "", None),
+    *("2017-05-01 10:00\u2028", "\xa02017-05-01 10:00", "0000-01-01 00:00", "N/A", "", None),
 ]
-KNOWN_LABELS = ["Member", "Casual", "SUBSCRIBER ", "casual member", "non-member", "x" * 3000 + "casual"]
+KNOWN_LABELS = ["Member", "Casual", "SUBSCRIBER ", "casual member", "non-member", "casual " * 500]
 UNKNOWN_LABELS = ["Customer", "mem ber", "会員", "Abonné", " ", "", None]
 ODD_READINGS = ["46s", " 7 ", ".5", "5.", "-3V", "140", "M", "-", "1.2.3", "10-20", "", None]
 
+CSV_HEADER = "starttime,usertype\n"
+MEMBER_LINE = "2017-06-01 08:00,Member\n"
 UPLOADS = [
     (1, "a.csv", "Start date,Member type\n2017-03-12 02:30,Member\n2017-03-12 02:30,Member\n"),
-    (1, "a.csv", '﻿"USER TYPE","x","started_at"\r\n"Casual ""A"", B",,"1/2/2018 3:04"\r\n\r\n'),
-    (1, "_hidden é+%20*.csv", "\n\nstarttime,usertype\njunk, Member \n,\n\"\",\"\"\nstarttime,usertype"),
-    (1, "short.csv", "Member type,Start Date,z,Start-Time\nCasual\nMember,,,2017-05-01 10:00,5,6\n"),
+    (1, "a.csv", '\N{BOM}"USER TYPE",x,"started_at"\r\n"Casual ""A"", B",,"1/2/2018 3:04"\r\n\r\n'),
+    (1, "_hidden é+%20*.csv", f'\n\n{CSV_HEADER}junk, Member \n,\n"",""\n{CSV_HEADER}'),
+    (1, "ragged.csv", "Member type,Start Date,Start-Time\nCasual\nMember,,2017-05-01 10:00,5,6\n"),
     (1, "twice.csv", "user_type,starttime,User Type\nM,2017-05-01 10:59:59,#casual\\\n"),
-    (1, "../up.csv", "Start date,Member type\n2017-01-01 00:00,Member\n"),
+    (1, "../up.csv", CSV_HEADER + MEMBER_LINE),
     (1, "header only.csv", "Start date,Member type"),
-    (2, "limit.csv", "starttime,usertype\n" + "2017-06-01 08:00,Member\n" * 19 + "2017-06-01 09:00,?"),
-    (3, "over.csv", "starttime,usertype\n" + "2017-06-01 08:00,Member\n" * 18 + "2017-06-01 09:00,?"),
-    (3, "fine.csv", "starttime,usertype\n" + "2017-06-01 08:00,Member\n" * 100),
+    (2, "limit.csv", CSV_HEADER + MEMBER_LINE * 19 + "2017-06-01 09:00,?"),
+    (3, "over.csv", CSV_HEADER + MEMBER_LINE * 18 + "2017-06-01 09:00,?"),
+    (3, "fine.csv", CSV_HEADER + MEMBER_LINE * 100),
     (4, "empty.csv", ""),
-    (4, "fine.csv", "starttime,usertype\n2017-06-01 08:00,Member\n"),
-    (5, "new.csv", "started_at,member_casual\n2017-06-01 08:00,member\n"),
-    (6, "LOUD.CSV", "starttime,usertype\n2017-06-01 08:00,Member\n"),
-    (6, "notes.txt", "starttime,usertype\n"),
+    (4, "fine.csv", CSV_HEADER + MEMBER_LINE),
+    (5, "new.csv", "started_at,member_casual\n" + MEMBER_LINE),
+    (6, "LOUD.CSV", CSV_HEADER + MEMBER_LINE),
+    (6, "notes.txt", CSV_HEADER),
     (-7, ".csv", '"Length, s", Rider_Type ,START TIME\n"1,5",subscriber,2017-06-01T08:00\n'),
 ]
 
@@ -116,7 +118,10 @@ def _trips(chance: random.Random) -> list[dict]:
     rows += [ride(10, 1, time, KNOWN_LABELS) for time in ODD_TIMES]
     rows += [ride(10, 1, _some_time(chance), [label]) for label in UNKNOWN_LABELS]
     rows += [{**row, "file_id": 11} for row in rows[:80]]
-    rows += [{**r, "file_id": 12, "start_date": r["start_date"].replace(" ", "T")} for r in rows[60:99]]
+    rows += [
+        {**row, "file_id": 12, "start_date": row["start_date"].replace(" ", "T")}
+        for row in rows[60:99]
+    ]
     # The last three are a file that is not listed, a file of two systems, and an unknown system.
     sources = [(system * 10, system) for system in range(2, 9)] + [(999, 2), (20, 3), (500, 50)]
     rows += [ride(*ids, _some_time(chance), KNOWN_LABELS) for ids in sources for _ in range(30)]
@@ -126,7 +131,8 @@ def _trips(chance: random.Random) -> list[dict]:
 
 def _reports(chance: random.Random) -> list[dict]:
     def reading(highest):
-        return chance.choice(ODD_READINGS) if chance.random() < 0.2 else str(chance.randrange(highest))
+        is_odd = chance.random() < 0.2
+        return chance.choice(ODD_READINGS) if is_odd else str(chance.randrange(highest))
 
     def observed(station, time, **changes):
         readings = reading(100), reading(100), reading(30)
@@ -171,7 +177,8 @@ def _history(chance: random.Random) -> list[dict]:
     rows += [hour(3, time, wspd=0.0, atemp=None) for time in times[:200]]
     rows += [stored_hour(time, 0, 0, system_id=4, temp=0.1) for time in times[:9]]
     rows += [hour(5, times[0], temp=NAN, rhum=None)]
-    rows += [hour(50, t, season="Winter", time_of_day="dusk, late", day_of_week=9) for t in times[:2]]
+    strange_labels = {"season": "Winter", "time_of_day": "dusk, late", "day_of_week": 9}
+    rows += [hour(50, time, **strange_labels) for time in times[:2]]
     return rows
 
 

@@ -72,8 +72,9 @@ def test_a_line_for_every_system(spark, data_dir, history):
     for system_id, rows in history.groupby("system_id"):
         train, test = brute_force.split_by_time(rows)
         if len(train):
-            sizes = {"train_rows": len(train), "test_rows": len(test), "test_start": test.hour.min()}
-            expected.append({"system_id": system_id, **sizes, **brute_force.line_errors(train, test)})
+            sizes = {"system_id": system_id, "train_rows": len(train), "test_rows": len(test)}
+            scores = brute_force.line_errors(train, test)
+            expected.append({**sizes, "test_start": test.hour.min(), **scores})
     found = models.per_system_baselines(spark, data_dir)
     assert_same_rows(found, pd.DataFrame(expected), TOLERANCE)
 

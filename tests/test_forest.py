@@ -32,7 +32,8 @@ def test_the_forest_beats_the_line_on_held_out_hours(residuals, train_and_test):
     assert sorted(residuals.actual) == sorted(test.total_rentals)
     assert residuals.improved_prediction.between(*train.total_rentals.agg(["min", "max"])).all()
     for model in ("baseline", "improved"):
-        assert residuals[f"{model}_residual"].equals(residuals.actual - residuals[f"{model}_prediction"])
+        error = residuals.actual - residuals[f"{model}_prediction"]
+        assert residuals[f"{model}_residual"].equals(error)
     rmse = residuals.filter(like="residual").pow(2).mean() ** 0.5
     assert rmse.baseline_residual == pytest.approx(brute_force.line_errors(train, test)["rmse"])
     assert rmse.improved_residual <= 0.85 * rmse.baseline_residual
@@ -122,8 +123,9 @@ def test_an_unseen_category_has_no_indicator(spark):
     train = [stored_hour("2016-01-04", season=season) for season in "cab"]
     encoding = Encoding.learn(frame(spark, "hourly_history", train))
     requests = [{"request_id": n, "season": season} for n, season in enumerate([*"acz", None])]
-    encoded = values(encoding.encode(frame(spark, "score_requests", requests)), "request_id", "features")
-    assert [features[9:12] for _, features in encoded] == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [1, 0, 0]]
+    encoded = encoding.encode(frame(spark, "score_requests", requests))
+    indicators = [features[9:12] for _, features in values(encoded, "request_id", "features")]
+    assert indicators == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [1, 0, 0]]
 
 
 def test_training_compares_both_models(spark, sample_dir, train_and_test, residuals):
@@ -142,7 +144,7 @@ def test_training_compares_both_models(spark, sample_dir, train_and_test, residu
 def test_held_out_rows_do_not_influence_the_fit(spark, awkward_dir, tmp_path):
     history = read_history(spark, awkward_dir)
     is_late = F.col("hour") >= F.lit("2017-02-01").cast("timestamp_ntz")
-    altered = history.withColumn("total_rentals", F.when(is_late, 9999).otherwise(history.total_rentals))
+    altered = history.withColumn("total_rentals", history.total_rentals + is_late.cast("int") * 999)
     runs = [
         run_training(rows, str(tmp_path / name), 0.3, 2, SMALL)
         for name, rows in {"plain": history, "altered": altered}.items()

@@ -55,7 +55,7 @@ def test_hours_are_floored_on_the_wall_clock(apply):
 
 
 def test_rider_classes(apply):
-    given = ["CASUAL", "casual member", "Subscriber", "non-member", "unregistered", "Customer", None]
+    given = ["CASUAL", "casual member", "Subscriber", "non-member", "unregistered", "Guest", None]
     assert apply(rider_class, given) == ["casual"] * 2 + ["registered"] * 3 + ["other"] * 2
 
 
@@ -124,7 +124,7 @@ def test_the_two_kinds_of_band_differ_on_their_edges(apply):
 
 def test_header_names_are_unquoted_and_otherwise_kept(apply):
     cases = {
-        '﻿"Length, s", Rider ,"say ""hi""",\r\nbelow': ["Length, s", " Rider ", 'say "hi"', ""],
+        '\ufeff"Length, s", Rider ,"say ""hi""",\r\nrow': ["Length, s", " Rider ", 'say "hi"', ""],
         "\r\n\n,a\nbelow": ["", "a"],
         " \n": None,
         "": None,

@@ -33,7 +33,7 @@ def csv_rows(folder) -> pd.DataFrame:
 
 
 def test_hours_without_trips_differ_from_hours_with_unclassed_riders(spark):
-    trips = [trip("2017-01-01 00:30", "Customer"), trip("2017-01-01 02:00"), trip("2018-01-01 00:00")]
+    trips = [trip("2017-01-01 00:30", "Guest"), trip("2017-01-01 02:00"), trip("2018-01-01 00:00")]
     weather = clean_weather(frame(spark, "weather_reports", [report("2017-01-01 00:52")]), 2017)
     master = build_master(
         frame(spark, "systems", [{"system_id": 1, "station_id": 1}]),
@@ -101,11 +101,12 @@ def city(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("city")
     (folder / "trips").mkdir()
     days = [at("2017-01-01 08:15") + timedelta(days=n) for n in range(365)]
-    (folder / "trips/a.csv").write_text("Start date,Member type\n" + "".join(f"{d},Member\n" for d in days))
+    rides = "".join(f"{day},Member\n" for day in days)
+    (folder / "trips/a.csv").write_text(f"Start date,Member type\n{rides}")
     (folder / "trips/b.csv").write_text("usertype,starttime\nCasual,7/4/2017 14:00\n")
     (folder / "weather.csv").write_text(
         "DATE,REPORT_TYPE,HourlyDryBulbTemperature,HourlyRelativeHumidity,HourlyWindSpeed\n"
-        + "".join(f"{day},FM-15,{30 + day.month * 4},{40 + day.day},{day.weekday()}\n" for day in days)
+        + "".join(f"{d},FM-15,{30 + d.month * 4},{40 + d.day},{d.weekday()}\n" for d in days)
     )
     inputs = ("--trip-dir", folder / "trips", "--weather-csv", folder / "weather.csv")
     database = ("--load-db", "--db-url", embedded_database_url(spark, str(folder)))

@@ -22,7 +22,7 @@ def test_quantiles_agree_with_numpy(spark, groups):
     keys = [None, *range(1, len(groups))]
     rows = [(key, value) for key, group in zip(keys, groups) for value in [*group, None]]
     counts = value_counts(spark.createDataFrame(rows, "key int, v double"), ["v"], ["key"])
-    found = {key: quantiles for key, *quantiles in exact_quantiles(counts, ["key"], LEVELS).collect()}
+    found = {row.key: row[1:] for row in exact_quantiles(counts, ["key"], LEVELS).collect()}
     for key, group in zip(keys, groups):
         assert found[key] == pytest.approx(np.quantile(group, list(LEVELS.values())), 1e-12, 1e-6)
 
@@ -53,7 +53,8 @@ def test_constant_and_empty_columns(spark):
     assert summary["temp"] == [3, 0.1, 0.0, 0.1, 0.1, 0.1, 0.1, 0.1]
     assert summary["rhum"] == [0] + [None] * 7
 
-    occupied = distributions.histograms(hourly).where("column_name IN ('wspd', 'rhum') AND hours > 0")
+    bins = distributions.histograms(hourly)
+    occupied = bins.where("column_name IN ('wspd', 'rhum') AND hours > 0")
     assert values(occupied) == [("wspd", 20, 8.0, 8.025, 3)]
     assert set(values(distributions.density_curves(hourly), "column_name")) == {"total_rentals"}
     assert values(trends.trend_lines(hourly), "slope") == [None] * 6
@@ -69,7 +70,8 @@ def test_an_empty_table_still_lists_every_column(spark):
 
 def test_density_is_whole_although_each_kernel_reaches_only_nearby_points(spark):
     sample = np.r_[np.random.default_rng(5).integers(0, 50, 20_000), 5_000.0]
-    curve = distributions.density_curves(spark.createDataFrame(pd.DataFrame({"v": sample})), {"v": 10})
+    rows = spark.createDataFrame(pd.DataFrame({"v": sample}))
+    curve = distributions.density_curves(rows, {"v": 10})
     x, density = np.array(values(curve, "x", "density")).T
     bandwidth = sample.std(ddof=1) * len(sample) ** -0.2
     kernels = np.exp(-0.5 * ((x[:, None] - sample) / bandwidth) ** 2)

@@ -27,7 +27,8 @@ def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, ope
     assert values(open_table().read()) == [*range(5, 15), *range(18, 22)]
     assert open_table().read(["0"]).inputFiles() == untouched
     assert values(before) == list(range(5, 15))
-    assert [folder.rpartition("/")[2] for folder in open_table().unused_folders()] == ["partition=1"]
+    (replaced,) = open_table().unused_folders()
+    assert replaced.endswith("partition=1")
 
 
 def test_a_replayed_batch_is_skipped_and_an_older_one_refused(spark, open_table):

@@ -134,7 +134,7 @@ def test_a_late_report_revises_the_hours_around_it_while_the_stream_runs(arrival
         query.stop()
 
 
-def test_retries_in_later_batches_are_not_answered_again(spark, arrivals, folder, stop_before_commit):
+def test_late_retries_are_not_answered_again(spark, arrivals, folder, stop_before_commit):
     baseline = Baseline.fit(read_history(spark, arrivals.source_dir))
     baseline.save(spark, f"{folder}-model")
 

@@ -54,7 +54,8 @@ def test_the_first_routine_report_stands_even_without_readings(spark):
 def test_each_fill_and_its_flag(spark, fill, humidity, flag):
     times = {"2023-12-31 23:52": "99", "2024-01-01 01:52": "10", "2024-01-01 04:52": "16"}
     reports = frame(spark, "weather_reports", [report(t, humidity=h) for t, h in times.items()])
-    hours = values(fill(weather.reported_hours(reports, 2024)), "hour", "rhum", "weather_quality_flag")
+    filled = fill(weather.reported_hours(reports, 2024))
+    hours = values(filled, "hour", "rhum", "weather_quality_flag")
     assert len(hours) == 8784
     assert [hour[1:] for hour in hours[:6]] == list(zip(humidity, [flag, 0, flag, flag, 0, flag]))
 
