@@ -38,5 +38,5 @@ def apparent_temperature(temp: Column, rhum: Column, wspd: Column) -> Column:
     Wind enters in km/h although the published coefficient is meant for m/s. That reads colder
     than a forecaster's "feels like", but it is what stored history and trained models use.
     """
-    vapour_hpa = rhum / 100 * 6.105 * F.exp(17.27 * temp / (237.7 + temp))
+    vapour_hpa = rhum / 100 * 6.105 * F.exp(F.try_divide(17.27 * temp, 237.7 + temp))
     return temp + 0.33 * vapour_hpa - 0.70 * wspd - 4

@@ -16,7 +16,7 @@ from ridetide.errors import InputError
 from ridetide.functions.columns import first_match, lookup
 from ridetide.functions.wallclock import time_literal
 from ridetide.models.features import require_training_columns
-from ridetide.runtime import broadcast_if_small
+from ridetide.runtime import lookup_join
 
 TEST_SHARE = 0.2
 FOLDS = 5
@@ -122,7 +122,7 @@ def label_split(hourly: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     require_training_columns(hourly)
     timeline = Timeline(hourly)
     side = F.when(F.col("time_index") < timeline.train_size(test_share), "train").otherwise("test")
-    indexed = hourly.join(broadcast_if_small(timeline.index, timeline.size), "hour")
+    indexed = lookup_join(hourly, timeline.index, ["hour"], timeline.size)
     return indexed.withColumn("split", side)
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read and write no files of their own."""
+"""Transformations from DataFrames to DataFrames. They know no input or output paths."""

@@ -10,6 +10,7 @@ from ridetide.functions.calendar import SEASON_MONTHS
 from ridetide.functions.columns import lookup, position_in
 from ridetide.operators.reshape import zero_fill_slots
 from ridetide.operators.statistics import QUARTILES, exact_quantiles, moments, value_counts
+from ridetide.runtime import lookup_join, stage
 from ridetide.schemas import MEASURES, RIDER_COUNTS
 
 # The charted columns and the number of histogram bins of each.
@@ -122,10 +123,10 @@ def season_boxes(hourly: DataFrame) -> DataFrame:
 def outlier_hours(hourly: DataFrame) -> DataFrame:
     """The hours beyond the box-plot fences of their own system and season."""
     keys, rides = ["system_id", "season"], F.col("total_rentals")
-    boxes = _boxes(value_counts(hourly, ["total_rentals"], keys), keys)
+    boxes = stage(_boxes(value_counts(hourly, ["total_rentals"], keys), keys), "boxes")
     is_low = rides < F.col("low_fence")
     return (
-        hourly.join(boxes, keys)
+        lookup_join(hourly, boxes, keys, boxes.count())
         .where(is_low | (rides > F.col("high_fence")))
         .select(
             *keys,

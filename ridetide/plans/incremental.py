@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetide.operators.reshape import latest_runs
 from ridetide.operators.trips import add_counts, file_hour_counts
-from ridetide.runtime import broadcast_if_small
+from ridetide.runtime import lookup_join
 from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout
 from ridetide.sources.files import write_parquet
 from ridetide.sources.stored_table import StoredTable, by_month, by_quarter
@@ -47,9 +47,8 @@ class HourlyCountStore:
         if not count:
             return 0
         # The range reaches the scan, which then skips the row groups of older deliveries.
-        new_trips = trips.where(file_id.between(first, last)).join(
-            broadcast_if_small(new_files, count), "file_id", "left_semi"
-        )
+        in_range = trips.where(file_id.between(first, last))
+        new_trips = lookup_join(in_range, new_files, ["file_id"], count)
         batch = file_hour_counts(new_trips).withColumn("files", F.lit(1))
         self._table.merge(batch.select(MERGED_COUNTS.names), partial(add_counts, SYSTEM_HOUR))
         return count
@@ -71,20 +70,19 @@ class HourlyStore:
     def upsert(self, hourly: DataFrame) -> None:
         """Insert new hours, and replace a stored hour, whole, if a later run has revised it.
 
-        Rows that are stored already or outdated are set aside by their keys alone, so only the
-        months in which something changes are rewritten.
+        Rows that are stored already or outdated are set aside first, so only the months in which
+        something changes are rewritten.
         """
         key, offered = list(SYSTEM_HOUR), conform(hourly, HOURLY_MASTER, "the batch")
         stored = self._table.read(self._table.partitions_of(offered))
         stored_runs = stored.select(*key, F.col("run_generated_at").alias("stored_run"))
         changes = (
-            offered.join(stored_runs, key, "left")
+            latest_runs(offered)
+            .join(stored_runs, key, "left")
             .where(F.isnull("stored_run") | (F.col("run_generated_at") > F.col("stored_run")))
             .drop("stored_run")
         )
-        self._table.merge(
-            latest_runs(changes), lambda old, new: old.join(new, key, "left_anti").unionByName(new)
-        )
+        self._table.merge(changes, lambda old, new: old.join(new, key, "anti").unionByName(new))
 
     def replace_year(self, year: int, master: DataFrame) -> None:
         """Make a year hold just its rows in ``master``. No other year is read or rewritten."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -14,7 +14,8 @@ from ridetide.errors import InputError
 from ridetide.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES = 256 * 2**20
+SALTS = 128
 CONCURRENT_ACTIONS = 8
 
 
@@ -57,9 +58,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow join side of known size; a larger one is left to a shuffle join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, row_bytes: int = 128
+) -> DataFrame:
+    """Inner-join a table with one row per key to rows of which a single key may hold most.
+
+    The table is broadcast if its counted size allows. Otherwise it is copied once per salt, and
+    the input partitions take turns among the salts, which shares a hot key out over many tasks.
+    """
+    if table_rows * row_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

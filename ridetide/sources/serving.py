@@ -1,12 +1,16 @@
 """The serving table: the hourly table in the SQL catalog, typed, with one row per key."""
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.errors import InputError
 from ridetide.operators.reshape import latest_runs
-from ridetide.runtime import concurrently, stage
+from ridetide.runtime import concurrently
 from ridetide.schemas import MEASURES, SERVING_TABLE, SYSTEM_HOUR, conform
+from ridetide.sources.files import write_parquet
+from ridetide.sources.storage import Location
 
 # ``coco``, a weather condition code, is declared for feeds that have one; none does so far.
 OPTIONAL_COLUMNS = (*MEASURES, "atemp", "coco")
@@ -15,17 +19,22 @@ OPTIONAL_COLUMNS = (*MEASURES, "atemp", "coco")
 def publish_serving_table(hourly: DataFrame, name: str, location: str) -> DataFrame:
     """Publish each hour's latest run as table ``name`` and return that table.
 
-    The table is created at ``location`` if it is absent. Its content is replaced, but only once
-    the new rows are complete and have passed :func:`check_constraints`.
+    The table is created if it is absent. Its content lies in one of two folders under
+    ``location``: new rows go to the other one, and only when they are complete and have passed
+    :func:`check_constraints` is the table pointed at them. Readers never see a partial table.
     """
     spark = hourly.sparkSession
     if "coco" not in hourly.columns:
         hourly = hourly.withColumn("coco", F.lit(None))
-    rows = stage(latest_runs(conform(hourly, SERVING_TABLE, "the hourly table")), "serving")
-    check_constraints(rows)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet", schema=SERVING_TABLE)
-    rows.write.insertInto(name, overwrite=True)
+    rows = latest_runs(conform(hourly, SERVING_TABLE, "the hourly table"))
+
+    in_use = _folder_in_use(spark, name)
+    spare = f"{Location(spark, location).qualified()}/{'green' if in_use == 'blue' else 'blue'}"
+    check_constraints(write_parquet(rows, spare))
+    if in_use is None:
+        spark.catalog.createTable(name, path=spare, source="parquet", schema=SERVING_TABLE)
+    else:
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, spare])
     return spark.table(name)
 
 
@@ -40,3 +49,13 @@ def check_constraints(rows: DataFrame) -> None:
         problems.append(f"{repeated_keys} repeated keys")
     if problems:
         raise InputError(f"The serving table was not published: {', '.join(problems)}")
+
+
+def _folder_in_use(spark: SparkSession, name: str) -> str | None:
+    """The name of the folder that the table reads from; None if there is no such table yet."""
+    if not spark.catalog.tableExists(name):
+        return None
+    if spark.table(name).schema.simpleString() != SERVING_TABLE.simpleString():
+        raise InputError(f"{name} exists but does not have the serving table's columns")
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name])
+    return posixpath.basename(details.where("col_name = 'Location'").first().data_type)

@@ -77,7 +77,7 @@ class StoredTable:
         paths = [f"{self.folder}/{path}" for name in chosen for path in folders.get(name, [])]
         if not paths:
             columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            return self.spark.range(1).select(*columns).limit(0)
+            return self.spark.range(1).select(*columns).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -20,6 +20,9 @@ TABLE_SCHEMAS = {
     "score_requests": schemas.SCORE_REQUESTS,
 }
 
+# A backlog is streamed in batches of this size, so that a stop costs little finished work.
+STREAM_BATCH_BYTES = 512 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a data folder: a Parquet file, or a folder of them."""
@@ -73,6 +76,8 @@ def stream_table(
         folder, file_name = posixpath.split(path)
         path = f"{folder}/{{{file_name}}}"
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return schemas.conform(reader.parquet(path), schema, path)

@@ -1,8 +1,11 @@
 """A live table of hourly demand with observed weather, fed by two streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.runtime import concurrently
 from ridetide.schemas import MEASURES, RIDER_COUNTS, STATION_HOUR, SYSTEM_HOUR
 from ridetide.sources.stored_table import StoredTable, by_quarter
 from ridetide.streaming.live_table import LiveTable
@@ -18,6 +21,7 @@ def live_demand_with_weather(
     Both streams run in one query, so one batch id covers them and either may be ahead. Each side
     is folded into its own table, and only the quarters that changed are joined again.
     """
+    spark = trips.sparkSession
     sides = {
         "trip": live_hourly_counts(trips, f"{folder}/counts", year),
         "report": live_first_reports(reports, f"{folder}/standing_reports", year),
@@ -28,13 +32,14 @@ def live_demand_with_weather(
         return with_observed_weather(counts, systems, standing)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        changed = set()
-        for kind, side in sides.items():
-            side.apply_batch(rows.where(F.col("kind") == kind), batch_id)
-            changed.update(side.table.last_commit().changed)
+        def fold(kind: str) -> list[str]:
+            sides[kind].apply_batch(rows.where(F.col("kind") == kind), batch_id)
+            return sides[kind].table.last_commit().changed
+
+        changed = set().union(*concurrently(spark, *(partial(fold, kind) for kind in sides)))
         joined.replace(changed, join(changed), batch_id)
 
-    joined = StoredTable(trips.sparkSession, folder, join(set()).schema, by_quarter("hour"))
+    joined = StoredTable(spark, folder, join(set()).schema, by_quarter("hour"))
     trip_rows, report_rows = (s.stream.withColumn("kind", F.lit(k)) for k, s in sides.items())
     both = trip_rows.unionByName(report_rows, allowMissingColumns=True)
     return LiveTable(joined, both, apply_batch)

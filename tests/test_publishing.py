@@ -43,9 +43,17 @@ def table(database_url, name):
 
 
 def test_publishing_again_replaces_what_sql_sees(spark, hours, name, tmp_path):
-    publish_serving_table(hours(1, 2), name, str(tmp_path / "serving"))
-    publish_serving_table(hours(3, 3), name, str(tmp_path / "serving"))
-    assert values(spark.sql(f"SELECT system_id, coco FROM {name} WHERE is_weekend")) == [(3, None)]
+    for system in 1, 2, 3:
+        publish_serving_table(hours(system, system), name, str(tmp_path / "team's tables"))
+        found = spark.sql(f"SELECT system_id, coco FROM {name} WHERE is_weekend")
+        assert values(found) == [(system, None)]
+
+
+def test_another_table_of_the_same_name_is_not_taken_over(spark, hours, name, tmp_path):
+    spark.range(2).write.saveAsTable(name)
+    with pytest.raises(InputError, match="exists"):
+        publish_serving_table(hours(1), name, str(tmp_path))
+    assert values(spark.table(name)) == [0, 1]
 
 
 def test_rows_that_break_a_constraint_leave_the_table_as_it_was(spark, hours, name, tmp_path):
