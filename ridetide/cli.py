@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ridetide.errors import InputError, StageError
 from ridetide.models.baseline import BASELINE_NAME
-from ridetide.models.forest import ForestSettings
+from ridetide.models.forest import WEATHER_BINS, ForestSettings
 from ridetide.models.scoring import DemandModels
 from ridetide.models.splits import FOLDS, TEST_SHARE
 from ridetide.plans import reports
@@ -60,13 +60,15 @@ OPTIONS = {
     "--seed": {"type": int, "default": ForestSettings.seed, "help": "the forest's seed"},
     "--trees": {"type": int, "default": ForestSettings.trees, "help": "the number of trees"},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "their depth"},
+    "--min-gain": {"type": float, "default": ForestSettings.min_gain, "help": "0 allows any split"},
+    "--weather-bins": {"type": int, "help": "the ranges that each weather feature is cut into"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "the stages to run"},
     "--live-table": {"required": True, "choices": LIVE_TABLES, "help": "the table to keep"},
     "--every": {"help": "keep running at this interval, like '1 minute'; else catch up and stop"},
 }
 RAW_OPTIONS = ("--data-dir", "--trip-dir", "--weather-csv", "--year")
 DATABASE_OPTIONS = ("--db-url", "--table-name", "--if-exists")
-FOREST_OPTIONS = ("--seed", "--trees", "--max-depth")
+FOREST_OPTIONS = ("--seed", "--trees", "--max-depth", "--min-gain", "--weather-bins")
 
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -265,4 +267,5 @@ def _database(args: Arguments) -> DatabaseTable:
 
 
 def _forest(args: Arguments) -> ForestSettings:
-    return ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
+    bins = dict.fromkeys(WEATHER_BINS, args.weather_bins) if args.weather_bins else WEATHER_BINS
+    return ForestSettings(args.trees, args.max_depth, args.seed, args.min_gain, bins)

@@ -1,13 +1,12 @@
 """Exact statistics that stay distributed: value counts, moments, quantiles and co-moments."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetide.functions.columns import any_of
-from ridetide.operators.reshape import one_row_each, with_blank_row
+from ridetide.operators.reshape import named, one_row_each, with_blank_row
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -101,33 +100,25 @@ def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     origin = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
-    places = ", ".join(f"struct({columns.index(x)}, {columns.index(y)})" for x, y in pairs)
-    cells = with_blank_row(_cells(rows, columns, origin)).selectExpr(
-        "*", f"inline(array({places})) AS (x, y)"
-    )
-
-    complete = F.get("sums", "x").isNotNull() & F.get("sums", "y").isNotNull()
-
-    def of_cells(aggregate: Callable[[Column], Column], figure: str, *sides: str) -> Column:
-        return aggregate(F.when(complete, reduce(F.get, sides, F.col(figure))))
-
-    n = of_cells(F.sum, "rows")
-    sums = {side: of_cells(F.sum, "sums", side) for side in "xy"}
-    lows = {side: of_cells(F.min, "lows", side) for side in "xy"}
-    highs = {side: of_cells(F.max, "highs", side) for side in "xy"}
-
-    def centred_sum(a: str, b: str) -> Column:
-        total = of_cells(F.sum, "products", a, b) - sums[a] * sums[b] / n
-        return F.when((lows[a] < highs[a]) & (lows[b] < highs[b]), total).otherwise(0.0)
-
-    figures = cells.groupBy("x", "y").agg(
-        F.zeroifnull(n).alias("n"),
-        lows["x"].alias("x_min"),
-        highs["x"].alias("x_max"),
-        *((F.get(F.lit(origin), side) + sums[side] / n).alias(f"{side}_mean") for side in "xy"),
-        *(centred_sum(a, b).alias(f"s{a}{b}") for a, b in ("xx", "yy", "xy")),
+    n, sum_x, sum_y = F.sum("rows"), F.sum("sum_x"), F.sum("sum_y")
+    x_varies, y_varies = F.min("low_x") < F.max("high_x"), F.min("low_y") < F.max("high_y")
+    figures = {
+        "n": F.zeroifnull(n),
+        "x_min": F.min("low_x"),
+        "x_max": F.max("high_x"),
+        "x_mean": F.get(F.lit(origin), "x") + sum_x / n,
+        "y_mean": F.get(F.lit(origin), "y") + sum_y / n,
+        "sxx": F.when(x_varies, F.sum("sum_xx") - sum_x * sum_x / n).otherwise(0.0),
+        "syy": F.when(y_varies, F.sum("sum_yy") - sum_y * sum_y / n).otherwise(0.0),
+        "sxy": F.when(x_varies & y_varies, F.sum("sum_xy") - sum_x * sum_y / n).otherwise(0.0),
+    }
+    places = [(columns.index(x), columns.index(y)) for x, y in pairs]
+    return (
+        _per_pair(_cells(rows, columns, origin), places)
+        .groupBy("x", "y")
+        .agg(*named(figures))
+        .withColumns({side: F.get(F.lit(columns), side) for side in ("x", "y")})
     )
-    return figures.withColumns({side: F.get(F.lit(columns), side) for side in "xy"})
 
 
 def correlation() -> Column:
@@ -161,5 +152,28 @@ def _cells(rows: DataFrame, columns: Sequence[str], origin: Sequence[float]) ->
     )
 
 
+def _per_pair(cells: DataFrame, places: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each cell's figures for the columns at places ``x`` and ``y``; nulls if it lacks either."""
+    figures = {
+        "rows": "rows",
+        "low_x": "lows[x]",
+        "high_x": "highs[x]",
+        "low_y": "lows[y]",
+        "high_y": "highs[y]",
+        "sum_x": "sums[x]",
+        "sum_y": "sums[y]",
+        "sum_xx": "products[x][x]",
+        "sum_yy": "products[y][y]",
+        "sum_xy": "products[x][y]",
+    }
+    complete = F.expr(figures["sum_xy"]).isNotNull()
+    pairs = ", ".join(f"struct({x}, {y})" for x, y in places)
+    return (
+        with_blank_row(cells)
+        .selectExpr("*", f"inline(array({pairs})) AS (x, y)")
+        .withColumns({name: F.when(complete, F.expr(figure)) for name, figure in figures.items()})
+    )
+
+
 def _running_total(rows: Column, ordered: WindowSpec) -> Column:
     return F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -13,7 +13,7 @@ from ridetide.plans.reports import DASHBOARD_EXTRACTS, read_extract, refresh_das
 from ridetide.sources.database import DatabaseTable, embedded_database_url
 from ridetide.sources.serving import check_constraints, publish_serving_table
 from ridetide.sources.tables import read_history
-from tests.support import assert_same_rows, frame, plan_of, stored_hour, values
+from tests.support import assert_same_rows, at, frame, plan_of, stored_hour, values
 
 
 @pytest.fixture
@@ -77,6 +77,19 @@ def test_the_three_load_modes(spark, hours, table):
     assert values(table.read(spark), "system_id") == [2, 2, 2, 3]
 
 
+def test_wall_clock_hours_survive_a_jvm_with_daylight_saving(spark, table):
+    times = [at("2016-03-13 02:00"), at("2016-11-06 01:00"), at("2016-11-06 05:00")]
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        table.load(frame(spark, "hourly_history", [stored_hour(time) for time in times]))
+        assert values(table.read(spark), "hour") == times
+    finally:
+        zones.setDefault(usual_zone)
+    assert dict(spark.read.jdbc(table.url, table.name).dtypes)["hour"] == "timestamp"
+
+
 def test_a_load_that_breaks_off_leaves_the_table_as_it_was(spark, hours, table):
     table.load(hours(1), "append")
     broken = hours(2, 3).withColumn("temp", F.when(F.col("system_id") == 3, F.raise_error("lost")))
