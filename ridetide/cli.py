@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.errors import InputError, StageError
 from ridetide.models.baseline import BASELINE_NAME
@@ -49,6 +49,7 @@ OPTIONS = {
     "--trip-dir": {"help": "instead of --data-dir: one system's folder of trip CSV files"},
     "--weather-csv": {"help": "with --trip-dir: the weather export of that system's station"},
     "--drop-root": {"required": True, "help": "a folder with one subfolder per system id"},
+    "--system-id": {"type": int, "help": "the system, if the hourly table does not name it"},
     "--station-id": {"type": int, "help": "the station, if the export does not name it"},
     "--models": {"help": "the models folder that training wrote"},
     "--load-db": {"action": "store_true", "help": "also load the hourly table into a database"},
@@ -67,6 +68,7 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, like '1 minute'; else catch up and stop"},
 }
 RAW_OPTIONS = ("--data-dir", "--trip-dir", "--weather-csv", "--year")
+HOURLY_OPTIONS = ("--input", "--system-id")
 DATABASE_OPTIONS = ("--db-url", "--table-name", "--if-exists")
 FOREST_OPTIONS = ("--seed", "--trees", "--max-depth", "--min-gain", "--weather-bins")
 
@@ -152,40 +154,40 @@ def _weather(spark: SparkSession, args: Arguments) -> None:
     run_weather_cleaning(raw_reports, args.year, args.output)
 
 
-@_command("quality", "--input", "--output")
+@_command("quality", *HOURLY_OPTIONS, "--output")
 def _quality(spark: SparkSession, args: Arguments) -> None:
     """Write a pass or warn report on each system and year of an hourly table."""
-    run_quality_check(read_hourly_table(spark, args.input), args.output)
+    run_quality_check(_hourly(spark, args), args.output)
 
 
-@_command("explore", "--input", "--output")
+@_command("explore", *HOURLY_OPTIONS, "--output")
 def _explore(spark: SparkSession, args: Arguments) -> None:
     """Write the eleven summary tables of an hourly table."""
-    reports.run_exploration(read_hourly_table(spark, args.input), args.output)
+    reports.run_exploration(_hourly(spark, args), args.output)
 
 
-@_command("chart-data", "--input", "--output")
+@_command("chart-data", *HOURLY_OPTIONS, "--output")
 def _chart_data(spark: SparkSession, args: Arguments) -> None:
     """Write the histograms, density curves, box plots and trend lines of an hourly table."""
-    reports.run_chart_data(read_hourly_table(spark, args.input), args.output)
+    reports.run_chart_data(_hourly(spark, args), args.output)
 
 
-@_command("analyse", "--input", "--table-name", "--output")
+@_command("analyse", *HOURLY_OPTIONS, "--table-name", "--output")
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Publish the serving table and store the eight standard analyses for every system."""
-    reports.run_analyses(read_hourly_table(spark, args.input), args.table_name, args.output)
+    reports.run_analyses(_hourly(spark, args), args.table_name, args.output)
 
 
-@_command("dashboard", "--input", "--output")
+@_command("dashboard", *HOURLY_OPTIONS, "--output")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh the four data sets behind each system's dashboard."""
-    reports.refresh_dashboard(read_hourly_table(spark, args.input), args.output)
+    reports.refresh_dashboard(_hourly(spark, args), args.output)
 
 
-@_command("train", "--input", "--output", "--test-share", "--folds", *FOREST_OPTIONS)
+@_command("train", *HOURLY_OPTIONS, "--output", "--test-share", "--folds", *FOREST_OPTIONS)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train, cross-validate, compare and save the linear baseline and the random forest."""
-    hourly = read_hourly_table(spark, args.input)
+    hourly = _hourly(spark, args)
     run_training(hourly, args.output, args.test_share, args.folds, _forest(args))
 
 
@@ -197,10 +199,10 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     write_parquet(answers, f"{args.output}/predictions")
 
 
-@_command("load-db", "--input", *DATABASE_OPTIONS)
+@_command("load-db", *HOURLY_OPTIONS, *DATABASE_OPTIONS)
 def _load_database(spark: SparkSession, args: Arguments) -> None:
     """Load an hourly table into a relational database."""
-    _database(args).load(read_hourly_table(spark, args.input), args.if_exists)
+    _database(args).load(_hourly(spark, args), args.if_exists)
 
 
 @_command("merge-files", "--data-dir", "--output")
@@ -210,17 +212,18 @@ def _merge_files(spark: SparkSession, args: Arguments) -> None:
     HourlyCountStore(spark, args.output).merge(table("trip_files"), table("trips"))
 
 
-@_command("upsert", "--input", "--output")
+@_command("upsert", *HOURLY_OPTIONS, "--output")
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Apply a later run's hourly rows to the stored multi-year table."""
-    HourlyStore(spark, args.output).upsert(read_hourly_table(spark, args.input))
+    HourlyStore(spark, args.output).upsert(_hourly(spark, args))
 
 
 @_command("backfill", *RAW_OPTIONS, "--output")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Build one year from raw data and put it in the stored multi-year table."""
-    master = PreparedYear.of(_raw_inputs(spark, args), args.year).master()
-    HourlyStore(spark, args.output).replace_year(args.year, master)
+    prepared = PreparedYear.of(_raw_inputs(spark, args), args.year)
+    prepared.require_a_system()
+    HourlyStore(spark, args.output).replace_year(args.year, prepared.master())
 
 
 @_command("stream", "--live-table", "--data-dir", "--output", "--year", "--models", "--every")
@@ -262,6 +265,10 @@ def _raw_inputs(spark: SparkSession, args: Arguments) -> RawInputs:
     return RawInputs.from_tables(spark, _required(args, "data_dir"))
 
 
+def _hourly(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_hourly_table(spark, args.input, args.system_id)
+
+
 def _database(args: Arguments) -> DatabaseTable:
     return DatabaseTable(args.db_url or os.environ.get("DATABASE_URL"), args.table_name)
 

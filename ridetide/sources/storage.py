@@ -21,6 +21,10 @@ class Location:
         """The absolute path as a percent-encoded URI."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def encoded_path(self) -> str:
+        """The absolute path without its scheme, encoded as in a scan's ``_metadata`` column."""
+        return self._files.makeQualified(self._path).toUri().getRawPath().rstrip("/")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

@@ -20,6 +20,7 @@ from ridetide.errors import InputError
 from ridetide.sources.storage import Location
 
 KEY_BUCKETS = 16
+FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "partition"
 
@@ -101,13 +102,20 @@ class StoredTable:
         return self._commit(base, dict.fromkeys(touched, []) | written, batch_id)
 
     def insert_new(self, batch: DataFrame, key: str, batch_id: int | None = None) -> Commit:
-        """Add the rows whose key is not in their partition yet. Stored rows are not rewritten."""
+        """Add the rows whose key is not in their partition yet.
+
+        They go into a further folder of the partition. Its stored rows are rewritten only when it
+        has so many folders that reading it would become slow.
+        """
         if self.has_applied(batch_id):
             return self.last_commit()
         base = self.last_commit()
         with self._touched_by(batch) as touched:
-            written = self._write(batch.join(self.read(touched), key, "left_anti"))
-        extended = {name: base.folders.get(name, []) + new for name, new in written.items()}
+            crowded = [name for name in touched if len(base.folders[name]) >= FOLDERS_PER_PARTITION]
+            new_rows = batch.join(self.read(touched), key, "left_anti")
+            written = self._write(self.read(crowded).unionByName(new_rows))
+        kept = base.folders | dict.fromkeys(crowded, [])
+        extended = {name: kept.get(name, []) + new for name, new in written.items()}
         return self._commit(base, extended, batch_id)
 
     def replace(

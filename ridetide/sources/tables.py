@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide import schemas
@@ -55,9 +56,13 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return stage(read_csv(spark, path, schema), "parsed-csv")
 
 
-def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    """An hourly table as the main job stores it, in either format."""
-    return read_path(spark, path, schemas.HOURLY_MASTER)
+def read_hourly_table(spark: SparkSession, path: str, system_id: int | None = None) -> DataFrame:
+    """An hourly table in either format. Give ``system_id`` for one that has no such column."""
+    if system_id is None:
+        return read_path(spark, path, schemas.HOURLY_MASTER)
+    others = StructType([field for field in schemas.HOURLY_MASTER if field.name != "system_id"])
+    system = F.lit(system_id).cast("bigint").alias("system_id")
+    return read_path(spark, path, others).select(system, "*")
 
 
 def is_parquet(path: str) -> bool:

@@ -1,5 +1,6 @@
 """The main job, the full run and the command line, from files to stored outputs."""
 
+import shutil
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -132,10 +133,10 @@ def test_the_run_stops_at_the_first_failed_stage(spark, city, tmp_path):
     def no_trips():
         return RawInputs.from_files(spark, str(tmp_path), str(city / "weather.csv"))
 
-    with pytest.raises(StageError, match="No system passed") as error:
+    with pytest.raises(StageError, match="No system passed the gate: no_trip_files") as error:
         run_stages(spark, no_trips, 2017, str(tmp_path / "out"))
     assert error.value.stage == "etl"
-    assert [path.name for path in (tmp_path / "out").iterdir()] == ["etl"]
+    assert {path.name for path in tmp_path.glob("out/*/*")} == {"ingest_audit", "refused_systems"}
 
 
 def test_failures_give_a_message_and_a_non_zero_exit(spark, tmp_path, caplog, monkeypatch):
@@ -160,6 +161,25 @@ def test_commands_on_the_stored_hourly_table(city, tmp_path, name, output):
     assert (tmp_path / output / "_SUCCESS").exists()
 
 
+def test_one_system_s_hourly_csv_needs_no_system_column(city, tmp_path):
+    hourly = tmp_path / "hourly.csv"
+    csv_rows(city / "out/etl/hourly_master").drop(columns="system_id").to_csv(hourly, index=False)
+    options = ("--input", hourly, "--output", tmp_path, "--folds", 2, *SMALL_FOREST)
+    assert command("train", *options) == 1
+    assert command("train", *options, "--system-id", 7, "--weather-bins", 40) == 0
+    assert set(csv_rows(tmp_path / "test_predictions").system_id) == {7}
+
+
+def test_commands_on_raw_files(city, tmp_path):
+    shutil.copytree(city / "trips", tmp_path / "drop/7")
+    output = ("--output", tmp_path)
+    assert command("ingest", "--drop-root", tmp_path / "drop", *output) == 0
+    assert command("harmonize", "--drop-root", tmp_path / "drop", *output) == 0
+    assert command("weather", "--input", city / "weather.csv", "--station-id", 3, *output) == 0
+    assert len(csv_rows(tmp_path / "hourly_counts")) == len(pd.read_parquet(tmp_path / "records"))
+    assert len(csv_rows(tmp_path / "weather_hourly")) == 8760
+
+
 def test_commands_that_keep_stored_tables(spark, awkward_dir, tmp_path):
     history, years = table_path(awkward_dir, "hourly_history"), tmp_path / "years"
     assert command("upsert", "--input", history, "--output", years) == 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ridetide.errors import InputError
 from ridetide.plans.incremental import HourlyCountStore, HourlyStore
+from ridetide.sources import stored_table
 from ridetide.sources.stored_table import StoredTable
 from tests.support import at, frame, stored_hour, trip, values
 
@@ -31,6 +32,13 @@ def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, ope
     assert replaced.endswith("partition=1")
 
 
+def test_many_small_inserts_are_compacted(spark, open_table, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_PARTITION", 2)
+    commits = [open_table().insert_new(spark.range(end), "id") for end in (1, 2, 3, 3, 4)]
+    assert [len(commit.folders["0"]) for commit in commits] == [1, 2, 1, 1, 2]
+    assert values(open_table().read()) == [0, 1, 2, 3]
+
+
 def test_a_replayed_batch_is_skipped_and_an_older_one_refused(spark, open_table):
     for _ in range(2):
         open_table().merge(spark.range(3), DataFrame.union, batch_id=4)
