@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.errors import InputError, StageError
 from ridetide.models.baseline import BASELINE_NAME
-from ridetide.models.forest import WEATHER_BINS, ForestSettings
+from ridetide.models.encoding import WEATHER_BINS
+from ridetide.models.forest import ForestSettings
 from ridetide.models.scoring import DemandModels
 from ridetide.models.splits import FOLDS, TEST_SHARE
 from ridetide.plans import reports

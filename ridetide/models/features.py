@@ -1,4 +1,4 @@
-"""The models' inputs, and the encoding that is learned from the training rows alone."""
+"""The models' inputs, and what the training rows tell about them."""
 
 from dataclasses import dataclass
 
@@ -76,21 +76,25 @@ def fill_values(train: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFr
         .join(F.broadcast(medians), "feature", "left")
         .select(F.lit("numeric").alias("kind"), "feature", "null_rows", "median")
     )
-    categorical = vocabularies(train, features.categorical).withColumn("kind", F.lit("categorical"))
-    return numeric.unionByName(categorical, allowMissingColumns=True)
+    combinations = train.groupBy(*features.categorical).count()
+    categorical = vocabularies(combinations, features.categorical)
+    return numeric.unionByName(
+        categorical.withColumn("kind", F.lit("categorical")), allowMissingColumns=True
+    )
 
 
-def vocabularies(train: DataFrame, categorical: tuple[str, ...]) -> DataFrame:
-    """Per feature, as text: the ``categories`` in ascending order and the ``most_frequent`` one.
+def vocabularies(combinations: DataFrame, categorical: tuple[str, ...], *keys: str) -> DataFrame:
+    """Per key and feature, as text: the ascending ``categories`` and the ``most_frequent`` one.
 
-    Values are compared in their own type, and a tie goes to the smallest.
+    ``combinations`` has the ``count`` of rows for each combination of the features' values. Values
+    are compared in their own type, and a tie goes to the smallest.
     """
-    combinations = train.groupBy(*categorical).agg(F.count("*").alias("rows"))
     value, rows = F.col("value"), F.col("rows")
     commonest = F.min(F.when(value.isNotNull(), F.struct(-rows, value)))["value"]
     return union_all(
-        combinations.groupBy(F.col(name).alias("value"))
-        .agg(F.sum(rows).alias("rows"))
+        combinations.groupBy(*keys, F.col(name).alias("value"))
+        .agg(F.sum("count").alias("rows"))
+        .groupBy(*keys)
         .agg(
             F.lit(name).alias("feature"),
             F.zeroifnull(F.sum(F.when(value.isNull(), rows))).alias("null_rows"),

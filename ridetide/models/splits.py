@@ -112,6 +112,11 @@ class TimeSplit:
         return F.col("hour") < time_literal(self.starts[period])
 
 
+def later_periods(period: Column, last: int) -> Column:
+    """A generator of the periods up to ``last`` whose models learn from an earlier ``period``."""
+    return F.explode(F.sequence(period + 1, F.lit(last)))
+
+
 def training_rows(hourly: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """The rows of the earliest hours, without the share that is held out for testing."""
     return TimeSplit.of(hourly, test_share).train(hourly)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.models import evaluation, splits
 from ridetide.models.baseline import Baseline
+from ridetide.models.encoding import Encoding
 from ridetide.models.features import FOREST_FEATURES, audit_requests, fill_values
-from ridetide.models.forest import Encoding, Forest
+from ridetide.models.forest import Forest
 from ridetide.models.scoring import DemandModels, forecast_year
 from ridetide.models.splits import FOLDS, TimeSplit
 from ridetide.operators.weather import clean_weather

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetide.errors import InputError, MissingColumnsError
-from ridetide.models.forest import Encoding, Forest, ForestSettings
+from ridetide.models.encoding import WEATHER_BINS, Encoding
+from ridetide.models.forest import Forest, ForestSettings
 from ridetide.models.scoring import DemandModels
-from ridetide.models.splits import training_rows
+from ridetide.models.splits import TimeSplit, training_rows
 from ridetide.plans.training import run_training
 from ridetide.queries import models
 from ridetide.sources.tables import read_history, read_table
@@ -128,6 +129,14 @@ def test_an_unseen_category_has_no_indicator(spark):
     assert indicators == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [1, 0, 0]]
 
 
+def test_each_period_s_encoding_comes_from_the_rows_before_it(spark, awkward_dir):
+    history = read_history(spark, awkward_dir)
+    split = TimeSplit.of(history, folds=2)
+    together = Encoding.learn_expanding(history, split.period(), split.folds, WEATHER_BINS)
+    assert together == [Encoding.learn(split.rows_before(history, period)) for period in range(3)]
+    assert together[0].categories != together[2].categories
+
+
 def test_training_compares_both_models(spark, sample_dir, train_and_test, residuals):
     train, test = train_and_test
     metrics = models.demand_model_training(spark, sample_dir)
