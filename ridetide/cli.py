@@ -18,6 +18,7 @@ from ridetide.plans import reports
 from ridetide.plans.etl import (
     PreparedYear,
     RawInputs,
+    run_csv_export,
     run_etl,
     run_quality_check,
     run_weather_cleaning,
@@ -200,6 +201,12 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     write_parquet(answers, f"{args.output}/predictions")
 
 
+@_command("export", *HOURLY_OPTIONS, "--output")
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write an hourly table as CSV, with control totals for the receiver to check."""
+    run_csv_export(_hourly(spark, args), args.output)
+
+
 @_command("load-db", *HOURLY_OPTIONS, *DATABASE_OPTIONS)
 def _load_database(spark: SparkSession, args: Arguments) -> None:
     """Load an hourly table into a relational database."""

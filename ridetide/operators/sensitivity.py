@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.wallclock import hours_in_year, nth_hour
 from ridetide.operators.reshape import named, one_row_each
 from ridetide.operators.trips import count_riders, valid_trips
+from ridetide.runtime import lookup_join
 from ridetide.schemas import MEASURES, RIDER_COUNTS, STATION_HOUR
 
 
@@ -74,8 +75,9 @@ def _co_moments(
         sums[name] = F.sum(name)
         sums[f"{name}_squares"] = F.when(varies, F.sum(count * count) - F.sum(count) ** 2 / length)
         sums |= {f"{name}_by_{measure}": F.sum(count * F.col(measure)) for measure in MEASURES}
+    stations = systems.select("system_id", "station_id")
     return (
-        hours.join(systems.select("system_id", "station_id"), "system_id")
+        lookup_join(hours, stations, ["system_id"], stations.count())
         .join(_centred(weather).hint("merge"), list(STATION_HOUR))
         .groupBy(*keys)
         .agg(*named(sums))

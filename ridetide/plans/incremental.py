@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.operators.analyses import yearly_totals
 from ridetide.operators.reshape import latest_runs
 from ridetide.operators.trips import add_counts, file_hour_counts
 from ridetide.runtime import lookup_join
@@ -67,6 +68,10 @@ class HourlyStore:
         """All years, or one year without touching the files of the others."""
         return self._table.read(None if year is None else _months_of(year))
 
+    def totals(self) -> DataFrame:
+        """What is stored of each system and year, to check a load by."""
+        return yearly_totals(self.read())
+
     def upsert(self, hourly: DataFrame) -> None:
         """Insert new hours, and replace a stored hour, whole, if a later run has revised it.
 
@@ -78,7 +83,7 @@ class HourlyStore:
         stored_runs = stored.select(*key, F.col("run_generated_at").alias("stored_run"))
         changes = (
             latest_runs(offered)
-            .join(stored_runs, key, "left")
+            .join(stored_runs.hint("merge"), key, "left")
             .where(F.isnull("stored_run") | (F.col("run_generated_at") > F.col("stored_run")))
             .drop("stored_run")
         )
@@ -89,20 +94,5 @@ class HourlyStore:
         self._table.replace(_months_of(year), conform(master, HOURLY_MASTER, "the batch"))
 
 
-def delivery_batches(trip_files: DataFrame) -> list[DataFrame]:
-    """A backlog of trip files as one batch per quarter of delivery, oldest first."""
-    return _batches(trip_files, by_quarter("delivered_at"))
-
-
-def run_batches(hourly: DataFrame) -> list[DataFrame]:
-    """A backlog of hourly rows as one batch per month in which they were built, oldest first."""
-    return _batches(hourly, F.substring("run_generated_at", 1, len("yyyy-MM")))
-
-
 def _months_of(year: int) -> list[str]:
     return [str(year * 100 + month) for month in range(1, 13)]
-
-
-def _batches(rows: DataFrame, period: Column) -> list[DataFrame]:
-    periods = sorted(value for (value,) in rows.select(period).distinct().collect())
-    return [rows.where(period == value) for value in periods]

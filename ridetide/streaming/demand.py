@@ -49,7 +49,7 @@ def with_observed_weather(counts: DataFrame, systems: DataFrame, standing: DataF
     """Add the standing report of each hour to hourly counts. Nothing is filled or dropped."""
     return (
         counts.join(systems.select("system_id", "station_id"), "system_id", "left")
-        .join(standing, list(STATION_HOUR), "left")
+        .join(standing.hint("merge"), list(STATION_HOUR), "left")
         .select(
             *SYSTEM_HOUR,
             *RIDER_COUNTS,

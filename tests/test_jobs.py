@@ -150,6 +150,7 @@ def test_failures_give_a_message_and_a_non_zero_exit(spark, tmp_path, caplog, mo
     ("name", "output"),
     [
         ("quality", "quality_report"),
+        ("export", "control_totals"),
         ("explore", "numeric_summary"),
         ("chart-data", "density_curves"),
         ("analyse", "busiest_hours"),
@@ -184,7 +185,8 @@ def test_commands_that_keep_stored_tables(spark, awkward_dir, tmp_path):
     history, years = table_path(awkward_dir, "hourly_history"), tmp_path / "years"
     assert command("upsert", "--input", history, "--output", years) == 0
     assert command("backfill", "--data-dir", awkward_dir, "--output", years) == 0
-    assert HourlyStore(spark, str(years)).read(2017).count() == 5 * 8760
+    totals = HourlyStore(spark, str(years)).totals()
+    assert values(totals.where("year = 2017"), "hours") == [8760] * 5
     assert command("merge-files", "--data-dir", awkward_dir, "--output", tmp_path / "counts") == 0
     assert not HourlyCountStore(spark, str(tmp_path / "counts")).read().isEmpty()
 
