@@ -9,10 +9,11 @@ from ridetide.operators.analyses import yearly_totals
 from ridetide.operators.reshape import latest_runs
 from ridetide.operators.trips import add_counts, file_hour_counts
 from ridetide.runtime import lookup_join
-from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout
+from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout, no_rows
 from ridetide.sources.files import write_parquet
 from ridetide.sources.stored_table import StoredTable, by_month, by_quarter
 
+LEDGER = layout(file_id=BIGINT)
 MERGED_COUNTS = layout(
     system_id=BIGINT, hour=TIME, casual_count=BIGINT, registered_count=BIGINT, files=BIGINT
 )
@@ -32,8 +33,9 @@ class HourlyCountStore:
     def merged_files(self) -> DataFrame:
         """The ``file_id`` of every file that is in the counts."""
         versions = range(1, self._table.last_commit().version + 1)
-        reader = self._spark.read.schema(layout(file_id=BIGINT))
-        return reader.parquet(*map(self._ledger_path, versions))
+        if not versions:
+            return no_rows(self._spark, LEDGER)
+        return self._spark.read.schema(LEDGER).parquet(*map(self._ledger_path, versions))
 
     def merge(self, files: DataFrame, trips: DataFrame) -> int:
         """Add the trips of the listed files that are not merged yet; return how many files that is.

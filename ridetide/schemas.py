@@ -5,7 +5,8 @@ Every time is a local wall-clock time without a zone, and a missing number is nu
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridetide.errors import MissingColumnsError
@@ -146,6 +147,12 @@ def conform(rows: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     return rows.selectExpr(*map(_conformed_column, schema))
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from unions and joins."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).where(F.lit(False))
+
+
 def _conformed_column(field: T.StructField) -> str:
     value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
     if field.dataType == DOUBLE:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide.errors import InputError
+from ridetide.schemas import no_rows
 from ridetide.sources.storage import Location
 
 KEY_BUCKETS = 16
@@ -77,8 +78,7 @@ class StoredTable:
         chosen = folders if partitions is None else partitions
         paths = [f"{self.folder}/{path}" for name in chosen for path in folders.get(name, [])]
         if not paths:
-            columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            return self.spark.range(1).select(*columns).where(F.lit(False))
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
