@@ -3,15 +3,17 @@
 import os
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from ridetide.sources.storage import Location
 from tests.awkward_tables import write_awkward_tables
 
+# Every example is a Spark job, so there are few, large ones and a failure is not shrunk.
 settings.register_profile(
     "spark",
     max_examples=5,
+    phases=[Phase.explicit, Phase.generate],
     deadline=None,
     database=None,
     derandomize=True,
