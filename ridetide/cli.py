@@ -1,6 +1,7 @@
 """Hourly demand analytics for cycle-hire systems: one command for each job."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -27,6 +28,7 @@ from ridetide.plans.folder_ingest import run_folder_ingest, run_harmonization
 from ridetide.plans.full_run import STAGES, run_stages
 from ridetide.plans.incremental import HourlyCountStore, HourlyStore
 from ridetide.plans.training import run_training
+from ridetide.queries.catalog import all_queries
 from ridetide.schemas import DEFAULT_YEAR, SCORE_REQUESTS
 from ridetide.sources.database import LOAD_MODES, DatabaseTable
 from ridetide.sources.drop_folders import DropFolders
@@ -67,6 +69,12 @@ OPTIONS = {
     "--weather-bins": {"type": int, "help": "the ranges that each weather feature is cut into"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "the stages to run"},
     "--live-table": {"required": True, "choices": LIVE_TABLES, "help": "the table to keep"},
+    "--name": {
+        "required": True,
+        "choices": all_queries(),
+        "metavar": "NAME",
+        "help": "one of %(choices)s",
+    },
     "--every": {"help": "keep running at this interval, like '1 minute'; else catch up and stop"},
 }
 RAW_OPTIONS = ("--data-dir", "--trip-dir", "--weather-csv", "--year")
@@ -261,6 +269,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         live.catch_up()
 
 
+@_command("query", "--name", "--data-dir", "--year", "--output")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run one ready-made query on a data folder and store its result as Parquet."""
+    query = all_queries()[args.name]
+    options = {"year": args.year} if "year" in inspect.signature(query).parameters else {}
+    result = query(spark, _required(args, "data_dir"), **options)
+    write_parquet(result, f"{args.output}/{args.name}")
+
+
 def _required(args: Arguments, name: str) -> str:
     if value := getattr(args, name):
         return value

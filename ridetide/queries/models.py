@@ -6,7 +6,7 @@ from ridetide.models import evaluation, splits
 from ridetide.models.baseline import Baseline
 from ridetide.models.encoding import Encoding
 from ridetide.models.features import FOREST_FEATURES, audit_requests, fill_values
-from ridetide.models.forest import Forest
+from ridetide.models.forest import Forest, ForestSettings
 from ridetide.models.scoring import DemandModels, forecast_year
 from ridetide.models.splits import FOLDS, TimeSplit
 from ridetide.operators.weather import clean_weather
@@ -68,6 +68,14 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fold_table(evaluation.score_fold_lines(history, split, lines))
 
 
+def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's error on each fold, which shows in what part of the year it is weakest."""
+    history = read_history(spark, data_dir)
+    split = TimeSplit.of(history, folds=FOLDS)
+    forests = evaluation.fit_period_forests(history, split, ForestSettings(), with_test=False)
+    return _fold_table(evaluation.score_fold_forests(history, split, forests))
+
+
 def per_system_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of a separate baseline for every system."""
     return evaluation.score_system_lines(read_history(spark, data_dir))

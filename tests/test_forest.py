@@ -150,6 +150,13 @@ def test_training_compares_both_models(spark, sample_dir, train_and_test, residu
     assert forest["cv_mae_mean"] <= forest["cv_rmse_mean"] < line["cv_rmse_mean"]
 
 
+def test_the_forest_beats_the_line_across_the_folds(spark, sample_dir, train_and_test):
+    line = brute_force.fold_errors(train_and_test[0])
+    forest = models.forest_cross_validation(spark, sample_dir).orderBy("fold").toPandas()
+    assert list(forest.validation_rows) == list(line.validation_rows)
+    assert (forest.mae <= forest.rmse).all() and forest.rmse.mean() < line.rmse.mean()
+
+
 def test_held_out_rows_do_not_influence_the_fit(spark, awkward_dir, tmp_path):
     history = read_history(spark, awkward_dir)
     is_late = F.col("hour") >= F.lit("2017-02-01").cast("timestamp_ntz")

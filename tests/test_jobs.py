@@ -191,6 +191,13 @@ def test_commands_that_keep_stored_tables(spark, awkward_dir, tmp_path):
     assert not HourlyCountStore(spark, str(tmp_path / "counts")).read().isEmpty()
 
 
+def test_any_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
+    options = ("--data-dir", awkward_dir, "--year", 2016, "--output", tmp_path)
+    for name, rows in {"calendar_hours": 8784, "missing_summary": 23}.items():
+        assert command("query", "--name", name, *options) == 0
+        assert len(pd.read_parquet(tmp_path / name)) == rows
+
+
 def test_the_score_command_uses_the_saved_models(city, awkward_dir, tmp_path):
     requests, models = table_path(awkward_dir, "score_requests"), city / "out/modeling/models"
     assert command("score", "--models", models, "--input", requests, "--output", tmp_path) == 0
