@@ -18,7 +18,7 @@ from ridetide.functions.wallclock import hour_of_year
 from ridetide.operators.quality import missing_hours
 from ridetide.operators.reshape import named
 from ridetide.operators.trips import parse_trips, valid_trips
-from ridetide.runtime import spread
+from ridetide.runtime import lookup_join, spread, stage
 
 GATE_OK = "ok"
 LONGEST_QUIET_NIGHT = 12
@@ -120,16 +120,15 @@ def flag_unmapped_riders(tallies: DataFrame, limit: float = UNMAPPED_RIDER_LIMIT
 def review_rider_labels(trips: DataFrame) -> DataFrame:
     """Every rider label of each system with its class, rides, files and share of the rides.
 
-    Labels are free text, so a system may have any number. Its total is therefore joined on rather
-    than taken from a window; both sides of the join read the same shuffle of partial counts.
+    Labels are free text, so a system may have any number. Its total is therefore looked up rather
+    than taken from a window.
     """
     label = F.coalesce(strip(F.lower("member_type")), F.lit("")).alias("label")
-    per_file = valid_trips(trips).groupBy("system_id", "member_type", "file_id").count()
-    labels = per_file.groupBy("system_id", label).agg(
-        F.sum("count").alias("rides"), F.count_distinct("file_id").alias("files")
-    )
-    totals = per_file.groupBy("system_id").agg(F.sum("count").alias("system_rides"))
-    return labels.join(totals, "system_id").select(
+    per_file = valid_trips(trips).groupBy("system_id", label, "file_id").count()
+    figures = F.sum("count").alias("rides"), F.count("*").alias("files")
+    labels = stage(per_file.groupBy("system_id", "label").agg(*figures), "labels")
+    totals = labels.groupBy("system_id").agg(F.sum("rides").alias("system_rides"))
+    return lookup_join(labels, totals, ["system_id"], totals.count()).select(
         "system_id",
         "label",
         rider_class(F.col("label")).alias("rider_class"),

@@ -52,10 +52,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out few rows that each stand for much work, such as a year of hours or a file.
 
     The partition count is explicit because adaptive execution would merge such small partitions.
+    The keys are hashed first: Spark drops a repartition that repeats the keys of the step before,
+    and is then free to merge that step's partitions after all.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, F.xxhash64(*keys)) if keys else rows.repartition(partitions)
 
 
 def lookup_join(
