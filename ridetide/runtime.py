@@ -21,9 +21,14 @@ CONCURRENT_ACTIONS = 8
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It lasts until the application ends."""
+    return work_location(spark, purpose).qualified()
+
+
+def work_location(spark: SparkSession, purpose: str) -> Location:
+    """A new work folder, for a caller that may give it up before the application ends."""
     folder = Location(spark, f"{_shared_root(spark)}/ridetide-{purpose}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
-    return folder.qualified()
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:

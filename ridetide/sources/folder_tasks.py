@@ -26,7 +26,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
     A file appears by a rename, so a task that is lost or run twice leaves no partial file.
     """
-    files, base = _open(root)
+    files, base = open_folder(root)
     for batch in batches:
         for row in batch.to_pylist():
             folder = posixpath.join(base, row["folder"])
@@ -40,7 +40,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 def list_folders(root: str, batches: Batches) -> Batches:
     """Add one row for every entry directly in each row's ``folder``: its ``name``, ``is_file``."""
-    files, base = _open(root)
+    files, base = open_folder(root)
     for batch in batches:
         for index, folder in enumerate(batch["folder"].to_pylist()):
             entries = files.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
@@ -53,7 +53,7 @@ def list_folders(root: str, batches: Batches) -> Batches:
 
 def read_first_lines(root: str, batches: Batches) -> Batches:
     """Add ``first_line``, the first line that is not blank, of each ``folder`` and ``name``."""
-    files, base = _open(root)
+    files, base = open_folder(root)
 
     def first_line(folder: str, name: str) -> str:
         with files.open_input_stream(posixpath.join(base, folder, name), None) as stream:
@@ -65,5 +65,6 @@ def read_first_lines(root: str, batches: Batches) -> Batches:
         yield batch.append_column("first_line", pa.array(lines, pa.string()))
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a folder that Spark names by ``uri``, and the path within it."""
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -12,6 +12,7 @@ class Location:
         self._jvm = spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's readers and writers take it."""
@@ -39,13 +40,25 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the JVM exits."""
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
+        self._made_here = True
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the JVM exits."""
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def remove_own_folder(self) -> None:
+        """Remove the folder that this very object created. Any other path is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self.qualified()} was not made by this run")
+        self._files.delete(self._path, True)
+        self._made_here = False
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
