@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.errors import InputError, StageError
 from ridetide.models.baseline import BASELINE_NAME
-from ridetide.models.encoding import WEATHER_BINS
 from ridetide.models.forest import ForestSettings
 from ridetide.models.scoring import DemandModels
 from ridetide.models.splits import FOLDS, TEST_SHARE
@@ -65,8 +64,7 @@ OPTIONS = {
     "--seed": {"type": int, "default": ForestSettings.seed, "help": "the forest's seed"},
     "--trees": {"type": int, "default": ForestSettings.trees, "help": "the number of trees"},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "their depth"},
-    "--min-gain": {"type": float, "default": ForestSettings.min_gain, "help": "0 allows any split"},
-    "--weather-bins": {"type": int, "help": "the ranges that each weather feature is cut into"},
+    "--bins": {"type": int, "default": ForestSettings.bins, "help": "the ranges of each feature"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "the stages to run"},
     "--live-table": {"required": True, "choices": LIVE_TABLES, "help": "the table to keep"},
     "--name": {
@@ -80,7 +78,7 @@ OPTIONS = {
 RAW_OPTIONS = ("--data-dir", "--trip-dir", "--weather-csv", "--year")
 HOURLY_OPTIONS = ("--input", "--system-id")
 DATABASE_OPTIONS = ("--db-url", "--table-name", "--if-exists")
-FOREST_OPTIONS = ("--seed", "--trees", "--max-depth", "--min-gain", "--weather-bins")
+FOREST_OPTIONS = ("--seed", "--trees", "--max-depth", "--bins")
 
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -299,5 +297,4 @@ def _database(args: Arguments) -> DatabaseTable:
 
 
 def _forest(args: Arguments) -> ForestSettings:
-    bins = dict.fromkeys(WEATHER_BINS, args.weather_bins) if args.weather_bins else WEATHER_BINS
-    return ForestSettings(args.trees, args.max_depth, args.seed, args.min_gain, bins)
+    return ForestSettings(args.trees, args.max_depth, args.seed, args.bins)

@@ -1,12 +1,14 @@
 """The forest and the modelling job: held-out accuracy, laws, and saving and loading."""
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ridetide.errors import InputError, MissingColumnsError
-from ridetide.models.encoding import WEATHER_BINS, Encoding
-from ridetide.models.forest import Forest, ForestSettings
+from ridetide.models.encoding import Encoding
+from ridetide.models.forest import Forest, ForestSettings, training_examples
 from ridetide.models.scoring import DemandModels
 from ridetide.models.splits import TimeSplit, training_rows
 from ridetide.plans.training import run_training
@@ -112,12 +114,26 @@ def test_the_forest_depends_on_the_seed_but_not_on_the_partitioning(spark, awkwa
     assert Forest.fit(history, ForestSettings(10, 5, seed=1)).trees.featureImportances != first
 
 
-def test_pooled_rows_keep_their_weight(spark):
-    heavy = [stored_hour(f"2016-01-04 {hour:02}:00", 0, 100) for hour in range(0, 24, 2)] * 99
-    light = [stored_hour(f"2016-01-04 {hour:02}:00", 0, 0) for hour in range(1, 24, 2)]
-    train = frame(spark, "hourly_history", heavy + light)
-    unsplit = Forest.fit(train, ForestSettings(trees=50, max_depth=0))
-    assert unsplit.predict(train).first().improved_prediction == pytest.approx(99, abs=1)
+def test_every_train_row_is_an_example_with_its_own_features_and_label(spark, awkward_dir):
+    train = training_rows(read_history(spark, awkward_dir))
+    encoding = Encoding.learn(train)
+    examples = training_examples(train, encoding).select(vector_to_array("tree_inputs"), "label")
+    assert examples.count() == train.count()
+    assert values(examples) == values(encoding.encode(train), "features", "total_rentals")
+
+
+def test_a_drop_in_great_heat_or_strong_wind_is_learned(spark):
+    def hours(weather):
+        rows = (
+            stored_hour("2016-07-04", 0, 20 if temp > 35 or wind > 45 else 300, temp=temp, wspd=wind)
+            for temp, wind in weather
+        )
+        return frame(spark, "hourly_history", list(rows))
+
+    forest = Forest.fit(hours(np.random.default_rng(0).uniform(0, [38, 50], (3000, 2))), SMALL)
+    predicted = forest.predict(hours([(27.0, 10.0), (27.0, 40.0), (27.0, 49.0), (40.0, 10.0)]))
+    found = [row[2] for row in values(predicted, "temp", "wspd", "improved_prediction")]
+    assert found == pytest.approx([300, 300, 20, 20], abs=5)
 
 
 def test_an_unseen_category_has_no_indicator(spark):
@@ -132,7 +148,7 @@ def test_an_unseen_category_has_no_indicator(spark):
 def test_each_period_s_encoding_comes_from_the_rows_before_it(spark, awkward_dir):
     history = read_history(spark, awkward_dir)
     split = TimeSplit.of(history, folds=2)
-    together = Encoding.learn_expanding(history, split.period(), split.folds, WEATHER_BINS)
+    together = Encoding.learn_expanding(history, split.period(), split.folds)
     assert together == [Encoding.learn(split.rows_before(history, period)) for period in range(3)]
     assert together[0].categories != together[2].categories
 

@@ -167,7 +167,7 @@ def test_one_system_s_hourly_csv_needs_no_system_column(city, tmp_path):
     csv_rows(city / "out/etl/hourly_master").drop(columns="system_id").to_csv(hourly, index=False)
     options = ("--input", hourly, "--output", tmp_path, "--folds", 2, *SMALL_FOREST)
     assert command("train", *options) == 1
-    assert command("train", *options, "--system-id", 7, "--weather-bins", 40) == 0
+    assert command("train", *options, "--system-id", 7, "--bins", 40) == 0
     assert set(csv_rows(tmp_path / "test_predictions").system_id) == {7}
 
 
