@@ -8,67 +8,68 @@ from pyspark.sql import functions as F
 from ridetide.operators.analyses import yearly_totals
 from ridetide.operators.reshape import latest_runs
 from ridetide.operators.trips import add_counts, file_hour_counts
-from ridetide.runtime import lookup_join
-from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout, no_rows
-from ridetide.sources.files import write_parquet
+from ridetide.runtime import cached, lookup_join, stage
+from ridetide.schemas import BIGINT, HOURLY_MASTER, SYSTEM_HOUR, TIME, conform, layout
 from ridetide.sources.stored_table import StoredTable, by_month, by_quarter
 
-LEDGER = layout(file_id=BIGINT)
+# Rows with a ``file_id`` and nothing else are the ledger of merged files, in a partition of theirs.
 MERGED_COUNTS = layout(
-    system_id=BIGINT, hour=TIME, casual_count=BIGINT, registered_count=BIGINT, files=BIGINT
+    system_id=BIGINT,
+    hour=TIME,
+    file_id=BIGINT,
+    casual_count=BIGINT,
+    registered_count=BIGINT,
+    files=BIGINT,
 )
+_LEDGER = 0
 
 
 class HourlyCountStore:
     """Hourly rider counts that newly delivered files are added to, each file exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
-        self._table = StoredTable(spark, f"{folder}/counts", MERGED_COUNTS, by_quarter("hour"))
+        partition = F.coalesce(by_quarter("hour"), F.lit(_LEDGER))
+        resolve = partial(add_counts, (*SYSTEM_HOUR, "file_id"))
+        self.table = StoredTable(spark, f"{folder}/counts", MERGED_COUNTS, partition, resolve)
 
     def read(self) -> DataFrame:
         """The counts so far, and how many ``files`` contributed to each hour."""
-        return self._table.read()
+        return self.table.read().where(F.isnull("file_id")).drop("file_id")
 
     def merged_files(self) -> DataFrame:
         """The ``file_id`` of every file that is in the counts."""
-        versions = range(1, self._table.last_commit().version + 1)
-        if not versions:
-            return no_rows(self._spark, LEDGER)
-        return self._spark.read.schema(LEDGER).parquet(*map(self._ledger_path, versions))
+        return self.table.read([str(_LEDGER)]).select("file_id")
 
     def merge(self, files: DataFrame, trips: DataFrame) -> int:
         """Add the trips of the listed files that are not merged yet; return how many files that is.
 
-        Trips of other files are neither parsed nor counted. The files are recorded first, under
-        the version that the counts are about to get, so both take effect together or not at all.
+        Trips of other files are neither parsed nor counted. The files and their counts are one
+        batch, so both take effect together or not at all.
         """
         file_id = F.col("file_id")
         unseen = files.select(file_id).distinct().join(self.merged_files(), "file_id", "left_anti")
-        new_files = write_parquet(unseen, self._ledger_path(self._table.last_commit().version + 1))
+        new_files = stage(unseen, "new-files")
         count, first, last = new_files.agg(F.count("*"), F.min(file_id), F.max(file_id)).first()
         if not count:
             return 0
         # The range reaches the scan, which then skips the row groups of older deliveries.
         in_range = trips.where(file_id.between(first, last))
-        new_trips = lookup_join(in_range, new_files, ["file_id"], count)
-        batch = file_hour_counts(new_trips).withColumn("files", F.lit(1))
-        self._table.merge(batch.select(MERGED_COUNTS.names), partial(add_counts, SYSTEM_HOUR))
+        file_hours = file_hour_counts(lookup_join(in_range, new_files, ["file_id"], count))
+        counts = file_hours.drop("file_id", "other_count").withColumn("files", F.lit(1))
+        batch = add_counts(SYSTEM_HOUR, counts).unionByName(new_files, allowMissingColumns=True)
+        self.table.append(batch)
         return count
 
-    def _ledger_path(self, version: int) -> str:
-        return f"{self._folder}/merged_files/{version:010d}"
-
 
 class HourlyStore:
     """The hourly table of many years, with one row per system and hour, partitioned by month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, HOURLY_MASTER, by_month("hour"))
+        self.table = StoredTable(spark, folder, HOURLY_MASTER, by_month("hour"), latest_runs)
 
     def read(self, year: int | None = None) -> DataFrame:
         """All years, or one year without touching the files of the others."""
-        return self._table.read(None if year is None else _months_of(year))
+        return self.table.read(None if year is None else _months_of(year))
 
     def totals(self) -> DataFrame:
         """What is stored of each system and year, to check a load by."""
@@ -77,23 +78,18 @@ class HourlyStore:
     def upsert(self, hourly: DataFrame) -> None:
         """Insert new hours, and replace a stored hour, whole, if a later run has revised it.
 
-        Rows that are stored already or outdated are set aside first, so only the months in which
-        something changes are rewritten.
+        Only the batch's systems and months are looked up, and only rows that change anything are
+        written.
         """
-        key, offered = list(SYSTEM_HOUR), conform(hourly, HOURLY_MASTER, "the batch")
-        stored = self._table.read(self._table.partitions_of(offered))
-        stored_runs = stored.select(*key, F.col("run_generated_at").alias("stored_run"))
-        changes = (
-            latest_runs(offered)
-            .join(stored_runs.hint("merge"), key, "left")
-            .where(F.isnull("stored_run") | (F.col("run_generated_at") > F.col("stored_run")))
-            .drop("stored_run")
-        )
-        self._table.merge(changes, lambda old, new: old.join(new, key, "anti").unionByName(new))
+        with cached(latest_runs(conform(hourly, HOURLY_MASTER, "the batch"))) as offered:
+            run = F.col("run_generated_at")
+            stored = self.table.read_for(offered).select(*SYSTEM_HOUR, run.alias("stored_run"))
+            compared = offered.join(stored.hint("merge"), list(SYSTEM_HOUR), "left")
+            self.table.append(compared.where(F.isnull("stored_run") | (run > F.col("stored_run"))))
 
     def replace_year(self, year: int, master: DataFrame) -> None:
         """Make a year hold just its rows in ``master``. No other year is read or rewritten."""
-        self._table.replace(_months_of(year), conform(master, HOURLY_MASTER, "the batch"))
+        self.table.replace(_months_of(year), conform(master, HOURLY_MASTER, "the batch"))
 
 
 def _months_of(year: int) -> list[str]:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions within the block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out few rows that each stand for much work, such as a year of hours or a file.
 
@@ -67,18 +77,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, row_bytes: int = 128
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_rows: int,
+    row_bytes: int = 128,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join a table with one row per key to rows of which a single key may hold most.
+    """Join a table, ``inner`` or ``left``, to rows of which a single key may hold most.
 
     The table is broadcast if its counted size allows. Otherwise it is copied once per salt, and
     the input partitions take turns among the salts, which shares a hot key out over many tasks.
     """
     if table_rows * row_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys))
+        return rows.join(F.broadcast(table), list(keys), how)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

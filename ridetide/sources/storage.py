@@ -40,6 +40,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in or under one entry of this folder."""
+        return self._files.getContentSummary(self._path.suffix(f"/{name}")).getLength()
+
     def make_folder(self) -> None:
         """Create this folder, which must be new."""
         if self.exists():

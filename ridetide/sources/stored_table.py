@@ -1,15 +1,14 @@
-"""A partitioned Parquet table that takes batches all or nothing.
+"""A partitioned Parquet table that takes batches all or nothing, at a cost that follows the batch.
 
-Overwriting Parquet in place shows readers half a batch and loses data if the job stops. Here a
-batch writes the partitions it changes to a new folder, then publishes a small numbered file that
-lists the folders now in force. Until that file appears nothing has changed. One job writes to a
-table at a time, and nothing is ever deleted: see :meth:`StoredTable.unused_folders`.
+A batch is written as a new layer of the partitions that it falls in, and then a small numbered
+file is published that lists the layers now in force. Until that file appears nothing has changed.
+Readers resolve the layers of a partition, and layers are merged once the smaller ones rival the
+largest, so a row is rewritten only when what it lies in has doubled. One job writes at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide.errors import InputError
+from ridetide.functions.columns import any_of
 from ridetide.schemas import no_rows
 from ridetide.sources.storage import Location
 
 KEY_BUCKETS = 16
-FOLDERS_PER_PARTITION = 32
+LAYERS_PER_MERGE = 8
 
 _PARTITION = "partition"
+_KEY_RANGES = 32
+
+Resolver = Callable[[DataFrame], DataFrame]
+# For each partition, the bytes of each layer's folder, oldest first.
+Layers = dict[str, dict[str, int]]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The resolver of a table whose batches never share a key."""
+    return rows
 
 
 def by_month(time: str) -> Column:
@@ -43,80 +53,77 @@ def by_bucket(key: str) -> Column:
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of the table, and the batch and partitions that led to it."""
+    """A state of the table, and the batch that led to it."""
 
     version: int = 0
     batch_id: int | None = None
-    changed: list[str] = field(default_factory=list)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    layers: Layers = field(default_factory=dict)
 
 
 class StoredTable:
     """Rows of one schema under ``folder``, partitioned by an integer expression on them.
 
+    ``resolve`` reduces rows to one per key, by a sum or a choice that no grouping of the rows
+    affects. Files are sorted by the first column, an integer id, which :meth:`read_for` relies on.
+
     The methods that change it take an optional ``batch_id``. Structured Streaming offers its last
     batch again after a restart; a batch with the id of the last commit changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        partition: Column,
+        resolve: Resolver = unchanged,
+    ):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._partition = partition.cast("string")
+        self._partition, self._resolve = partition.cast("string"), resolve
         self._known_commit = Commit()
+        self._own_folders: dict[str, Location] = {}
 
     def last_commit(self) -> Commit:
-        """The newest published state."""
-        version = self._known_commit.version
-        while self._commit_file(version + 1).exists():
-            version += 1
+        """The newest published state, found by doubling and then halving the step."""
+        version, step = self._known_commit.version, 1
+        while self._commit_file(version + step).exists():
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._commit_file(version + step).exists()
         if version > self._known_commit.version:
             self._known_commit = Commit(**json.loads(self._commit_file(version).read_text()))
         return self._known_commit
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows in force now, of all partitions or of some. Later batches do not affect it."""
-        folders = self.last_commit().folders
-        chosen = folders if partitions is None else partitions
-        paths = [f"{self.folder}/{path}" for name in chosen for path in folders.get(name, [])]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that some of the rows fall in."""
-        stored = self.last_commit().folders
-        found = rows.select(self._partition).distinct().collect() if stored else []
-        return [name for (name,) in found if name in stored]
+        layers = self.last_commit().layers
+        chosen = [layers.get(name, {}) for name in (layers if partitions is None else partitions)]
+        settled = self._scan(path for paths in chosen if len(paths) == 1 for path in paths)
+        layered = self._scan(path for paths in chosen if len(paths) > 1 for path in paths)
+        return settled.unionByName(self._resolve(layered))
 
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> Commit:
-        """Replace the partitions that ``batch`` falls in by ``combine(their rows, batch)``."""
-        if self.has_applied(batch_id):
-            return self.last_commit()
-        base = self.last_commit()
-        with self._touched_by(batch) as touched:
-            written = self._write(combine(self.read(touched), batch))
-        return self._commit(base, dict.fromkeys(touched, []) | written, batch_id)
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows that share their partition and id with a row of ``batch``.
 
-    def insert_new(self, batch: DataFrame, key: str, batch_id: int | None = None) -> Commit:
-        """Add the rows whose key is not in their partition yet.
-
-        They go into a further folder of the partition. Its stored rows are rewritten only when it
-        has so many folders that reading it would become slow.
+        A fixed number of ranges around the batch's ids reaches the scan, which skips the rest.
         """
+        if not self.last_commit().layers:
+            return self.read()
+        key = F.col(self.schema.names[0])
+        low, high, names = batch.agg(F.min(key), F.max(key), F.collect_set(self._partition)).first()
+        if low is None:
+            return self.read([])
+        cell = F.floor(key / ((high - low) // _KEY_RANGES + 1))
+        ranges = batch.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        return self.read(names).where(any_of(key.between(first, last) for _, first, last in ranges))
+
+    def append(self, batch: DataFrame, batch_id: int | None = None) -> Commit:
+        """Add a batch that has one row per key, without reading the stored rows."""
         if self.has_applied(batch_id):
             return self.last_commit()
-        base = self.last_commit()
-        with self._touched_by(batch) as touched:
-            crowded = [name for name in touched if len(base.folders[name]) >= FOLDERS_PER_PARTITION]
-            new_rows = batch.join(self.read(touched), key, "left_anti")
-            written = self._write(self.read(crowded).unionByName(new_rows))
-        kept = base.folders | dict.fromkeys(crowded, [])
-        extended = {name: kept.get(name, []) + new for name, new in written.items()}
-        return self._commit(base, extended, batch_id)
+        base, written = self.last_commit(), self._write(batch)
+        added = {name: base.layers.get(name, {}) | layer for name, layer in written.items()}
+        return self._merge_layers(self._commit(base, added, batch_id))
 
     def replace(
         self, partitions: Iterable[str], rows: DataFrame, batch_id: int | None = None
@@ -124,7 +131,7 @@ class StoredTable:
         """Make the given partitions hold just those of ``rows`` that fall in them, if any."""
         if self.has_applied(batch_id):
             return self.last_commit()
-        base, emptied = self.last_commit(), dict.fromkeys(partitions, [])
+        base, emptied = self.last_commit(), dict.fromkeys(partitions, {})
         written = self._write(rows.where(self._partition.isin(list(emptied))))
         return self._commit(base, emptied | written, batch_id)
 
@@ -141,45 +148,75 @@ class StoredTable:
         return batch_id == applied
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished batches, to expire once no job or reader uses them."""
-        in_force = {path for paths in self.last_commit().folders.values() for path in paths}
-        return [
-            f"{self.folder}/{path}"
-            for batch in Location(self.spark, f"{self.folder}/data").names()
-            for (path,) in self._folders_in(f"data/{batch}").values()
-            if path not in in_force
-        ]
-
-    @contextmanager
-    def _touched_by(self, batch: DataFrame) -> Iterator[list[str]]:
-        """The :meth:`partitions_of` a batch. Finding them computes it, so it is kept cached."""
-        if self.last_commit().folders:
-            batch.persist()
-        try:
-            yield self.partitions_of(batch)
-        finally:
-            batch.unpersist()
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write to a new folder. Rebalancing splits large partitions and merges small tasks."""
-        batch_folder = f"data/{uuid.uuid4().hex}"
-        partitioned = rows.select(*self.schema.names, self._partition.alias(_PARTITION))
-        writer = partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.folder}/{batch_folder}")
-        return self._folders_in(batch_folder)
+        """The folders of merged, replaced or unfinished batches, whichever run wrote them."""
+        layers = self.last_commit().layers.values()
+        in_force = {path.split("/")[1] for paths in layers for path in paths}
+        stored = Location(self.spark, f"{self.folder}/data").names()
+        return [f"{self.folder}/data/{name}" for name in stored if name not in in_force]
 
-    def _folders_in(self, batch_folder: str) -> dict[str, list[str]]:
-        prefix = f"{_PARTITION}="
-        names = Location(self.spark, f"{self.folder}/{batch_folder}").names()
-        partitions = (name for name in names if name.startswith(prefix))
-        return {name.removeprefix(prefix): [f"{batch_folder}/{name}"] for name in partitions}
+    def expire_own_folders(self) -> list[str]:
+        """Remove the unused folders that this object wrote.
+
+        Call it between batches, once the scans of earlier states are done.
+        """
+        expired = [path for path in self.unused_folders() if path in self._own_folders]
+        for path in expired:
+            self._own_folders.pop(path).remove_own_folder()
+        return expired
+
+    def _merge_layers(self, base: Commit) -> Commit:
+        due = {name: paths for name, sizes in base.layers.items() if (paths := _due(sizes))}
+        if not due:
+            return base
+        merged = self._write(self._resolve(self._scan(p for paths in due.values() for p in paths)))
+        changes = {
+            name: {path: size for path, size in base.layers[name].items() if path not in paths}
+            | merged[name]
+            for name, paths in due.items()
+        }
+        return self._commit(base, changes, base.batch_id)
+
+    def _scan(self, layers: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{path}" for path in layers]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, base: Commit, changes: dict[str, list[str]], batch_id: int | None) -> Commit:
-        folders = {name: paths for name, paths in (base.folders | changes).items() if paths}
-        commit = Commit(base.version + 1, batch_id, sorted(changes), folders)
+    def _write(self, rows: DataFrame) -> Layers:
+        """Write to a new folder. Rebalancing splits large partitions and merges small tasks."""
+        path = f"data/{uuid.uuid4().hex}"
+        folder = Location(self.spark, f"{self.folder}/{path}")
+        folder.make_folder()
+        (
+            rows.select(*self.schema.names, self._partition.alias(_PARTITION))
+            .hint("rebalance", _PARTITION)
+            .sortWithinPartitions(_PARTITION, self.schema.names[0])
+            .write.parquet(f"{self.folder}/{path}", mode="append", partitionBy=_PARTITION)
+        )
+        self._own_folders[f"{self.folder}/{path}"] = folder
+        prefix = f"{_PARTITION}="
+        return {
+            name.removeprefix(prefix): {f"{path}/{name}": folder.size_of(name)}
+            for name in folder.names()
+            if name.startswith(prefix)
+        }
+
+    def _commit(self, base: Commit, changes: Layers, batch_id: int | None) -> Commit:
+        layers = {name: paths for name, paths in (base.layers | changes).items() if paths}
+        commit = Commit(base.version + 1, batch_id, layers)
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._known_commit = commit
         return commit
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")
+
+
+def _due(sizes: dict[str, int]) -> list[str]:
+    """The longest run of newest layers worth merging: enough of them, and none over half of all."""
+    paths = list(sizes)
+    while len(paths) >= LAYERS_PER_MERGE:
+        if 2 * max(map(sizes.get, paths)) <= sum(map(sizes.get, paths)):
+            return paths
+        del paths[0]
+    return []

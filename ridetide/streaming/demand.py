@@ -1,16 +1,16 @@
 """A live table of hourly demand with observed weather, fed by two streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.runtime import concurrently
-from ridetide.schemas import MEASURES, RIDER_COUNTS, STATION_HOUR, SYSTEM_HOUR
-from ridetide.sources.stored_table import StoredTable, by_quarter
+from ridetide.operators.trips import count_riders, valid_trips
+from ridetide.operators.weather import routine_reports
+from ridetide.runtime import lookup_join
+from ridetide.schemas import MEASURES, RIDER_COUNTS, SYSTEM_HOUR
+from ridetide.sources.stored_table import by_quarter
 from ridetide.streaming.live_table import LiveTable
-from ridetide.streaming.trips import live_hourly_counts
-from ridetide.streaming.weather import live_first_reports
+
+_ORIGIN = ["is_report", "sender_id"]
 
 
 def live_demand_with_weather(
@@ -19,42 +19,46 @@ def live_demand_with_weather(
     """The year's hours with rides, each with its station's report if there is one yet.
 
     Both streams run in one query, so one batch id covers them and either may be ahead. Each side
-    is folded into its own table, and only the quarters that changed are joined again.
+    writes its half of a system's hour under the same key, so neither ever looks the other up.
     """
-    spark = trips.sparkSession
-    sides = {
-        "trip": live_hourly_counts(trips, f"{folder}/counts", year),
-        "report": live_first_reports(reports, f"{folder}/standing_reports", year),
-    }
-
-    def join(quarters: set[str]) -> DataFrame:
-        counts, standing = (side.table.read(quarters) for side in sides.values())
-        return with_observed_weather(counts, systems, standing)
-
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        def fold(kind: str) -> list[str]:
-            sides[kind].apply_batch(rows.where(F.col("kind") == kind), batch_id)
-            return sides[kind].table.last_commit().changed
-
-        changed = set().union(*concurrently(spark, *(partial(fold, kind) for kind in sides)))
-        joined.replace(changed, join(changed), batch_id)
-
-    joined = StoredTable(spark, folder, join(set()).schema, by_quarter("hour"))
-    trip_rows, report_rows = (s.stream.withColumn("kind", F.lit(k)) for k, s in sides.items())
-    both = trip_rows.unionByName(report_rows, allowMissingColumns=True)
-    return LiveTable(joined, both, apply_batch)
-
-
-def with_observed_weather(counts: DataFrame, systems: DataFrame, standing: DataFrame) -> DataFrame:
-    """Add the standing report of each hour to hourly counts. Nothing is filled or dropped."""
-    return (
-        counts.join(systems.select("system_id", "station_id"), "system_id", "left")
-        .join(standing.hint("merge"), list(STATION_HOUR), "left")
-        .select(
-            *SYSTEM_HOUR,
-            *RIDER_COUNTS,
-            (F.col("casual_count") + F.col("registered_count")).alias("total_rentals"),
-            F.col("report_time").isNotNull().alias("has_report"),
-            *MEASURES,
+    rides = valid_trips(trips, year).select(
+        F.lit(False).alias("is_report"), F.col("system_id").alias("sender_id"), "hour", "rider_class"
+    )
+    from_station = F.lit(True).alias("is_report"), F.col("station_id").alias("sender_id")
+    report = F.struct("report_time", "line_no", *MEASURES).alias("report")
+    observed = routine_reports(reports, year).select(*from_station, "hour", report)
+    receivers, n_systems = systems.select(*from_station, "system_id"), systems.count()
+
+    def summarise(events: DataFrame) -> DataFrame:
+        counted = count_riders(events, *_ORIGIN, "hour", "report")
+        routed = lookup_join(counted, receivers, _ORIGIN, n_systems, how="left")
+        is_ride = ~F.col("is_report")
+        halves = routed.where(is_ride | F.col("system_id").isNotNull()).select(
+            F.coalesce("system_id", "sender_id").alias("system_id"),
+            "hour",
+            *(F.when(is_ride, F.col(name)).alias(name) for name in RIDER_COUNTS),
+            "report",
         )
+        return _joined_halves(halves)
+
+    events = rides.unionByName(observed, allowMissingColumns=True)
+    return LiveTable.folding(
+        events, folder, by_quarter("hour"), summarise, _joined_halves, _hours_with_rides
+    )
+
+
+def _joined_halves(halves: DataFrame) -> DataFrame:
+    """Per system and hour, the sum of its rides and the first of its reports; null without any."""
+    sums = (F.sum(name).alias(name) for name in RIDER_COUNTS)
+    return halves.groupBy(*SYSTEM_HOUR).agg(*sums, F.min("report").alias("report"))
+
+
+def _hours_with_rides(hours: DataFrame) -> DataFrame:
+    casual, registered = map(F.col, RIDER_COUNTS)
+    return hours.where(casual.isNotNull()).select(
+        *SYSTEM_HOUR,
+        *RIDER_COUNTS,
+        (casual + registered).alias("total_rentals"),
+        F.col("report").isNotNull().alias("has_report"),
+        *(f"report.{measure}" for measure in MEASURES),
     )

@@ -2,7 +2,7 @@
 
 Trip files arrive months after their rides, so no watermark could ever close an hour, and a state
 store would have to keep a second copy of the whole table for good. The stored table is the state
-instead: each micro-batch is reduced and merged into it under its batch id.
+instead: each micro-batch is reduced and added to it under its batch id.
 """
 
 from collections.abc import Callable
@@ -11,16 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ridetide.sources.stored_table import StoredTable
+from ridetide.sources.stored_table import Resolver, StoredTable, unchanged
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A ``table`` and the ``stream`` that ``apply_batch`` keeps it current from."""
+    """A ``table`` and the ``stream`` that ``apply_batch`` keeps it current from.
+
+    ``present`` turns the stored rows into what readers see.
+    """
 
     table: StoredTable
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], object]
+    present: Callable[[DataFrame], DataFrame] = unchanged
 
     @classmethod
     def folding(
@@ -29,11 +33,17 @@ class LiveTable:
         folder: str,
         partition: Column,
         summarise: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        resolve: Resolver,
+        present: Callable[[DataFrame], DataFrame] = unchanged,
     ) -> "LiveTable":
-        """A table that takes each batch as ``combine(stored rows, summarise(batch))``."""
-        table = StoredTable(stream.sparkSession, folder, summarise(stream).schema, partition)
-        return cls(table, stream, lambda rows, batch: table.merge(summarise(rows), combine, batch))
+        """A table that stores ``summarise(batch)`` and settles shared keys by ``resolve``."""
+        schema = summarise(stream).schema
+        table = StoredTable(stream.sparkSession, folder, schema, partition, resolve)
+        return cls(table, stream, lambda rows, batch: table.append(summarise(rows), batch), present)
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch."""
+        return self.present(self.table.read())
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
@@ -42,7 +52,7 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived since the last run, then stop and return the table."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
-        return self.table.read()
+        return self.read()
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.foreachBatch(self.apply_batch)

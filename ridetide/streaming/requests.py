@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ridetide.models.baseline import BASELINE_PREDICTION, Baseline
+from ridetide.runtime import cached
 from ridetide.sources.stored_table import StoredTable, by_quarter
 from ridetide.streaming.live_table import LiveTable
 
@@ -10,7 +11,7 @@ from ridetide.streaming.live_table import LiveTable
 def live_request_scores(requests: DataFrame, model_path: str, folder: str) -> LiveTable:
     """One prediction of the saved baseline for each request, however late its retries come.
 
-    A retry repeats its request's time, so it is looked up only among that quarter's answers.
+    A retry repeats its request's time, so it is looked up only near its id in that quarter.
     """
     spark = requests.sparkSession
     scored = Baseline.load(spark, model_path).predict(requests)
@@ -18,6 +19,7 @@ def live_request_scores(requests: DataFrame, model_path: str, folder: str) -> Li
     table = StoredTable(spark, folder, answers.schema, by_quarter("requested_at"))
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        table.insert_new(rows.dropDuplicates(["request_id"]), "request_id", batch_id)
+        with cached(rows.dropDuplicates(["request_id"])) as asked:
+            table.append(asked.join(table.read_for(asked), "request_id", "left_anti"), batch_id)
 
     return LiveTable(table, answers, apply_batch)

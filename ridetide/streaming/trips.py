@@ -21,21 +21,17 @@ def live_hourly_counts(trips: DataFrame, folder: str, year: int | None = None) -
         folder,
         by_quarter("hour"),
         summarise=partial(hourly_counts, year=year),
-        combine=partial(add_counts, SYSTEM_HOUR),
+        resolve=partial(add_counts, SYSTEM_HOUR),
     )
 
 
 def live_rider_alerts(trips: DataFrame, folder: str) -> LiveTable:
     """Each file's share of unmapped riders so far. A flag clears if later rows lower the share."""
-
-    def combine(*parts: DataFrame) -> DataFrame:
-        tallies = (part.drop("other_ratio", "over_limit") for part in parts)
-        return flag_unmapped_riders(add_counts(("file_id",), *tallies))
-
     return LiveTable.folding(
         trips.select("file_id", *TRIP_FIELDS),
         folder,
         by_bucket("file_id"),
-        summarise=lambda rows: flag_unmapped_riders(file_tallies(rows)),
-        combine=combine,
+        summarise=file_tallies,
+        resolve=partial(add_counts, ("file_id",)),
+        present=flag_unmapped_riders,
     )

@@ -1,15 +1,18 @@
 """Live tables on arriving weather reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridetide.operators.reshape import first_per_key
 from ridetide.operators.weather import (
     fill_by_interpolation,
     first_reports,
     routine_reports,
     station_hours,
 )
-from ridetide.schemas import BIGINT, DOUBLE, TIME, TINYINT, layout
-from ridetide.sources.stored_table import StoredTable, by_bucket, by_quarter
+from ridetide.runtime import cached
+from ridetide.schemas import BIGINT, DOUBLE, STATION_HOUR, TIME, TINYINT, layout
+from ridetide.sources.stored_table import StoredTable, by_bucket
 from ridetide.streaming.live_table import LiveTable
 
 FILLED_WEATHER = layout(
@@ -19,6 +22,7 @@ FILLED_WEATHER = layout(
     rhum=DOUBLE,
     wspd=DOUBLE,
     weather_quality_flag=TINYINT,
+    batch_id=BIGINT,
 )
 
 
@@ -27,9 +31,9 @@ def live_first_reports(reports: DataFrame, folder: str, year: int | None = None)
     return LiveTable.folding(
         reports,
         folder,
-        by_quarter("hour"),
-        summarise=lambda rows: routine_reports(rows, year),
-        combine=lambda stored, new: first_reports(stored.unionByName(new)),
+        by_bucket("station_id"),
+        summarise=lambda rows: first_reports(routine_reports(rows, year)),
+        resolve=first_reports,
     )
 
 
@@ -37,20 +41,22 @@ def live_filled_weather(reports: DataFrame, folder: str, year: int) -> LiveTable
     """Each station's gap-free year, current after every batch.
 
     One late report can change hours anywhere in the year, so a batch fills the stations it has
-    reports for anew from their standing reports. Other stations are left as they are.
+    reports for anew from their standing reports. Other stations are neither read nor written.
     """
     standing = live_first_reports(reports, f"{folder}/standing_reports", year)
 
-    def refill(stations: DataFrame) -> DataFrame:
-        theirs = standing.table.read().join(stations, "station_id", "left_semi")
-        return fill_by_interpolation(station_hours(theirs, stations, year))
-
-    def replace_stations(stored: DataFrame, stations: DataFrame) -> DataFrame:
-        return stored.join(stations, "station_id", "left_anti").unionByName(refill(stations))
-
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         standing.apply_batch(rows, batch_id)
-        filled.merge(rows.select("station_id").distinct(), replace_stations, batch_id)
+        with cached(rows.select("station_id").distinct()) as stations:
+            theirs = standing.table.read_for(stations).join(stations, "station_id", "left_semi")
+            refilled = fill_by_interpolation(station_hours(theirs, stations, year))
+            filled.append(refilled.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), batch_id)
 
-    filled = StoredTable(reports.sparkSession, folder, FILLED_WEATHER, by_bucket("station_id"))
-    return LiveTable(filled, reports, apply_batch)
+    filled = StoredTable(
+        reports.sparkSession,
+        folder,
+        FILLED_WEATHER,
+        by_bucket("station_id"),
+        resolve=lambda hours: first_per_key(hours, STATION_HOUR, [F.desc("batch_id")]),
+    )
+    return LiveTable(filled, reports, apply_batch, present=lambda hours: hours.drop("batch_id"))

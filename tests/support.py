@@ -91,6 +91,10 @@ def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in Path(folder).rglob("*.parquet"))
+
+
 def json_documents(folder: Path) -> list[dict]:
     parts = (part.read_text(encoding="utf-8") for part in folder.glob("*.json"))
     return [json.loads(line) for part in parts for line in part.splitlines()]

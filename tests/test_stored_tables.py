@@ -1,14 +1,16 @@
 """Tables that take batches: replays, stops, and what is left untouched."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.errors import InputError
 from ridetide.plans.incremental import HourlyCountStore, HourlyStore
 from ridetide.sources import stored_table
+from ridetide.sources.storage import Location
 from ridetide.sources.stored_table import StoredTable
-from tests.support import at, frame, stored_hour, trip, values
+from tests.support import at, frame, rows_on_disk, stored_hour, trip, values
 
 LATER_RUN = "2017-03-01T00:00:00.000000+00:00"
 
@@ -20,43 +22,80 @@ def open_table(spark, tmp_path):
     return lambda: StoredTable(spark, str(tmp_path), schema, F.floor(F.col("id") / 10))
 
 
-def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, open_table):
-    open_table().merge(spark.range(5, 15), DataFrame.union)
+def test_a_batch_rewrites_nothing_and_spares_open_readers(spark, open_table):
+    open_table().append(spark.range(5, 15))
     before, untouched = open_table().read(), open_table().read(["0"]).inputFiles()
-    commit = open_table().merge(spark.range(18, 22), DataFrame.union)
-    assert commit.changed == ["1", "2"]
+    open_table().append(spark.range(18, 22))
     assert values(open_table().read()) == [*range(5, 15), *range(18, 22)]
     assert open_table().read(["0"]).inputFiles() == untouched
     assert values(before) == list(range(5, 15))
-    (replaced,) = open_table().unused_folders()
-    assert replaced.endswith("partition=1")
+    assert open_table().unused_folders() == []
+
+
+def test_small_layers_are_merged_and_only_a_run_s_own_are_expired(spark, open_table, monkeypatch):
+    monkeypatch.setattr(stored_table, "LAYERS_PER_MERGE", 3)
+    open_table().append(spark.range(1))
+    table = open_table()
+    commits = [table.append(spark.range(n, n + 1)) for n in (1, 2, 3)]
+    assert [len(commit.layers["0"]) for commit in commits] == [2, 1, 2]
+    assert len(table.expire_own_folders()) == 2
+    (of_the_earlier_run,) = table.unused_folders()
+    assert Path(of_the_earlier_run).exists()
+    assert values(open_table().read()) == [0, 1, 2, 3]
 
 
-def test_many_small_inserts_are_compacted(spark, open_table, monkeypatch):
-    monkeypatch.setattr(stored_table, "FOLDERS_PER_PARTITION", 2)
-    commits = [open_table().insert_new(spark.range(end), "id") for end in (1, 2, 3, 3, 4)]
-    assert [len(commit.folders["0"]) for commit in commits] == [1, 2, 1, 1, 2]
-    assert values(open_table().read()) == [0, 1, 2, 3]
+def test_a_large_layer_is_rewritten_only_once_the_others_rival_it():
+    small = {f"batch {n}": 10 for n in range(8)}
+    assert stored_table._due({"base": 81} | small) == list(small)
+    assert stored_table._due({"base": 80} | small) == ["base", *small]
+
+
+@pytest.mark.parametrize("versions", [0, 1, 2, 255, 256, 1000])
+def test_a_restart_finds_the_last_commit_in_few_steps(open_table, tmp_path, monkeypatch, versions):
+    (tmp_path / "commits").mkdir()
+    for version in range(1, versions + 1):
+        (tmp_path / f"commits/{version:010d}.json").write_text(f'{{"version": {version}}}')
+    exists, probes = Location.exists, []
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    assert open_table().last_commit().version == versions and len(probes) <= 20
 
 
 def test_a_replayed_batch_is_skipped_and_an_older_one_refused(spark, open_table):
     for _ in range(2):
-        open_table().merge(spark.range(3), DataFrame.union, batch_id=4)
+        open_table().append(spark.range(3), batch_id=4)
     assert values(open_table().read()) == [0, 1, 2]
     with pytest.raises(InputError, match="checkpoint"):
-        open_table().merge(spark.range(3), DataFrame.union, batch_id=0)
+        open_table().append(spark.range(3), batch_id=0)
 
 
-def test_a_second_writer_cannot_overwrite_a_commit(spark, open_table):
-    def combine_while_another_job_commits(stored, new):
-        open_table().merge(spark.range(1), DataFrame.union)
-        return stored.union(new)
+def test_a_second_writer_cannot_overwrite_a_commit(spark, open_table, monkeypatch):
+    def write_while_another_job_commits(rows):
+        open_table().append(spark.range(1))
+        return StoredTable._write(table, rows)
 
+    table = open_table()
+    monkeypatch.setattr(table, "_write", write_while_another_job_commits)
     with pytest.raises(FileExistsError):
-        open_table().merge(spark.range(5, 6), combine_while_another_job_commits)
+        table.append(spark.range(5, 6))
     assert values(open_table().read()) == [0]
 
 
+@pytest.mark.parametrize("systems", [30, 300])
+def test_a_one_row_batch_writes_the_same_however_large_the_table(spark, tmp_path, systems):
+    def deliver(file_id, system_ids, **changes):
+        hours = [stored_hour("2016-01-01", system_id=n, **changes) for n in system_ids]
+        trips = [trip("2017-01-01 08:10", system_id=n, file_id=file_id) for n in system_ids]
+        HourlyStore(spark, str(tmp_path / "hours")).upsert(frame(spark, "hourly_history", hours))
+        files = frame(spark, "trip_files", [{"file_id": file_id}])
+        HourlyCountStore(spark, str(tmp_path)).merge(files, frame(spark, "trips", trips))
+
+    deliver(1, range(systems))
+    before = rows_on_disk(tmp_path)
+    deliver(2, [7], run_generated_at=LATER_RUN)
+    # One revised hour, one count and one line of the ledger.
+    assert rows_on_disk(tmp_path) - before == 3
+
+
 def test_each_file_counts_once_across_stops_and_replays(spark, tmp_path, stop_before_commit):
     trips = frame(spark, "trips", [trip("2017-01-01 08:10", file_id=n) for n in (1, 2, 3, 3)])
 

@@ -15,7 +15,17 @@ from ridetide.streaming.demand import live_demand_with_weather
 from ridetide.streaming.requests import live_request_scores
 from ridetide.streaming.trips import live_hourly_counts, live_rider_alerts
 from ridetide.streaming.weather import live_filled_weather, live_first_reports
-from tests.support import arrow_table, assert_same_rows, report, run_sql, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    plan_of,
+    report,
+    rows_on_disk,
+    run_sql,
+    trip,
+    values,
+)
 
 PARTS = 3
 
@@ -76,7 +86,7 @@ def test_a_stop_loses_and_doubles_nothing(
     live = build(arrivals.stream(name), folder)
     with pytest.raises(StreamingQueryException, match="stopped"):
         live.catch_up()
-    assert_same_rows(live.table.read(), after_one_batch)
+    assert_same_rows(live.read(), after_one_batch)
 
     expected = run_sql(duckdb_sql(statement), arrivals.source_dir)
     assert_same_rows(build(arrivals.stream(name), folder).catch_up(), expected)
@@ -121,7 +131,7 @@ def test_a_late_report_revises_the_hours_around_it_while_the_stream_runs(arrival
     def first_hours_after(*reports):
         arrivals.deliver_rows("weather_reports", arrow_table("weather_reports", list(reports)))
         query.processAllAvailable()
-        hours = values(live.table.read(), "hour", "rhum", "weather_quality_flag")
+        hours = values(live.read(), "hour", "rhum", "weather_quality_flag")
         return [hour[1:] for hour in hours[:5]]
 
     query = live.start("100 milliseconds")
@@ -152,3 +162,33 @@ def test_late_retries_are_not_answered_again(spark, arrivals, folder, stop_befor
     requests = read_table(spark, arrivals.source_dir, "score_requests").distinct()
     assert_same_rows(answers, baseline.predict(requests).select(answers.columns))
     assert first_files < set(answers.inputFiles())
+
+
+@pytest.mark.parametrize("size", [3, 30])
+def test_a_one_row_batch_writes_the_same_however_large_the_table(spark, arrivals, folder, size):
+    systems = frame(spark, "systems", [{"system_id": n, "station_id": n} for n in range(size)])
+    trips, reports = arrivals.stream("trips"), arrivals.stream("weather_reports")
+    tables = {
+        "counts": partial(live_hourly_counts, trips),
+        "alerts": partial(live_rider_alerts, trips),
+        "reports": partial(live_first_reports, reports),
+        "weather": partial(live_filled_weather, reports, year=2017),
+        "demand": partial(live_demand_with_weather, trips, reports, systems, year=2017),
+    }
+
+    def rows_after(ids) -> dict[str, int]:
+        rides = [trip("2017-01-01 08:10", system_id=n, file_id=n) for n in ids]
+        readings = [report("2017-01-01 08:52", station_id=n) for n in ids]
+        for name, rows in {"trips": rides, "weather_reports": readings}.items():
+            arrivals.deliver_rows(name, arrow_table(name, rows))
+        for name, build in tables.items():
+            build(f"{folder}/{name}").catch_up()
+        return {name: rows_on_disk(f"{folder}/{name}") for name in tables}
+
+    before, after = rows_after(range(size)), rows_after([1])
+    written = {name: after[name] - before[name] for name in tables}
+    assert written == {"counts": 1, "alerts": 1, "reports": 1, "weather": 1 + 8760, "demand": 1}
+
+    standing = live_first_reports(reports, f"{folder}/weather/standing_reports").table
+    theirs = standing.read_for(systems.where("station_id = 1"))
+    assert len(theirs.inputFiles()) == 2 and "LessThanOrEqual(station_id,1)" in plan_of(theirs)
