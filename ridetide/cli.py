@@ -32,6 +32,7 @@ from ridetide.schemas import DEFAULT_YEAR, SCORE_REQUESTS
 from ridetide.sources.database import LOAD_MODES, DatabaseTable
 from ridetide.sources.drop_folders import DropFolders
 from ridetide.sources.files import write_parquet
+from ridetide.sources.serving import publish_serving_table
 from ridetide.sources.tables import read_hourly_table, read_path, read_table, stream_table
 from ridetide.sources.weather_files import read_weather_reports
 from ridetide.streaming.demand import live_demand_with_weather
@@ -56,7 +57,7 @@ OPTIONS = {
     "--station-id": {"type": int, "help": "the station, if the export does not name it"},
     "--models": {"help": "the models folder that training wrote"},
     "--load-db": {"action": "store_true", "help": "also load the hourly table into a database"},
-    "--db-url": {"help": "the JDBC address; DATABASE_URL is used if this is left out"},
+    "--db-url": {"help": "a postgresql:// or jdbc: address; by default that in DATABASE_URL"},
     "--table-name": {"default": DatabaseTable.name, "help": "the table to load or publish"},
     "--if-exists": {"choices": LOAD_MODES, "default": "replace", "help": "if the table exists"},
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "the hours to hold out"},
@@ -183,7 +184,9 @@ def _chart_data(spark: SparkSession, args: Arguments) -> None:
 @_command("analyse", *HOURLY_OPTIONS, "--table-name", "--output")
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Publish the serving table and store the eight standard analyses for every system."""
-    reports.run_analyses(_hourly(spark, args), args.table_name, args.output)
+    location = f"{args.output}/serving_table"
+    serving = publish_serving_table(_hourly(spark, args), args.table_name, location)
+    reports.run_analyses(serving, args.output)
 
 
 @_command("dashboard", *HOURLY_OPTIONS, "--output")

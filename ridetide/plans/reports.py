@@ -85,9 +85,8 @@ def run_chart_data(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return _write_summaries(hourly, CHART_TABLES, output_dir)
 
 
-def run_analyses(hourly: DataFrame, table_name: str, output_dir: str) -> dict[str, DataFrame]:
-    """Publish the serving table as ``table_name``, then store the eight analyses made from it."""
-    serving = publish_serving_table(hourly, table_name, f"{output_dir}/serving_table")
+def run_analyses(serving: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Store the eight analyses of the published serving table."""
     outputs = {name: (write_parquet, report.build(serving)) for name, report in ANALYSES.items()}
     return write_all(outputs, output_dir)
 

@@ -1,26 +1,27 @@
 """The serving table, the standard analyses and the dashboard data sets of every system."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.operators import analyses, dashboard
 from ridetide.plans import reports
 from ridetide.runtime import work_folder
-from ridetide.sources.serving import publish_serving_table
+from ridetide.sources.serving import SERVING_TABLE_NAME, default_location, publish_serving_table
 from ridetide.sources.tables import read_history
 
 
-def serving_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each hour's latest run as a typed SQL table and return that table."""
-    location = f"{work_folder(spark, 'serving')}/serving_table"
-    return publish_serving_table(read_history(spark, data_dir), _unused_table_name(), location)
+def serving_table_publish(
+    spark: SparkSession, data_dir: str, name: str = SERVING_TABLE_NAME
+) -> DataFrame:
+    """Publish each hour's latest run as the SQL table ``hourly_demand`` and return that table."""
+    return publish_serving_table(read_history(spark, data_dir), name, default_location(spark, name))
 
 
-def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the serving table, store the eight analyses on it and return every number."""
-    history, folder = read_history(spark, data_dir), work_folder(spark, "analyses")
-    stored = reports.run_analyses(history, _unused_table_name(), folder)
+def analysis_report(
+    spark: SparkSession, data_dir: str, name: str = SERVING_TABLE_NAME
+) -> DataFrame:
+    """Publish ``hourly_demand``, store the eight analyses on it and return every number."""
+    serving = serving_table_publish(spark, data_dir, name)
+    stored = reports.run_analyses(serving, work_folder(spark, "analyses"))
     return reports.report_cells(stored, reports.ANALYSES, "system_id")
 
 
@@ -88,8 +89,3 @@ def temp_humidity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard points: demand against temperature, one for every stored hour."""
     return dashboard.temperature_scatter(read_history(spark, data_dir))
-
-
-def _unused_table_name() -> str:
-    """A name of its own, so that an ad-hoc query never replaces a table that others rely on."""
-    return f"hourly_demand_{uuid.uuid4().hex}"

@@ -1,61 +1,90 @@
 """The serving table: the hourly table in the SQL catalog, typed, with one row per key."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.errors import InputError
 from ridetide.operators.reshape import latest_runs
-from ridetide.runtime import concurrently
+from ridetide.runtime import work_folder
 from ridetide.schemas import MEASURES, SERVING_TABLE, SYSTEM_HOUR, conform
 from ridetide.sources.files import write_parquet
 from ridetide.sources.storage import Location
 
+SERVING_TABLE_NAME = "hourly_demand"
+
 # ``coco``, a weather condition code, is declared for feeds that have one; none does so far.
 OPTIONAL_COLUMNS = (*MEASURES, "atemp", "coco")
 
+_CONTENT_FOLDERS = ("blue", "green")
+
 
 def publish_serving_table(hourly: DataFrame, name: str, location: str) -> DataFrame:
     """Publish each hour's latest run as table ``name`` and return that table.
 
     The table is created if it is absent. Its content lies in one of two folders under
-    ``location``: new rows go to the other one, and only when they are complete and have passed
-    :func:`check_constraints` is the table pointed at them. Readers never see a partial table.
+    ``location``, which take turns. New rows go to the spare one, and only when they are complete
+    and have passed :func:`check_constraints` is that recorded beside them and in the catalog.
+    So good rows survive a bad batch even where the catalog is new or forgets its tables.
     """
     spark = hourly.sparkSession
     if "coco" not in hourly.columns:
         hourly = hourly.withColumn("coco", F.lit(None))
     rows = latest_runs(conform(hourly, SERVING_TABLE, "the hourly table"))
 
-    in_use = _folder_in_use(spark, name)
-    spare = f"{Location(spark, location).qualified()}/{'green' if in_use == 'blue' else 'blue'}"
-    check_constraints(write_parquet(rows, spare))
-    if in_use is None:
-        spark.catalog.createTable(name, path=spare, source="parquet", schema=SERVING_TABLE)
+    _require_serving_columns(spark, name)
+    edition = _last_edition(spark, location) + 1
+    if edition:
+        # An earlier job may have stopped after recording its edition, with the catalog behind.
+        attach_serving_table(spark, name, location)
+    check_constraints(write_parquet(rows, _content(spark, location, edition)))
+    record = Location(spark, f"{location}/editions/{edition:010d}")
+    record.publish_text(_CONTENT_FOLDERS[edition % 2])
+    return attach_serving_table(spark, name, location)
+
+
+def attach_serving_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Make what was last published under ``location`` known to this catalog as ``name``."""
+    if (edition := _last_edition(spark, location)) < 0:
+        raise InputError(f"Nothing has been published under {location}")
+    content = _content(spark, location, edition)
+    _require_serving_columns(spark, name)
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, content])
     else:
-        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, spare])
+        spark.catalog.createTable(name, path=content, source="parquet", schema=SERVING_TABLE)
     return spark.table(name)
 
 
+def default_location(spark: SparkSession, name: str) -> str:
+    """A place for a table's content that lasts as long as its entry in the catalog does."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        return work_folder(spark, "serving")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}_content"
+
+
 def check_constraints(rows: DataFrame) -> None:
     """Raise unless the key is unique and required columns are filled; Parquet enforces neither."""
     required = [name for name in SERVING_TABLE.names if name not in OPTIONAL_COLUMNS]
-    nulls = rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in required))
-    repeated = rows.groupBy(*SYSTEM_HOUR).count().where(F.col("count") > 1)
-    null_counts, repeated_keys = concurrently(rows.sparkSession, nulls.first, repeated.count)
-    problems = [f"{count} nulls in {name}" for name, count in null_counts.asDict().items() if count]
-    if repeated_keys:
-        problems.append(f"{repeated_keys} repeated keys")
-    if problems:
+    # One bit for each required column, so both checks share one pass and one narrow shuffle.
+    lacking = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(required))
+    keys = rows.groupBy(*SYSTEM_HOUR).agg(F.count("*").alias("n"), F.bit_or(lacking).alias("bits"))
+    faults = {f"nulls in {name}": F.getbit("bits", F.lit(n)) > 0 for n, name in enumerate(required)}
+    faults["repeated keys"] = F.col("n") > 1
+    counts = keys.agg(*map(F.count_if, faults.values())).first()
+    if problems := [f"{count} {fault}" for fault, count in zip(faults, counts) if count]:
         raise InputError(f"The serving table was not published: {', '.join(problems)}")
 
 
-def _folder_in_use(spark: SparkSession, name: str) -> str | None:
-    """The name of the folder that the table reads from; None if there is no such table yet."""
-    if not spark.catalog.tableExists(name):
-        return None
-    if spark.table(name).schema.simpleString() != SERVING_TABLE.simpleString():
+def _require_serving_columns(spark: SparkSession, name: str) -> None:
+    wanted = SERVING_TABLE.simpleString()
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() != wanted:
         raise InputError(f"{name} exists but does not have the serving table's columns")
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name])
-    return posixpath.basename(details.where("col_name = 'Location'").first().data_type)
+
+
+def _last_edition(spark: SparkSession, location: str) -> int:
+    records = Location(spark, f"{location}/editions").names()
+    return max(map(int, filter(str.isdigit, records)), default=-1)
+
+
+def _content(spark: SparkSession, location: str, edition: int) -> str:
+    return f"{Location(spark, location).qualified()}/{_CONTENT_FOLDERS[edition % 2]}"

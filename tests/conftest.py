@@ -40,16 +40,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the supplied data folders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A supplied data folder with whole years for several systems."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ridetide.errors import InputError, MissingColumnsError, TableExistsError
 from ridetide.plans.reports import DASHBOARD_EXTRACTS, read_extract, refresh_dashboard
-from ridetide.sources.database import DatabaseTable, embedded_database_url
-from ridetide.sources.serving import check_constraints, publish_serving_table
+from ridetide.queries.analyses import serving_table_publish
+from ridetide.schemas import HOURLY_MASTER
+from ridetide.sources.database import DatabaseTable, embedded_database_url, jdbc_address
+from ridetide.sources.serving import attach_serving_table, check_constraints, publish_serving_table
 from ridetide.sources.tables import read_history
 from tests.support import assert_same_rows, at, frame, plan_of, stored_hour, values
 
@@ -68,6 +70,47 @@ def test_rows_that_break_a_constraint_leave_the_table_as_it_was(spark, hours, na
     assert values(spark.table(name), "system_id") == [1]
 
 
+@pytest.mark.parametrize("editions", [1, 2])
+def test_good_rows_survive_a_bad_batch_after_the_catalog_is_lost(
+    spark, hours, name, tmp_path, editions
+):
+    for system in range(1, editions + 1):
+        publish_serving_table(hours(system), name, str(tmp_path))
+    spark.sql(f"DROP TABLE {name}")
+    with pytest.raises(InputError, match="not published"):
+        publish_serving_table(hours(9, season=None), name, str(tmp_path))
+    assert values(spark.table(name), "system_id") == [editions]
+    assert values(attach_serving_table(spark, f"{name}_2", str(tmp_path)), "system_id") == [editions]
+
+
+def test_the_ready_made_query_keeps_to_one_table(spark, awkward_dir):
+    before = {table.name for table in spark.catalog.listTables()}
+    for _ in range(2):
+        serving_table_publish(spark, awkward_dir)
+    assert {table.name for table in spark.catalog.listTables()} == before | {"hourly_demand"}
+
+
+def test_ordinary_postgresql_addresses_are_understood():
+    # The login is made up for the test.
+    assert jdbc_address("postgresql+psycopg2://me:p%40ss@db.example:5433/rides?ssl=true") == (
+        "jdbc:postgresql://db.example:5433/rides?ssl=true",
+        {"user": "me", "password": "p@ss"},
+    )
+    assert jdbc_address("postgres:///rides") == ("jdbc:postgresql://localhost/rides", {})
+    assert jdbc_address("jdbc:derby:memory:x") == ("jdbc:derby:memory:x", {})
+
+
+def test_the_statements_that_postgresql_is_sent():
+    table = DatabaseTable("postgresql://db.example/rides", "t")
+    rest = ", ".join(f'"{name}"' for name in HOURLY_MASTER.names[2:])
+    select = f'SELECT "system_id", CAST("hour" AS TIMESTAMP) AS "hour", {rest} FROM draft'
+    create = f"CREATE TABLE t AS {select} WITH NO DATA"
+    insert = f'INSERT INTO t ("system_id", "hour", {rest}) {select}'
+    assert list(table._commands("draft", False, "fail")) == [create, insert]
+    assert list(table._commands("draft", True, "append")) == [insert]
+    assert list(table._commands("draft", True, "replace")) == ["DROP TABLE t", create, insert]
+
+
 def test_the_three_load_modes(spark, hours, table):
     table.load(hours(1), "fail")
     table.load(hours(2, 2))
