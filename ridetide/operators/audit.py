@@ -1,6 +1,6 @@
 """Checks on delivered trips: what each file held, who may be processed, where rows went."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.columns import first_match, strip
@@ -94,10 +94,43 @@ def gate_systems(systems: DataFrame, audit: DataFrame, weather: DataFrame) -> Da
     )
 
 
-def refused_files(audit: DataFrame) -> DataFrame:
-    """The audited files that stop their system, each with its ``reason``."""
+def refused_files(trip_files: DataFrame, audit: DataFrame) -> DataFrame:
+    """The audited files that stop their system: the ``reason``, the header, the unmapped share."""
     reason = F.when(~is_bound(), "unknown_header").when(F.col("over_limit"), "unmapped_riders")
-    return audit.withColumn("reason", reason).dropna(subset="reason")
+    refused = audit.withColumn("reason", reason).dropna(subset="reason")
+    return refused.join(trip_files.select("file_id", "header"), "file_id").select(
+        "file_id", "system_id", "file_name", "reason", "header", "other_ratio"
+    )
+
+
+def refusal_evidence(
+    trip_files: DataFrame, trips: DataFrame, limit: float = UNMAPPED_RIDER_LIMIT
+) -> DataFrame:
+    """What each refused file held: its header, the columns it lacks, and its unmapped labels.
+
+    Only one count per file and unmapped label is shuffled. Labels are listed commonest first.
+    """
+    label, rides = F.col("label"), F.col("count")
+    unmapped = F.when(F.col("rider_class") == OTHER, _reviewed_label()).alias("label")
+    ranked = F.collect_list(F.when(label.isNotNull(), F.struct(-rides, label)))
+    labels = valid_trips(trips).groupBy("file_id", unmapped).count()
+    per_file = labels.groupBy("file_id").agg(
+        (F.sum(F.when(label.isNotNull(), rides)) / F.sum(rides)).alias("other_ratio"),
+        F.sort_array(ranked)["label"].alias("labels"),
+    )
+    found = zip(("start", "rider"), bound_columns(F.col("header")).values())
+    lacking = F.array_compact(F.array(*(F.when(column.isNull(), role) for role, column in found)))
+    files = trip_files.join(per_file, "file_id", "left").fillna(0.0, "other_ratio")
+    return files.select(
+        "file_id",
+        "system_id",
+        "file_name",
+        "header",
+        lacking.alias("lacking_columns"),
+        "other_ratio",
+        (F.col("other_ratio") > limit).alias("over_limit"),
+        F.coalesce("labels", F.array()).alias("unmapped_labels"),
+    ).where(F.col("over_limit") | (F.size("lacking_columns") > 0))
 
 
 def file_tallies(trips: DataFrame) -> DataFrame:
@@ -123,7 +156,7 @@ def review_rider_labels(trips: DataFrame) -> DataFrame:
     Labels are free text, so a system may have any number. Its total is therefore looked up rather
     than taken from a window.
     """
-    label = F.coalesce(strip(F.lower("member_type")), F.lit("")).alias("label")
+    label = _reviewed_label().alias("label")
     per_file = valid_trips(trips).groupBy("system_id", label, "file_id").count()
     figures = F.sum("count").alias("rides"), F.count("*").alias("files")
     labels = stage(per_file.groupBy("system_id", "label").agg(*figures), "labels")
@@ -188,13 +221,15 @@ def overlapping_files(trips: DataFrame) -> DataFrame:
 
 
 def silent_stretches(
-    trips: DataFrame, year: int, longer_than: int = LONGEST_QUIET_NIGHT
+    systems: DataFrame, trips: DataFrame, year: int, longer_than: int = LONGEST_QUIET_NIGHT
 ) -> DataFrame:
     """Each system's runs of more than ``longer_than`` hours without a trip of any class.
 
-    Such a run is more likely a closure or a lost delivery than a lack of riders.
+    Such a run is more likely a closure or a lost delivery than a lack of riders. A listed system
+    without any trip has one run, the whole year.
     """
-    return missing_hours(valid_trips(trips, year)).where(F.col("hours") > longer_than)
+    expected = systems.select("system_id", F.lit(year).alias("year"))
+    return missing_hours(valid_trips(trips, year), expected).where(F.col("hours") > longer_than)
 
 
 def estimate_hour_coverage(trips: DataFrame, year: int) -> DataFrame:
@@ -223,3 +258,7 @@ def estimate_hour_coverage(trips: DataFrame, year: int) -> DataFrame:
         .groupBy("system_id", "period")
         .agg(F.sum("rides").alias("rides"), *estimates)
     )
+
+
+def _reviewed_label() -> Column:
+    return F.coalesce(strip(F.lower("member_type")), F.lit(""))

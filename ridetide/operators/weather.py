@@ -137,31 +137,38 @@ def gap_runs(hours: DataFrame, year: int) -> DataFrame:
 def fill_accuracy(standing: DataFrame) -> DataFrame:
     """The mean absolute error of each fill method, per station and measure.
 
-    Every known hour between two others is hidden in turn and filled from the station's other
-    hours, or by the year's median. ``standing`` holds one year's :func:`first_reports`.
+    Every known hour is hidden in turn and filled from the station's other hours alone; the first
+    and the last take the nearest value. ``hours`` counts those scored, so a series with one known
+    hour has none. ``standing`` holds one year's :func:`first_reports`.
     """
-    value, position = F.col("value"), F.col("position")
+    value, position, rank = F.col("value"), F.col("position"), F.col("rank")
     series = Window.partitionBy("station_id", "measure")
     point, hidden = F.struct(position, value), Neighbours("hidden")
     around = {
         "hidden_before": F.lag(point).over(series.orderBy(position)),
         "hidden_after": F.lead(point).over(series.orderBy(position)),
-        "median": F.median(value).over(series),
+        "rank": F.row_number().over(series.orderBy(value)),
+        "middle": F.count("*").over(series) / 2,
     }
+
+    def of_the_others(place: Column) -> Column:
+        at, above = (F.max(F.when(rank == place + step, value)).over(series) for step in (0, 1))
+        return F.when(place < rank, at).otherwise(above)
+
     fills = {
         "interpolation": hidden.interpolated(),
         "carry": hidden.carried(),
-        "median": F.col("median"),
+        "median": (of_the_others(F.floor("middle")) + of_the_others(F.ceil("middle"))) / 2,
     }
-    errors = {f"{method}_mae": F.avg(F.abs(fill - value)) for method, fill in fills.items()}
+    errors = {f"{method}_mae": F.avg(F.abs(F.col(method) - value)) for method in fills}
     by_measure = one_row_each("measure", {name: {"value": F.col(name)} for name in MEASURES})
     return (
         standing.select("station_id", hour_of_year(F.col("hour")).alias("position"), by_measure)
         .where(value.isNotNull())
         .withColumns(around)
-        .where(hidden.before.isNotNull() & hidden.after.isNotNull())
+        .withColumns(fills)
         .groupBy("station_id", "measure")
-        .agg(F.count("*").alias("hours"), *named(errors))
+        .agg(F.count("carry").alias("hours"), *named(errors))
     )
 
 

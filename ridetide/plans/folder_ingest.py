@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.headers import bound_columns, is_bound
 from ridetide.operators.audit import audit_files, nest_audit, refused_files
-from ridetide.operators.trips import demand_of_files, file_hour_counts
+from ridetide.operators.trips import count_riders, demand_of_files, file_hour_counts, valid_trips
 from ridetide.runtime import stage
 from ridetide.sources.drop_folders import DropFolders
 from ridetide.sources.files import write_all, write_csv, write_json, write_parquet
@@ -15,26 +15,34 @@ def run_folder_ingest(folders: DropFolders, output_dir: str) -> dict[str, DataFr
     """Validate every file and store the hourly counts of the systems whose files all pass.
 
     A file is refused if its header does not bind or too many of its riders fit no class. Returns
-    what was stored: ``hourly_counts`` (CSV), and ``ingest_audit``, ``refused_files`` and
-    ``empty_folders`` (JSON). A rerun replaces them.
+    what was stored: ``hourly_counts`` (CSV), and ``ingest_audit``, ``refused_files``,
+    ``empty_folders`` and ``unknown_folders`` (JSON). A rerun replaces them.
     """
     file_hours = stage(file_hour_counts(folders.records()), "file-hours")
     audit = stage(audit_files(folders.files, file_hours), "audit")
-    refused = refused_files(audit)
+    refused = refused_files(folders.files, audit)
     counts = demand_of_files(file_hours.join(refused, "system_id", "left_anti"))
     outputs = {
         "hourly_counts": (write_csv, counts),
         "ingest_audit": (write_json, nest_audit(audit)),
-        "refused_files": (write_json, refused.select("system_id", "file_name", "reason")),
+        "refused_files": (write_json, refused),
         "empty_folders": (write_json, folders.systems.join(audit, "system_id", "left_anti")),
+        "unknown_folders": (write_json, folders.unknown_folders),
     }
     return write_all(outputs, output_dir)
 
 
+def find_refused_files(folders: DropFolders) -> DataFrame:
+    """The files that :func:`run_folder_ingest` would refuse. No hours are counted or stored."""
+    counts = count_riders(valid_trips(folders.records()), "file_id")
+    return refused_files(folders.files, audit_files(folders.files, counts))
+
+
 def run_harmonization(folders: DropFolders, output_dir: str) -> dict[str, DataFrame]:
     """Land the start and rider fields of all files in one table, unparsed and unchecked.
 
-    Returns what was stored: ``records`` (Parquet) and the ``unbound_files`` that gave none (JSON).
+    Returns what was stored: ``records`` (Parquet), and the ``unbound_files`` and
+    ``unknown_folders`` that gave none (JSON).
     """
     records = folders.records().withColumnsRenamed(
         {"start_date": "start_raw", "member_type": "rider_raw"}
@@ -43,5 +51,6 @@ def run_harmonization(folders: DropFolders, output_dir: str) -> dict[str, DataFr
     outputs = {
         "records": (write_parquet, records),
         "unbound_files": (write_json, unbound.select("system_id", "file_name", "header")),
+        "unknown_folders": (write_json, folders.unknown_folders),
     }
     return write_all(outputs, output_dir)

@@ -93,6 +93,12 @@ def next_year_forecast(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
     return forecast_year(read_history(spark, data_dir), systems, weather, year)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How each system's forecast compares with the rides it then had, by quarter and in all."""
+    actuals = read_table(spark, data_dir, "hourly_actuals")
+    return evaluation.score_forecast(next_year_forecast(spark, data_dir, year), actuals)
+
+
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' predictions and residuals for every row of the test period."""
     return evaluation.with_residuals(_holdout_predictions(spark, data_dir))

@@ -3,8 +3,10 @@ WITH known AS (
         station_id,
         measure,
         v,
-        middle,
-        lag(v) OVER series AS v_before,
+        median(v) OVER (
+            series ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        ) AS median_of_others,
+        coalesce(lag(v) OVER series, lead(v) OVER series) AS nearest,
         lead(v) OVER series AS v_after,
         (t - lag(t) OVER series) / (lead(t) OVER series - lag(t) OVER series) AS way
     FROM ${weather_grid}
@@ -14,10 +16,9 @@ WITH known AS (
 SELECT
     station_id,
     measure,
-    count(*) AS hours,
-    avg(abs(v_before * (1 - way) + v_after * way - v)) AS interpolation_mae,
-    avg(abs(v_before - v)) AS carry_mae,
-    avg(abs(middle - v)) AS median_mae
+    count(nearest) AS hours,
+    avg(abs(coalesce(nearest * (1 - way) + v_after * way, nearest) - v)) AS interpolation_mae,
+    avg(abs(nearest - v)) AS carry_mae,
+    avg(abs(median_of_others - v)) AS median_mae
 FROM known
-WHERE way IS NOT NULL
 GROUP BY ALL

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetide.operators import audit, profiles
+from ridetide.operators import audit, docks, profiles
 from ridetide.operators.trips import count_riders, hourly_counts, valid_trips
-from ridetide.plans.folder_ingest import run_folder_ingest, run_harmonization
+from ridetide.plans.folder_ingest import find_refused_files, run_folder_ingest, run_harmonization
 from ridetide.runtime import work_folder
 from ridetide.schemas import DEFAULT_YEAR
 from ridetide.sources.drop_folders import DropFolders
@@ -37,6 +37,12 @@ def system_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gate_systems(systems, _audited_files(spark, data_dir), reports).drop("station_id")
 
 
+def gate_refusal_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file that stops the main job held: its header, unmapped share and those labels."""
+    files = read_table(spark, data_dir, "trip_files")
+    return audit.refusal_evidence(files, read_table(spark, data_dir, "trips"))
+
+
 def rider_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rider labels each system uses and how they are classed, for when the gate trips."""
     return audit.review_rider_labels(read_table(spark, data_dir, "trips"))
@@ -59,7 +65,8 @@ def approx_hour_coverage(spark: SparkSession, data_dir: str, year: int = DEFAULT
 
 def silent_stretches(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Long runs of hours without any trip, which the hourly table would pass off as no demand."""
-    return audit.silent_stretches(read_table(spark, data_dir, "trips"), year)
+    systems = read_table(spark, data_dir, "systems")
+    return audit.silent_stretches(systems, read_table(spark, data_dir, "trips"), year)
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +89,11 @@ def dock_hourly_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return profiles.average_dock_day(read_table(spark, data_dir, "trips"), year)
 
 
+def dock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dock's daily flows, and the bikes and free slots it needs at midnight to last the day."""
+    return docks.daily_balance(read_table(spark, data_dir, "trips"))
+
+
 def trip_header_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and rider columns of every uploaded file, found before its rows are read."""
     return audit.bind_upload_headers(read_table(spark, data_dir, "trip_uploads"))
@@ -95,8 +107,8 @@ def trip_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the drop folders that stop their system, and why, to send back to it."""
-    folders = _drop_folders(spark, data_dir)
-    return run_folder_ingest(folders, work_folder(spark, "ingest"))["refused_files"]
+    refused = find_refused_files(_drop_folders(spark, data_dir))
+    return refused.withColumnRenamed("file_id", "upload_id")
 
 
 def trip_csv_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:

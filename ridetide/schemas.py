@@ -88,6 +88,10 @@ HOURLY_MASTER = layout(
     run_generated_at=TEXT,
 )
 
+HOURLY_ACTUALS = layout(
+    system_id=BIGINT, hour=TIME, casual_count=BIGINT, registered_count=BIGINT, reported_at=TIME
+)
+
 SERVING_TABLE = layout(
     system_id=BIGINT,
     hour=TIME,

@@ -56,14 +56,19 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV in a declared layout. Columns are matched by name and extra ones are ignored."""
+    """Read CSV in a declared layout. Columns are matched by name and extra ones are ignored.
+
+    Files are split between tasks unless some quoted text spans lines, which a first pass finds out.
+    """
     require_path(spark, path)
     untyped = spark.read.options(**CSV_DIALECT).csv(path)
     require_columns(untyped, schema.names, path)
     declared = {field.name: field for field in schema}
     in_file_order = [declared.get(name, StructField(name, TEXT)) for name in untyped.columns]
     reader = spark.read.schema(StructType(in_file_order)).options(**_LOSSLESS_READ)
-    return conform(reader.csv(path, mode="FAILFAST"), schema, path)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    rows = reader.csv(path, mode="FAILFAST", multiLine=open_quotes.count() > 0)
+    return conform(rows, schema, path)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:

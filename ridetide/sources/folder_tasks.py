@@ -1,9 +1,11 @@
 """File access that runs inside Spark tasks, for what Spark's own readers and writers cannot do.
 
-They skip empty files, cannot stop after a file's first line and do not choose file names. Arrow
-reaches local and mounted folders, HDFS, S3, GCS and Azure.
+They skip files that are empty or whose names begin with ``_`` or ``.``, cannot stop after a file's
+first line and do not choose file names. Arrow reaches local and mounted folders, HDFS, S3, GCS and
+Azure.
 """
 
+import codecs
 import io
 import posixpath
 import re
@@ -20,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+_CHUNK_BYTES = 4 * 2**20
+
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each row's ``content`` to its ``folder`` and ``name``; yield how many were written.
@@ -52,17 +56,46 @@ def list_folders(root: str, batches: Batches) -> Batches:
 
 
 def read_first_lines(root: str, batches: Batches) -> Batches:
-    """Add ``first_line``, the first line that is not blank, of each ``folder`` and ``name``."""
+    """Add the ``first_line`` that is not blank of each ``folder`` and ``name``.
+
+    The bytes of the file that follow this line lie between ``start`` and ``end``.
+    """
     files, base = open_folder(root)
 
-    def first_line(folder: str, name: str) -> str:
-        with files.open_input_stream(posixpath.join(base, folder, name), None) as stream:
-            lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
-            return next((line for line in lines if line.strip(" \t\r\n")), "")
+    def head(folder: str, name: str) -> tuple[str, int, int]:
+        with files.open_input_file(posixpath.join(base, folder, name)) as file:
+            stream = io.BufferedReader(file)
+            if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                stream.seek(0)
+            line = next((line for line in stream if line.strip(b" \t\r\n")), b"")
+            return line.decode(errors="replace"), stream.tell(), file.size()
+
+    for batch in filter(len, batches):
+        heads = map(head, batch["folder"].to_pylist(), batch["name"].to_pylist())
+        for name, column in zip(("first_line", "start", "end"), zip(*heads)):
+            batch = batch.append_column(name, pa.array(column))
+        yield batch
 
+
+def read_lines(root: str, batches: Batches) -> Batches:
+    """Each ``line`` of a row's file that begins between its ``start`` and ``end``, with its ``tag``.
+
+    Lines end at LF or CRLF. The start is never 0, since a header comes first.
+    """
+    files, base = open_folder(root)
     for batch in batches:
-        lines = map(first_line, batch["folder"].to_pylist(), batch["name"].to_pylist())
-        yield batch.append_column("first_line", pa.array(lines, pa.string()))
+        for index, row in enumerate(batch.to_pylist()):
+            with files.open_input_file(posixpath.join(base, row["folder"], row["name"])) as file:
+                stream = io.BufferedReader(file)
+                stream.seek(row["start"] - 1)
+                stream.readline()
+                while (left := row["end"] - stream.tell()) > 0:
+                    chunk = stream.read(min(left, _CHUNK_BYTES) - 1) + stream.readline()
+                    if not chunk:
+                        raise OSError(f"{row['name']} has shrunk since it was listed")
+                    lines = chunk.replace(b"\r\n", b"\n").split(b"\n")
+                    tags = pa.repeat(batch["tag"][index], len(lines))
+                    yield pa.record_batch({"tag": tags, "line": pa.array(lines, pa.binary())})
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "trip_uploads": schemas.TRIP_UPLOADS,
     "weather_reports": schemas.WEATHER_REPORTS,
     "hourly_history": schemas.HOURLY_MASTER,
+    "hourly_actuals": schemas.HOURLY_ACTUALS,
     "score_requests": schemas.SCORE_REQUESTS,
 }
 

@@ -115,6 +115,19 @@ def test_next_year_forecast(spark, data_dir, history):
     assert_same_rows(models.next_year_forecast(spark, data_dir), expected, TOLERANCE)
 
 
+def test_forecast_accuracy_over_the_year(spark, sample_dir):
+    forecast = models.next_year_forecast(spark, sample_dir).toArrow().to_pandas()
+    reports = read_pandas(sample_dir, "hourly_actuals").sort_values("reported_at")
+    scored = forecast.merge(reports.drop_duplicates(["system_id", "hour"], keep="last").dropna())
+    found = models.forecast_accuracy(spark, sample_dir).toPandas().set_index(["period", "system_id"])
+    assert len(found) == 5 * forecast.system_id.nunique() and len(scored)
+    for system_id, hours in scored.groupby("system_id"):
+        actual = hours.casual_count + hours.registered_count
+        expected = brute_force.errors(actual, hours.baseline_prediction)
+        expected |= {"scored_hours": len(hours), "actual_rides": actual.sum()}
+        assert found.loc[("year", system_id), list(expected)].to_dict() == pytest.approx(expected)
+
+
 def test_streamed_requests_are_answered_once(spark, data_dir, history):
     requests = read_pandas(data_dir, "score_requests").drop_duplicates("request_id")
     predicted = brute_force.predict(brute_force.split_by_time(history)[0], requests)

@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-from ridetide.operators import analyses, audit, dashboard, distributions, quality
+from ridetide.models.evaluation import score_forecast
+from ridetide.operators import analyses, audit, dashboard, distributions, docks, quality
 from ridetide.operators.sensitivity import dock_sensitivity
 from ridetide.operators.weather import clean_weather
 from tests.support import at, frame, report, stored_hour, trip, values
@@ -88,3 +89,53 @@ def test_a_dock_with_the_same_demand_in_every_hour_has_no_correlation(spark):
     systems = frame(spark, "systems", [{"system_id": 1, "station_id": 1}])
     found = dock_sensitivity(systems, trips, weather, 2017)
     assert values(found) == [(1, 1, 8760, None, None, None)]
+
+
+def test_a_system_without_any_trip_is_silent_all_year(spark):
+    systems = frame(spark, "systems", [{"system_id": 1}, {"system_id": 10}])
+    times = ["2017-01-01 12:10", "2017-01-02 02:00"]
+    trips = frame(spark, "trips", [*map(trip, times), trip("2016-05-05 10:00", system_id=10)])
+    assert values(audit.silent_stretches(systems, trips, 2017)) == [
+        (1, at("2017-01-01 13:00"), at("2017-01-02 01:00"), 13),
+        (1, at("2017-01-02 03:00"), at("2017-12-31 23:00"), 8733),
+        (10, at("2017-01-01 00:00"), at("2017-12-31 23:00"), 8760),
+    ]
+
+
+def test_a_dock_s_balance_applies_simultaneous_events_together_and_reopens_at_midnight(spark):
+    rides = [
+        ("2017-03-12 01:30", 1, 1, 3600),
+        ("2017-03-12 02:30", 1, None, 60),
+        ("2017-03-12 08:00", None, 1, 0),
+        ("2017-03-12 08:00", None, 1, 1),
+        ("2017-03-12 09:00", 1, 1, -5),
+        ("2017-03-12 23:50", 1, 1, 1200),
+    ]
+    rows = [trip(t, start_dock_id=a, end_dock_id=b, duration_s=s) for t, a, b, s in rides]
+    found = values(docks.daily_balance(frame(spark, "trips", rows)))
+    assert [row[3:] for row in found] == [
+        (4, 3, -1, 1, 1, at("2017-03-12 01:30"), at("2017-03-12 08:00:01")),
+        (0, 1, 1, 0, 1, None, at("2017-03-13 00:10")),
+    ]
+
+
+def test_only_an_hour_s_latest_report_can_score_its_forecast(spark):
+    hours = [at("2017-01-01") + timedelta(hours=n) for n in (0, 1, 2, 3000)]
+    forecast = frame(spark, "hourly_history", [stored_hour(hour, temp=4.0) for hour in hours])
+    reports = [(0, 50, 1), (0, 0, 2), (0, 0, 2), (1, 8, 1), (2, 9, 1), (2, None, 2)]
+    actuals = [
+        {
+            "system_id": 1,
+            "hour": hours[place],
+            "casual_count": casual,
+            "registered_count": 0,
+            "reported_at": at(f"2018-01-0{day}"),
+        }
+        for place, casual, day in reports
+    ]
+    forecast = forecast.selectExpr("system_id", "hour", "temp AS baseline_prediction")
+    assert values(score_forecast(forecast, frame(spark, "hourly_actuals", actuals))) == [
+        (1, "Q1", 2, 1, 8, 8.0, 0.0, 4.0, 4.0, 0.0),
+        (1, "Q2", 0, 1, 0, 0.0, None, None, None, None),
+        (1, "year", 2, 2, 8, 8.0, 0.0, 4.0, 4.0, 0.0),
+    ]

@@ -63,6 +63,9 @@ def test_the_main_job_stores_all_outputs_and_a_rerun_replaces_them(spark, awkwar
         8: "unmapped_riders",
         9: "no_trip_files",
     }
+    at_fault = {file["system_id"]: file for file in json_documents(tmp_path / "refused_files")}
+    assert at_fault[7]["reason"] == "unknown_header" and at_fault[8]["other_ratio"] == 1
+    assert at_fault[8]["header"] and at_fault[8]["file_name"]
     assert len(json_documents(tmp_path / "ingest_audit")) == raw.trip_files.count()
     assert set(csv_rows(tmp_path / "trips_hourly").system_id) == admitted - {10}
     assert len(csv_rows(tmp_path / "weather_hourly")) == 4 * 8760
@@ -136,7 +139,8 @@ def test_the_run_stops_at_the_first_failed_stage(spark, city, tmp_path):
     with pytest.raises(StageError, match="No system passed the gate: no_trip_files") as error:
         run_stages(spark, no_trips, 2017, str(tmp_path / "out"))
     assert error.value.stage == "etl"
-    assert {path.name for path in tmp_path.glob("out/*/*")} == {"ingest_audit", "refused_systems"}
+    written = {path.name for path in tmp_path.glob("out/*/*")}
+    assert written == {"ingest_audit", "refused_files", "refused_systems"}
 
 
 def test_failures_give_a_message_and_a_non_zero_exit(spark, tmp_path, caplog, monkeypatch):

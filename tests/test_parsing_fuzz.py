@@ -1,6 +1,5 @@
 """Times, readings and CSV files, damaged at random on purpose, against plain Python."""
 
-import csv
 import random
 import re
 from collections import Counter
@@ -69,12 +68,12 @@ def test_csv_records(spark, tmp_path):
     chance = random.Random(3)
 
     def written(field: str) -> str:
-        needs_quotes = "," in field or '"' in field or chance.random() < 0.3
+        needs_quotes = re.search('[,"]|\r$', field) or chance.random() < 0.3
         return '"' + field.replace('"', '""') + '"' if needs_quotes else field
 
     def some_fields() -> list[str]:
         lengths = (chance.randrange(4) for _ in range(chance.randrange(6)))
-        return ["".join(chance.choices("a é\t,\"\\#';", k=length)) for length in lengths]
+        return ["".join(chance.choices("a é\t\r,\"\\#';", k=length)) for length in lengths]
 
     uploads, expected = [], []
     for upload_id in range(40):
@@ -86,8 +85,10 @@ def test_csv_records(spark, tmp_path):
         uploads.append(
             {"upload_id": upload_id, "system_id": 1, "file_name": "a.csv", "content": content}
         )
-        for record in csv.DictReader(line for line in lines if line.strip()):
-            expected.append((upload_id, record["Start Time"] or None, record["user_type"] or None))
+        for fields, line in zip(records[1:], lines[1:]):
+            record = {name: field for name, field in zip(header, fields) if field}
+            if line.strip():
+                expected.append((upload_id, record.get("Start Time"), record.get("user_type")))
 
     folders = DropFolders.from_uploads(frame(spark, "trip_uploads", uploads), str(tmp_path))
     found = values(folders.records(), "file_id", "start_date", "member_type")

@@ -60,6 +60,22 @@ def test_each_fill_and_its_flag(spark, fill, humidity, flag):
     assert [hour[1:] for hour in hours[:6]] == list(zip(humidity, [flag, 0, flag, flag, 0, flag]))
 
 
+@pytest.mark.parametrize(
+    ("humidity", "interpolation", "carry", "median"),
+    [
+        ([0, 5, 100], [5, 45, 95], [5, 5, 95], [52.5, 45, 97.5]),
+        ([7, 1, 7, 3], [6, 6, 5, 4], [6, 6, 6, 4], [4, 6, 4, 4]),
+        ([10, 30], [20, 20], [20, 20], [20, 20]),
+        ([10], [], [], []),
+    ],
+)
+def test_fill_accuracy_hides_every_hour(spark, humidity, interpolation, carry, median):
+    rows = [report(f"2017-01-01 0{n}:52", humidity=str(value)) for n, value in enumerate(humidity)]
+    scores = weather.fill_accuracy(weather.routine_reports(frame(spark, "weather_reports", rows)))
+    means = [np.mean(errors) if errors else None for errors in (interpolation, carry, median)]
+    assert values(scores.where("measure = 'rhum'")) == [(1, "rhum", len(median), *means)]
+
+
 def test_a_measure_that_is_never_reported_is_zero_and_flags_the_year(spark):
     reports = frame(spark, "weather_reports", [report("2017-06-01 12:52", mph="M")])
     cleaned = weather.clean_weather(reports, 2017).drop("hour").distinct()
