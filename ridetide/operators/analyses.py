@@ -14,7 +14,7 @@ from ridetide.functions.calendar import DAYTIME_HOURS
 from ridetide.functions.columns import position_in
 from ridetide.functions.labels import ANALYSIS_BANDS, flag_label, left_closed_band, weekend_label
 from ridetide.functions.ratios import rounded_ratio
-from ridetide.operators.reshape import top_per_key
+from ridetide.operators.reshape import hours_counted, top_per_key
 
 _MEANS = {"avg_total": "total", "avg_casual": "casual", "avg_registered": "registered"}
 
@@ -131,7 +131,7 @@ def yearly_totals(hourly: DataFrame) -> DataFrame:
 
 def _totals(hourly: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
     return hourly.groupBy("system_id", *keys).agg(
-        F.count("*").alias("hours"),
+        hours_counted(hourly).alias("hours"),
         F.sum("total_rentals").alias("total"),
         F.sum("casual_count").alias("casual"),
         F.sum("registered_count").alias("registered"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ridetide.schemas import SYSTEM_HOUR
 
+SUMMED_HOURS = "summed_hours"
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -41,6 +43,11 @@ def latest_runs(hourly: DataFrame) -> DataFrame:
     return first_per_key(hourly, SYSTEM_HOUR, [F.desc("run_generated_at")])
 
 
+def hours_counted(hourly: DataFrame) -> Column:
+    """The hours in a group of rows, which are single hours or totals with ``SUMMED_HOURS``."""
+    return F.sum(SUMMED_HOURS) if SUMMED_HOURS in hourly.columns else F.count("*")
+
+
 def zero_fill_slots(
     rows: DataFrame, keys: Sequence[str], slot: str, slots: int | Column, counts: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # Values within about 0.02% of each other share a bucket, whatever their magnitude.
 _BUCKETS_PER_LOG_UNIT = 4096
+# Products are summed about the nearest multiple of this, which keeps them precise far from zero.
+_ORIGIN_STEP = 1024
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -96,25 +98,24 @@ def co_moments(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     It has ``n``, both means, the range of x, and the centred sums ``sxx``, ``syy`` and ``sxy``.
     A constant column is recognised by its range and gets sums of exactly 0, which floating-point
-    arithmetic alone would not guarantee.
+    arithmetic alone would not guarantee. The rows are read once.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    origin = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
     n, sum_x, sum_y = F.sum("rows"), F.sum("sum_x"), F.sum("sum_y")
     x_varies, y_varies = F.min("low_x") < F.max("high_x"), F.min("low_y") < F.max("high_y")
     figures = {
         "n": F.zeroifnull(n),
         "x_min": F.min("low_x"),
         "x_max": F.max("high_x"),
-        "x_mean": F.get(F.lit(origin), "x") + sum_x / n,
-        "y_mean": F.get(F.lit(origin), "y") + sum_y / n,
+        "x_mean": F.max("centre_x") + sum_x / n,
+        "y_mean": F.max("centre_y") + sum_y / n,
         "sxx": F.when(x_varies, F.sum("sum_xx") - sum_x * sum_x / n).otherwise(0.0),
         "syy": F.when(y_varies, F.sum("sum_yy") - sum_y * sum_y / n).otherwise(0.0),
         "sxy": F.when(x_varies & y_varies, F.sum("sum_xy") - sum_x * sum_y / n).otherwise(0.0),
     }
     places = [(columns.index(x), columns.index(y)) for x, y in pairs]
     return (
-        _per_pair(_cells(rows, columns, origin), places)
+        _about_one_centre(_per_pair(_cells(rows, columns), places))
         .groupBy("x", "y")
         .agg(*named(figures))
         .withColumns({side: F.get(F.lit(columns), side) for side in ("x", "y")})
@@ -126,11 +127,11 @@ def correlation() -> Column:
     return F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], origin: Sequence[float]) -> DataFrame:
-    """Sums, products and extremes for each pattern of which columns are null.
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums, products and extremes of the rows whose columns are null alike and share ``origins``.
 
     A cell's rows are all complete for a given pair of columns or none is, so one set of sums
-    serves every pair. They are taken about ``origin``, the means, to keep their precision.
+    serves every pair.
     """
     numbered = range(len(columns))
 
@@ -138,11 +139,14 @@ def _cells(rows: DataFrame, columns: Sequence[str], origin: Sequence[float]) ->
         # Ordered factors let Spark compute the two equal halves of the matrix only once.
         return F.array(*(F.expr(f"sum(d{min(own, n)} * d{max(own, n)})") for n in numbered))
 
-    deviations = {f"d{n}": F.col(name) - origin[n] for n, name in enumerate(columns)}
+    origins = {f"o{n}": _nearest_origin(F.col(name)) for n, name in enumerate(columns)}
+    deviations = {f"d{n}": F.col(name) - F.col(f"o{n}") for n, name in enumerate(columns)}
     return (
-        rows.withColumns(deviations)
-        .groupBy(*(F.isnull(name).alias(f"lacks_{name}") for name in columns))
+        rows.withColumns(origins)
+        .withColumns(deviations)
+        .groupBy(*origins)
         .agg(
+            F.array(*origins).alias("origins"),
             F.count("*").alias("rows"),
             F.array(*map(F.min, columns)).cast("array<double>").alias("lows"),
             F.array(*map(F.max, columns)).cast("array<double>").alias("highs"),
@@ -156,6 +160,8 @@ def _per_pair(cells: DataFrame, places: Sequence[tuple[int, int]]) -> DataFrame:
     """Each cell's figures for the columns at places ``x`` and ``y``; nulls if it lacks either."""
     figures = {
         "rows": "rows",
+        "origin_x": "origins[x]",
+        "origin_y": "origins[y]",
         "low_x": "lows[x]",
         "high_x": "highs[x]",
         "low_y": "lows[y]",
@@ -175,5 +181,27 @@ def _per_pair(cells: DataFrame, places: Sequence[tuple[int, int]]) -> DataFrame:
     )
 
 
+def _about_one_centre(cells: DataFrame) -> DataFrame:
+    """Move the sums of a pair's cells from their own origins to the one nearest the pair's mean."""
+    pair, rows = Window.partitionBy("x", "y"), F.col("rows")
+    centres = {
+        f"centre_{side}": _nearest_origin(
+            F.sum(rows * F.col(f"origin_{side}")).over(pair) / F.sum(rows).over(pair)
+        )
+        for side in "xy"
+    }
+    shift = {side: F.col(f"origin_{side}") - F.col(f"centre_{side}") for side in "xy"}
+    total = {side: F.col(f"sum_{side}") for side in "xy"}
+    moved = {f"sum_{side}": total[side] + rows * shift[side] for side in "xy"}
+    for a, b in ("xx", "yy", "xy"):
+        change = shift[a] * total[b] + shift[b] * total[a] + rows * shift[a] * shift[b]
+        moved[f"sum_{a}{b}"] = F.col(f"sum_{a}{b}") + change
+    return cells.withColumns(centres).withColumns(moved)
+
+
+def _nearest_origin(value: Column) -> Column:
+    return F.rint(value / _ORIGIN_STEP) * _ORIGIN_STEP
+
+
 def _running_total(rows: Column, ordered: WindowSpec) -> Column:
     return F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))

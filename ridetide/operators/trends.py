@@ -1,12 +1,16 @@
 """Straight lines of each rider type's demand on each weather measure, with 95% bands."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.columns import lookup
 from ridetide.functions.riders import CASUAL, REGISTERED
+from ridetide.operators.resampling import SUMS_SCHEMA, resampled_sums
 from ridetide.operators.reshape import named
 from ridetide.operators.statistics import co_moments
+from ridetide.runtime import spread
 from ridetide.schemas import MEASURES
 
 BAND_POINTS = 100
@@ -16,9 +20,7 @@ NORMAL_95 = 1.96
 _RIDER_TYPES = {"casual_count": CASUAL, "registered_count": REGISTERED}
 _PAIRS = [(measure, count) for measure in MEASURES for count in _RIDER_TYPES]
 _LINE = ["variable", "rider_type"]
-
-# With this many blocks, blocking changes a band's width by under 2%, less than the draws do.
-_BOOTSTRAP_BLOCKS = 2048
+_TERMS = ("n", "x", "xx", "y", "xy")
 
 
 def trend_lines(hourly: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def confidence_bands(hourly: DataFrame) -> DataFrame:
     residual_squares = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
     variance = residual_squares / (n - 2) * (1 / n + offset * offset / F.col("sxx"))
     half_width = NORMAL_95 * F.sqrt(variance)
-    return _line_points(hourly).select(
+    return _line_points(_fitted(hourly)).select(
         *_LINE,
         "point",
         "x",
@@ -43,11 +45,10 @@ def confidence_bands(hourly: DataFrame) -> DataFrame:
 
 
 def bootstrap_bands(hourly: DataFrame, resamples: int = 1000, seed: int = 42) -> DataFrame:
-    """Percentile bands from refitting the lines on bootstrap resamples.
+    """Percentile bands from refitting the lines on bootstrap resamples of the rows.
 
-    Rows are dealt at random into a fixed number of blocks, each reduced to the sums a line needs,
-    and a resample draws whole blocks. Random blocks vary as their rows do, so the bands are those
-    of resampling rows, for one pass over the table instead of one per resample.
+    Every row enters every resample a Poisson(1) number of times, so one scan serves them all. The
+    draws follow from the seed and the rows' values, not from how the table is laid out.
     """
     refits = F.transform("lines", lambda line: line["intercept"] + line["slope"] * F.col("x"))
     last = F.size("refits") - 1
@@ -56,8 +57,7 @@ def bootstrap_bands(hourly: DataFrame, resamples: int = 1000, seed: int = 42) ->
         for name, level in BAND_LEVELS.items()
     }
     return (
-        _line_points(hourly)
-        .join(F.broadcast(_resampled_lines(hourly, resamples, seed)), _LINE)
+        _line_points(_resampled_lines(hourly, resamples, seed))
         .withColumn("refits", F.sort_array(refits))
         .select(*_LINE, "point", "x", "fit", *named(bands))
     )
@@ -74,12 +74,11 @@ def _fitted(hourly: DataFrame) -> DataFrame:
     return co_moments(hourly, _PAIRS).withColumns(columns)
 
 
-def _line_points(hourly: DataFrame) -> DataFrame:
+def _line_points(lines: DataFrame) -> DataFrame:
     """Evenly spaced points on every line that has enough rows to estimate its scatter."""
     low, high, last = F.col("x_min"), F.col("x_max"), BAND_POINTS - 1
     return (
-        _fitted(hourly)
-        .where((F.col("n") >= 3) & F.col("slope").isNotNull())
+        lines.where((F.col("n") >= 3) & F.col("slope").isNotNull())
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(last))))
         .withColumn("x", low + (high - low) * F.col("point") / last)
         .withColumn("fit", F.col("intercept") + F.col("slope") * F.col("x"))
@@ -87,39 +86,45 @@ def _line_points(hourly: DataFrame) -> DataFrame:
 
 
 def _resampled_lines(hourly: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Six rows, each with the ``lines`` of all resamples in which the measure varies."""
-    terms = {}
-    for measure, count in _PAIRS:
-        x = F.col(measure)
-        y = F.when(x.isNotNull(), F.col(count).cast("double"))
-        terms |= {f"n_{measure}": x.isNotNull().cast("double"), f"x_{measure}": x}
-        terms |= {f"xx_{measure}": x * x, f"y_{measure}_{count}": y, f"xy_{measure}_{count}": x * y}
-
-    dealt = hourly.withColumn("block", F.floor(F.rand(seed) * _BOOTSTRAP_BLOCKS))
-    blocks = dealt.groupBy("block").agg(*(F.sum(term).alias(to) for to, term in terms.items()))
-    draws = hourly.sparkSession.range(resamples * _BOOTSTRAP_BLOCKS).select(
-        F.floor(F.col("id") / _BOOTSTRAP_BLOCKS).alias("resample"),
-        F.pmod(F.xxhash64("id", F.lit(seed)), _BOOTSTRAP_BLOCKS).alias("block"),
+    """The six fitted lines, each with the ``lines`` of all resamples in which its measure varies."""
+    columns = [*MEASURES, *_RIDER_TYPES]
+    terms = F.array(*(term for pair in _PAIRS for term in _terms(*pair))).alias("terms")
+    distinct = hourly.groupBy(*columns).count()
+    rows = spread(distinct.withColumn("seed", F.xxhash64(*columns, F.lit(seed))), "seed")
+    partial_sums = rows.select("seed", "count", terms).mapInArrow(
+        partial(resampled_sums, resamples), SUMS_SCHEMA
     )
-    return (
-        draws.join(F.broadcast(blocks), "block")
-        .groupBy("resample")
-        .agg(*(F.sum(name).alias(name) for name in terms))
-        .select(F.inline(F.array(*(_line_from_sums(*pair) for pair in _PAIRS))))
-        .where(F.col("slope").isNotNull())
-        .groupBy(*_LINE)
-        .agg(F.collect_list(F.struct("slope", "intercept")).alias("lines"))
+    sums = (
+        partial_sums.select("resample", F.inline(F.array(*map(_sums_of_line, range(len(_PAIRS))))))
+        .groupBy(*_LINE, "resample")
+        .agg(*map(F.sum, _TERMS), F.min("x_min"), F.max("x_max"))
+        .toDF(*_LINE, "resample", *_TERMS, "x_min", "x_max")
     )
-
-
-def _line_from_sums(measure: str, count: str) -> Column:
-    n, x, xx = (F.col(f"{term}_{measure}") for term in ("n", "x", "xx"))
-    y, xy = (F.col(f"{term}_{measure}_{count}") for term in ("y", "xy"))
+    n, x, xx, y, xy = map(F.col, _TERMS)
     scatter = n * xx - x * x
     slope = F.when(scatter > 1e-12 * n * xx, (n * xy - x * y) / scatter)
+    lines = sums.withColumns({"slope": slope, "intercept": F.try_divide(y - slope * x, n)})
+    is_fit = F.col("resample") == 0
+    fit = F.max(F.when(is_fit, F.struct("n", "x_min", "x_max", "slope", "intercept")))
+    refits = F.collect_list(F.when(~is_fit, F.struct("slope", "intercept")))
+    by_line = lines.where(F.col("slope").isNotNull()).groupBy(*_LINE)
+    return by_line.agg(fit.alias("fit"), refits.alias("lines")).select(*_LINE, "fit.*", "lines")
+
+
+def _terms(measure: str, count: str) -> list[Column]:
+    """What a row adds to the sums ``_TERMS`` of one line."""
+    x = F.col(measure)
+    y = F.when(x.isNotNull(), F.col(count).cast("double"))
+    return [x.isNotNull().cast("double"), x, x * x, y, x * y]
+
+
+def _sums_of_line(number: int) -> Column:
+    measure, count = _PAIRS[number]
+    places = {name: number * len(_TERMS) + place for place, name in enumerate(_TERMS)}
     return F.struct(
         F.lit(measure).alias("variable"),
         F.lit(_RIDER_TYPES[count]).alias("rider_type"),
-        slope.alias("slope"),
-        F.try_divide(y - slope * x, n).alias("intercept"),
+        *(F.col("sums")[place].alias(name) for name, place in places.items()),
+        F.col("lows")[places["x"]].alias("x_min"),
+        F.col("highs")[places["x"]].alias("x_max"),
     )

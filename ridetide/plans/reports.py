@@ -3,21 +3,28 @@
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ridetide.functions import labels
+from ridetide.functions.columns import position_in
 from ridetide.operators import analyses, dashboard, distributions, exploration, quality, trends
-from ridetide.operators.reshape import union_all
+from ridetide.operators.reshape import SUMMED_HOURS, union_all
+from ridetide.runtime import concurrently, stage
+from ridetide.schemas import RIDER_COUNTS
 from ridetide.sources.files import write_all, write_csv, write_parquet
-from ridetide.sources.serving import publish_serving_table
 
 
 class Report(NamedTuple):
-    """How a table is made from the hourly table, and the columns that identify its rows."""
+    """How a table is made from the hourly table, and the columns that identify its rows.
+
+    If sums of rides by a few columns are all that it needs, ``summed_by`` names these columns.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     key: list[str]
+    summed_by: tuple[str, ...] = ()
 
 
 class Extract(NamedTuple):
@@ -27,21 +34,29 @@ class Extract(NamedTuple):
     shown: list[str]
 
 
+_WEEK = ("day_of_week", "is_weekend", "hour_of_day", "time_of_day")
+_YEAR = ("month", "season", "season_code", "holiday", "workingday")
+_WEATHER = ("band", "time_of_day", "weather_quality_flag")
+
 EXPLORATION_TABLES = {
     "numeric_summary": Report(exploration.numeric_summary, ["column_name"]),
     "missing_summary": Report(quality.missing_summary, ["column_name"]),
-    "demand_by_hour": Report(exploration.demand_by_hour, ["hour_of_day"]),
-    "demand_by_day_of_week": Report(exploration.demand_by_day_of_week, ["day_of_week"]),
+    "demand_by_hour": Report(exploration.demand_by_hour, ["hour_of_day"], _WEEK),
+    "demand_by_day_of_week": Report(exploration.demand_by_day_of_week, ["day_of_week"], _WEEK),
     "weekday_vs_weekend_hourly": Report(
-        exploration.weekday_vs_weekend_hourly, ["is_weekend", "hour_of_day"]
+        exploration.weekday_vs_weekend_hourly, ["is_weekend", "hour_of_day"], _WEEK
     ),
-    "seasonal_user_mix": Report(exploration.seasonal_user_mix, ["season"]),
+    "seasonal_user_mix": Report(exploration.seasonal_user_mix, ["season"], _YEAR),
     "correlation_matrix": Report(exploration.correlation_matrix, ["column_name"]),
-    "casual_vs_registered_hourly": Report(exploration.casual_vs_registered_hourly, ["hour_of_day"]),
-    "casual_vs_registered_by_day": Report(exploration.casual_vs_registered_by_day, ["day_of_week"]),
+    "casual_vs_registered_hourly": Report(
+        exploration.casual_vs_registered_hourly, ["hour_of_day"], _WEEK
+    ),
+    "casual_vs_registered_by_day": Report(
+        exploration.casual_vs_registered_by_day, ["day_of_week"], _WEEK
+    ),
     "weather_impact_by_user_type": Report(exploration.weather_impact_by_user_type, ["variable"]),
     "temperature_band_by_time_of_day": Report(
-        exploration.temperature_band_by_time_of_day, ["temp_band", "time_of_day"]
+        exploration.temperature_band_by_time_of_day, ["temp_band", "time_of_day"], _WEATHER
     ),
 }
 
@@ -55,14 +70,14 @@ CHART_TABLES = {
 }
 
 ANALYSES = {
-    "hourly_profile": Report(analyses.hourly_profile, ["hour_of_day"]),
-    "seasonal_split": Report(analyses.seasonal_split, ["season"]),
-    "temperature_band_demand": Report(analyses.temperature_band_demand, ["temp_band"]),
-    "daypart_by_day_type": Report(analyses.daypart_by_day_type, ["time_of_day", "day_type"]),
-    "monthly_trend": Report(analyses.monthly_trend, ["month"]),
+    "hourly_profile": Report(analyses.hourly_profile, ["hour_of_day"], _WEEK),
+    "seasonal_split": Report(analyses.seasonal_split, ["season"], _YEAR),
+    "temperature_band_demand": Report(analyses.temperature_band_demand, ["temp_band"], _WEATHER),
+    "daypart_by_day_type": Report(analyses.daypart_by_day_type, ["time_of_day", "day_type"], _WEEK),
+    "monthly_trend": Report(analyses.monthly_trend, ["month"], _YEAR),
     "busiest_hours": Report(analyses.busiest_hours, ["position"]),
-    "imputation_summary": Report(analyses.imputation_summary, ["weather_quality_flag"]),
-    "day_category_demand": Report(analyses.day_category_demand, ["day_category"]),
+    "imputation_summary": Report(analyses.imputation_summary, ["weather_quality_flag"], _WEATHER),
+    "day_category_demand": Report(analyses.day_category_demand, ["day_category"], _YEAR),
 }
 
 DASHBOARD_EXTRACTS = {
@@ -76,19 +91,28 @@ EXTRACT_BUCKETS = 16
 
 
 def run_exploration(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store the eleven summary tables as CSV."""
-    return _write_summaries(hourly, EXPLORATION_TABLES, output_dir)
+    """Store the eleven summary tables as CSV, from four scans of the input."""
+    tables, matrix = concurrently(
+        hourly.sparkSession,
+        lambda: _build_all(hourly, EXPLORATION_TABLES, labels.right_closed_band(F.col("temp"))),
+        lambda: stage(exploration.correlation_matrix(hourly), "correlations"),
+    )
+    tables["correlation_matrix"] = matrix
+    tables["weather_impact_by_user_type"] = exploration.weather_impact_of(matrix)
+    return _write_summaries(tables, EXPLORATION_TABLES, output_dir)
 
 
 def run_chart_data(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store as CSV what a charting tool needs, so that it never has to load the hourly table."""
-    return _write_summaries(hourly, CHART_TABLES, output_dir)
+    tables = {name: report.build(hourly) for name, report in CHART_TABLES.items()}
+    return _write_summaries(tables, CHART_TABLES, output_dir)
 
 
 def run_analyses(serving: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store the eight analyses of the published serving table."""
-    outputs = {name: (write_parquet, report.build(serving)) for name, report in ANALYSES.items()}
-    return write_all(outputs, output_dir)
+    """Store the eight analyses of the published serving table, from two scans of it."""
+    band = labels.left_closed_band(F.col("temp"), labels.ANALYSIS_BANDS)
+    tables = _build_all(serving, ANALYSES, band, "system_id")
+    return write_all({name: (write_parquet, rows) for name, rows in tables.items()}, output_dir)
 
 
 def refresh_dashboard(hourly: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -136,14 +160,39 @@ def report_cells(
     return union_all(cells(name, table) for name, table in tables.items())
 
 
+def _build_all(
+    hourly: DataFrame, reports: Mapping[str, Report], band: Column, *shared_key: str
+) -> dict[str, DataFrame]:
+    """Build the reports. Those that need only sums share one scan, summed in a few groupings."""
+    groupings = list(dict.fromkeys(r.summed_by for r in reports.values() if r.summed_by))
+    columns = dict.fromkeys(name for grouping in groupings for name in grouping)
+    totals = (
+        hourly.withColumn("band", band)
+        .groupingSets([[*shared_key, *grouping] for grouping in groupings], *shared_key, *columns)
+        .agg(
+            # A grouping is known by its first column, and any temperature stands for its band.
+            *((F.grouping(first) == 0).alias(f"by_{first}") for first, *_ in groupings),
+            F.min("temp").alias("temp"),
+            F.count("*").alias(SUMMED_HOURS),
+            *(F.sum(name).alias(name) for name in (*RIDER_COUNTS, "total_rentals")),
+        )
+    )
+    totals = stage(totals, "totals")
+    return {
+        name: build(totals.where(f"by_{summed_by[0]}") if summed_by else hourly)
+        for name, (build, _, summed_by) in reports.items()
+    }
+
+
 def _write_summaries(
-    hourly: DataFrame, reports: Mapping[str, Report], output_dir: str
+    tables: Mapping[str, DataFrame], reports: Mapping[str, Report], output_dir: str
 ) -> dict[str, DataFrame]:
     """These tables do not grow with the input, so each goes into a single sorted CSV file."""
-    outputs = {
-        name: (write_csv, build(hourly).repartition(1).sortWithinPartitions(*key))
-        for name, (build, key) in reports.items()
-    }
+    coldest_first = {"temp_band": position_in(F.col("temp_band"), labels.EXPLORATION_BANDS)}
+    outputs = {}
+    for name, rows in tables.items():
+        order = (coldest_first.get(column, column) for column in reports[name].key)
+        outputs[name] = (write_csv, rows.repartition(1).sortWithinPartitions(*order))
     return write_all(outputs, output_dir)
 
 

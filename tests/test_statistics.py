@@ -11,7 +11,7 @@ from ridetide.operators.statistics import exact_quantiles, value_counts
 from ridetide.queries.exploration import approx_numeric_quartiles, weather_trend_bootstrap
 from ridetide.queries.sql import duckdb_sql
 from ridetide.queries.trips import approx_hour_coverage
-from tests.support import frame, read_pandas, run_sql, stored_hour, values
+from tests.support import assert_same_rows, frame, read_pandas, run_sql, stored_hour, values
 
 LEVELS = {"lowest": 0.0, "p10": 0.1, "p25": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
 NUMBERS = st.floats(-1e9, 1e9) | st.floats(1, 1.0001) | st.sampled_from([0.0, -0.0, 1.0])
@@ -122,3 +122,14 @@ def test_bootstrap_bands_are_close_to_the_robust_closed_form(spark, medium_dir):
         np.testing.assert_allclose(band.fit, weights @ y, rtol=1e-8)
         np.testing.assert_allclose(band.fit - band.band_low, half_width, rtol=0.2)
         np.testing.assert_allclose(band.band_high - band.fit, half_width, rtol=0.2)
+
+
+def test_the_bootstrap_draws_repeated_rows_apart_and_ignores_the_layout(spark):
+    # Two temperatures with 500 rows each, half of them at 0 rides and half at 20.
+    hours = [stored_hour("2016-01-01", rides, temp=temp) for rides in (0, 20) for temp in (0.0, 1.0)]
+    hourly = frame(spark, "hourly_history", hours * 250)
+    bands = trends.bootstrap_bands(hourly)
+    assert_same_rows(bands, trends.bootstrap_bands(hourly.repartition(3)))
+    (ends,) = values(bands.where("rider_type = 'casual' AND point = 0"), "band_low", "band_high")
+    half_width = 1.96 * 10 / 500**0.5
+    assert ends == pytest.approx((10 - half_width, 10 + half_width), abs=0.15 * half_width)
