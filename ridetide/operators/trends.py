@@ -86,7 +86,7 @@ def _line_points(lines: DataFrame) -> DataFrame:
 
 
 def _resampled_lines(hourly: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """The six fitted lines, each with the ``lines`` of all resamples in which its measure varies."""
+    """The six fits, each with the ``lines`` of all resamples in which its measure varies."""
     columns = [*MEASURES, *_RIDER_TYPES]
     terms = F.array(*(term for pair in _PAIRS for term in _terms(*pair))).alias("terms")
     distinct = hourly.groupBy(*columns).count()

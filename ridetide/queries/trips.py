@@ -90,7 +90,7 @@ def dock_hourly_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 
 
 def dock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dock's daily flows, and the bikes and free slots it needs at midnight to last the day."""
+    """Each dock's daily flows, and the bikes and free slots it needs to last the day."""
     return docks.daily_balance(read_table(spark, data_dir, "trips"))
 
 

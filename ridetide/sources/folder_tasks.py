@@ -78,7 +78,7 @@ def read_first_lines(root: str, batches: Batches) -> Batches:
 
 
 def read_lines(root: str, batches: Batches) -> Batches:
-    """Each ``line`` of a row's file that begins between its ``start`` and ``end``, with its ``tag``.
+    """Each ``line`` of a row's file that begins between ``start`` and ``end``, with its ``tag``.
 
     Lines end at LF or CRLF. The start is never 0, since a header comes first.
     """

@@ -21,9 +21,8 @@ def live_demand_with_weather(
     Both streams run in one query, so one batch id covers them and either may be ahead. Each side
     writes its half of a system's hour under the same key, so neither ever looks the other up.
     """
-    rides = valid_trips(trips, year).select(
-        F.lit(False).alias("is_report"), F.col("system_id").alias("sender_id"), "hour", "rider_class"
-    )
+    from_system = F.lit(False).alias("is_report"), F.col("system_id").alias("sender_id")
+    rides = valid_trips(trips, year).select(*from_system, "hour", "rider_class")
     from_station = F.lit(True).alias("is_report"), F.col("station_id").alias("sender_id")
     report = F.struct("report_time", "line_no", *MEASURES).alias("report")
     observed = routine_reports(reports, year).select(*from_station, "hour", report)

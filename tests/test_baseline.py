@@ -119,7 +119,8 @@ def test_forecast_accuracy_over_the_year(spark, sample_dir):
     forecast = models.next_year_forecast(spark, sample_dir).toArrow().to_pandas()
     reports = read_pandas(sample_dir, "hourly_actuals").sort_values("reported_at")
     scored = forecast.merge(reports.drop_duplicates(["system_id", "hour"], keep="last").dropna())
-    found = models.forecast_accuracy(spark, sample_dir).toPandas().set_index(["period", "system_id"])
+    found = models.forecast_accuracy(spark, sample_dir).toPandas()
+    found = found.set_index(["period", "system_id"])
     assert len(found) == 5 * forecast.system_id.nunique() and len(scored)
     for system_id, hours in scored.groupby("system_id"):
         actual = hours.casual_count + hours.registered_count

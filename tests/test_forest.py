@@ -125,8 +125,8 @@ def test_every_train_row_is_an_example_with_its_own_features_and_label(spark, aw
 def test_a_drop_in_great_heat_or_strong_wind_is_learned(spark):
     def hours(weather):
         rows = (
-            stored_hour("2016-07-04", 0, 20 if temp > 35 or wind > 45 else 300, temp=temp, wspd=wind)
-            for temp, wind in weather
+            stored_hour("2016-07-04", 0, 20 if t > 35 or wind > 45 else 300, temp=t, wspd=wind)
+            for t, wind in weather
         )
         return frame(spark, "hourly_history", list(rows))
 

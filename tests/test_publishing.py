@@ -80,7 +80,8 @@ def test_good_rows_survive_a_bad_batch_after_the_catalog_is_lost(
     with pytest.raises(InputError, match="not published"):
         publish_serving_table(hours(9, season=None), name, str(tmp_path))
     assert values(spark.table(name), "system_id") == [editions]
-    assert values(attach_serving_table(spark, f"{name}_2", str(tmp_path)), "system_id") == [editions]
+    attached = attach_serving_table(spark, f"{name}_again", str(tmp_path))
+    assert values(attached, "system_id") == [editions]
 
 
 def test_the_ready_made_query_keeps_to_one_table(spark, awkward_dir):

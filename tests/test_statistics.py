@@ -126,7 +126,7 @@ def test_bootstrap_bands_are_close_to_the_robust_closed_form(spark, medium_dir):
 
 def test_the_bootstrap_draws_repeated_rows_apart_and_ignores_the_layout(spark):
     # Two temperatures with 500 rows each, half of them at 0 rides and half at 20.
-    hours = [stored_hour("2016-01-01", rides, temp=temp) for rides in (0, 20) for temp in (0.0, 1.0)]
+    hours = [stored_hour("2016-01-01", rides, temp=t) for rides in (0, 20) for t in (0.0, 1.0)]
     hourly = frame(spark, "hourly_history", hours * 250)
     bands = trends.bootstrap_bands(hourly)
     assert_same_rows(bands, trends.bootstrap_bands(hourly.repartition(3)))
