@@ -33,7 +33,8 @@ _PLACE_TYPES = pa.schema(
     {"key": pa.string(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 )
 _SHARDS = "first_key string, last_key string, file string"
-_URL = r"(?s)^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(\?[^#]*)?(#.*)?$"
+_SCHEME_AND_USER = r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?"
+_URL = rf"(?s)^\s*{_SCHEME_AND_USER}([^/?#]*?)(:\d*)?(/[^?#]*)?(\?[^#]*)?(#.*)?$"
 
 
 def url_key(url: Column) -> Column:
@@ -78,8 +79,9 @@ def write_index(places: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
         yield pa.record_batch(span)
 
     order = ["key", "file", "offset"]
-    ordered = places.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order)
-    write_table(ordered.mapInArrow(write_shard, _SHARDS), f"{folder}/shards")
+    ranges = places.select(*order, "length").repartitionByRange(*order)
+    shards = ranges.sortWithinPartitions(*order).mapInArrow(write_shard, _SHARDS)
+    write_table(shards, f"{folder}/shards")
 
 
 def look_up(urls: DataFrame, folder: str) -> DataFrame:

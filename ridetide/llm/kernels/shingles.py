@@ -52,8 +52,9 @@ def linked_groups(block: TextBlock, width: int, threshold: Fraction) -> np.ndarr
         if groups[first] < 0:
             groups[first], reached = first, [first]
             for text in reached:
-                union = sizes[text] + sizes - shared[text]
-                similar = shared[text] * np.int64(threshold.denominator) >= union * threshold.numerator
+                common = shared[text].astype(np.int64)
+                union = sizes[text] + sizes - common
+                similar = common * threshold.denominator >= union * threshold.numerator
                 found = np.flatnonzero(similar & (groups < 0))
                 groups[found] = first
                 reached += found.tolist()

@@ -29,7 +29,8 @@ def build(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
         found = np.zeros((count, 1), np.int32)
         for links in reversed(layers):
             members = nodes[nodes < len(links)]
-            found = _search_layer(vectors, links, vectors[nodes], found, beam if len(members) else 1)
+            width = beam if len(members) else 1
+            found = _search_layer(vectors, links, vectors[nodes], found, width)
             if len(members):
                 _link(vectors, links, members, found[: len(members)], degree)
         inserted += count

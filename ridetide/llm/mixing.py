@@ -73,13 +73,11 @@ def _plan(docs, weights: Weights, budget: float, max_repeats: int, seed: int, fa
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )
     sources = checkpoint(_weighted(sources, weights), "sources")
-    n_sources, words, most_rows, key_bytes = sources.agg(
-        F.count("*"), F.sum("source_size"), F.max("source_rows"), F.avg(F.octet_length("source_key"))
-    ).first()
-    target = _target(sources, budget * (words or 0), max_repeats)
-    rows = lookup_join(
-        sized, sources.withColumn("target", target), ["source_key"], n_sources, 96 + (key_bytes or 0)
-    )
+    width = 96 + F.zeroifnull(F.avg(F.octet_length("source_key")))
+    totals = F.count("*"), width, F.sum("source_size"), F.max("source_rows")
+    n_sources, row_bytes, words, most_rows = sources.agg(*totals).first()
+    targets = sources.withColumn("target", _target(sources, budget * (words or 0), max_repeats))
+    rows = lookup_join(sized, targets, ["source_key"], n_sources, row_bytes)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rows = rows.withColumns({"whole": F.floor(rate), "fraction": rate - F.floor(rate)})
     extra = _round_fractions(rows, most_rows or 0, seed, fan_in).withColumn("extra", F.lit(1))

@@ -71,8 +71,9 @@ def pack_by_powers_of_two(
     schema = (
         "doc_id bigint, start bigint, length bigint, doc_tokens bigint, place bigint, ids binary"
     )
-    pieces = tokenizer_input(docs).mapInArrow(cut, schema).withColumn("task", F.spark_partition_id())
-    numbered = with_rows_before(checkpoint(pieces, "sequences"), "length")
+    pieces = tokenizer_input(docs).mapInArrow(cut, schema)
+    pieces = checkpoint(pieces.withColumn("task", F.spark_partition_id()), "sequences")
+    numbered = with_rows_before(pieces, "length")
     in_bucket = F.col("rows_before") - F.col("rows_before_group") + F.col("place")
     return numbered.select(
         "doc_id",

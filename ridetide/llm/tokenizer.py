@@ -25,7 +25,8 @@ class SharedTokenizer:
 
 def share_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
     """Read a ``tokenizers`` JSON file from a local path or from a URI that Spark can reach."""
-    definition = Location(spark, path).read_text() if "://" in path else Path(path).read_text("utf-8")
+    remote = "://" in path
+    definition = Location(spark, path).read_text() if remote else Path(path).read_text("utf-8")
     if features := byte_bpe.unsupported_features(definition):
         raise InputError(f"{path} is not plain byte-level BPE: it has {', '.join(features)}")
     shared = spark.sparkContext.broadcast(definition)

@@ -84,7 +84,7 @@ def write_archives(
 
     rows = pages.select(
         F.col("page_id").cast("bigint"),
-        F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
+        F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit(""))).alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
     )
     # SHA-1 names a payload in the records, but it has known collisions and so decides nothing.
@@ -137,8 +137,8 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
 
     ranges = places.select("file", "offset", "length")
     regions = ranges.withColumn("region", F.floor(F.col("offset") / _READ_BYTES))
-    ordered = spread(regions, "file", "region").drop("region").sortWithinPartitions("file", "offset")
-    return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
+    ordered = spread(regions, "file", "region").sortWithinPartitions("file", "offset")
+    return ordered.drop("region").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def parse_record(record: bytes) -> dict:

@@ -38,13 +38,15 @@ def removed(spark, rows, *settings) -> list[tuple]:
 @pytest.mark.parametrize("depth", [1, 5, 8, 23, 200])
 def test_pointers_are_places_in_the_sorted_suffixes(depth):
     chance = random.Random(depth)
-    text = bytes(chance.choices(b"ab", k=300)) * 2 + b"a" * 250 + bytes(chance.choices(b"abc", k=99))
+    text = bytes(chance.choices(b"ab", k=300)) * 2 + b"a" * 250 + b"abcabd" * 9
     ordered = sorted(text[i : i + depth] for i in range(len(text)))
     expected = [ordered.index(text[i : i + depth]) for i in range(len(text))]
     assert bucket_pointers(np.frombuffer(text, np.uint8), depth).tolist() == expected
 
 
-@pytest.mark.parametrize(("text", "most"), [(prose(0, 20_000), 1600), ("abc" * 40_000, 3)], ids=[1, 2])
+@pytest.mark.parametrize(
+    ("text", "most"), [(prose(0, 20_000), 1600), ("abc" * 40_000, 3)], ids=["prose", "periodic"]
+)
 def test_stretches_are_few_and_hold_every_window(text, most):
     data = np.frombuffer(text.encode(), np.uint8)
     found = anchored_stretches(data, np.array([0, len(data)]), 200, 33)

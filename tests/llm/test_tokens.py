@@ -90,7 +90,7 @@ def test_buckets_are_numbered_without_gaps_and_cut_into_full_batches(spark, samp
     assert list(numbers) == list(range(len(numbers)))
     assert list(lengths) == sorted(lengths, reverse=True)
     assert list(batches) == [
-        place * length // 256 for length, count in Counter(lengths).items() for place in range(count)
+        place * length // 256 for length, n in Counter(lengths).items() for place in range(n)
     ]
     assert len(list((tmp_path / "buckets").glob("length=*"))) == 7
 

@@ -66,7 +66,8 @@ def test_the_files_are_plain_gzip_whose_revisits_name_their_responses(archive):
     assert len(revisits) == 3
     for revisit in revisits:
         digest = responses[revisit["WARC-Refers-To"]]["WARC-Payload-Digest"]
-        assert digest == revisit["WARC-Payload-Digest"] and re.fullmatch("sha1:[A-Z2-7]{32}", digest)
+        assert digest == revisit["WARC-Payload-Digest"]
+        assert re.fullmatch("sha1:[A-Z2-7]{32}", digest)
 
 
 def test_lookups_by_url_and_by_site(spark, archive):
