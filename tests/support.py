@@ -125,9 +125,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
