@@ -95,16 +95,8 @@ def score_with_markov_model(
 
 
 def train_chain(sequences: DataFrame, background: np.ndarray, settings: MarkovSettings) -> Chain:
-    """Baum-Welch on the 16-bit ``symbols`` of all sequences, whose overall shares are given.
-
-    The states start out as slightly different versions of the corpus that are slow to give way to
-    each other, so the first thing they learn is what differs between texts.
-    """
-    states = settings.states
-    noise = np.random.default_rng(settings.seed).normal(size=(len(background), states))
-    emission = background[:, None] * np.exp(noise)
-    transition = 0.98 * np.eye(states) + 0.02 / states
-    chain = Chain(np.full(states, 1 / states), transition, emission / emission.sum(0))
+    """Baum-Welch on the 16-bit ``symbols`` of all sequences, whose overall shares are given."""
+    states, chain = settings.states, _first_chain(background, settings)
     for _ in range(settings.iterations):
         counts = expected_counts(sequences, chain)
         start, transition = counts.start + 1 / states, counts.transition + 1 / states
@@ -138,6 +130,20 @@ def expected_counts(sequences: DataFrame, chain: Chain) -> Chain:
     return Chain.unstacked(counts)
 
 
+def _first_chain(background: np.ndarray, settings: MarkovSettings) -> Chain:
+    """Pairs of states, each pair a random variation on the corpus.
+
+    The chain is slow to leave a pair, so pairs learn what differs between texts, such as their
+    language. The two states of a pair tend to take turns, so they learn what follows what.
+    """
+    states, pair = settings.states, np.arange(settings.states) // 2
+    shared, own = np.random.default_rng(settings.seed).normal(size=(2, len(background), states))
+    emission = background[:, None] * np.exp(shared[:, pair] + own)
+    within = (pair[:, None] == pair) * (1 - 0.8 * np.eye(states))
+    transition = 0.98 * within / within.sum(1, keepdims=True) + 0.02 / states
+    return Chain(np.full(states, 1 / states), transition, emission / emission.sum(0))
+
+
 def _tokens(block: TextBlock) -> Tokens:
     """The words of each text, then its end token, which is the empty string."""
     data, starts, ends, bounds = block.lowered_words()
