@@ -1,10 +1,9 @@
 """The corpus queries that SQL can state, against DuckDB."""
 
-import duckdb
 import pytest
 
 from ridetide.llm import queries, sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     queries.exact_duplicate_groups: sql.EXACT_DUPLICATE_GROUPS,
@@ -15,8 +14,4 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, medium_dir, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(STATEMENTS[query]).to_arrow_table()
-    assert_same_rows(query(spark, medium_dir), expected)
+    assert_same_rows(query(spark, medium_dir), run_sql(STATEMENTS[query], medium_dir))
