@@ -81,7 +81,7 @@ def remove_repeated_substrings(
 
 
 def _suspect_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """For each document that has any, the ``suspects``: stretches whose anchor occurs again."""
+    """For each document that has any, the ``suspects``: stretches whose anchor may recur."""
 
     def anchor(batches: Batches) -> Batches:
         for block in text_blocks(batches, _ANCHOR_BLOCK_BYTES):
@@ -95,13 +95,21 @@ def _suspect_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
     )
     with scratch_tables() as stage:
         stretches = stage(texts.drop("doc_id").mapInArrow(anchor, schema), "anchors")
-        sizes = stretches.groupBy("bucket").agg(F.sum("copies").alias("size"))
-        shared = stage(sizes.where("size > 1").select("bucket"), "shared-anchors")
+        # The id in the key lets a common anchor span partitions.
+        ordered = stretches.repartitionByRange("bucket", "key_id").sortWithinPartitions("bucket")
         suspect = F.struct("start", "windows", "lead", "bucket", "copies")
-        suspects = stretches.join(shared, "bucket", "left_semi").groupBy(*ROW_KEY)
+        suspects = ordered.mapInArrow(_drop_lone_stretches, schema).groupBy(*ROW_KEY)
         return checkpoint(suspects.agg(F.collect_set(suspect).alias("suspects")), "suspects")
 
 
+def _drop_lone_stretches(batches: Batches) -> Batches:
+    """Drop stretches whose two neighbours show that they are alone in their bucket."""
+    for batch in batches:
+        buckets, stays = batch["bucket"].to_numpy(), np.ones(len(batch), bool)
+        stays[1:-1] = (buckets[1:-1] == buckets[:-2]) | (buckets[1:-1] == buckets[2:])
+        yield batch.filter(stays | (batch["copies"].to_numpy() > 1))
+
+
 def _open_buckets(stretches: DataFrame, length: int, gram: int, limit: int, stage: Stage):
     """The distinct stretches of all buckets that may hold a unique window, in small buckets.
 
