@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.llm.joins import join_summary
 from ridetide.llm.staging import Stage, checkpoint
 
 
@@ -34,12 +35,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = join_summary(edges, onward, "root", how="left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its smaller neighbours at the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_least_neighbours(edges), "node")
+    moved = join_summary(edges, _least_neighbours(edges), "node")
     return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()

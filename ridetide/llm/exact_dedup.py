@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.llm.documents import ROW_KEY, WHITE_SPACE, kept_documents, row_key, text_or_empty
+from ridetide.llm.joins import join_summary
 from ridetide.llm.kernels.blocks import Batches
 from ridetide.llm.staging import checkpoint
 
@@ -123,4 +124,4 @@ def _stitch(runs: DataFrame) -> DataFrame:
     )
     leads = (F.col("best.task") == F.col("task")) & (F.col("best.run") == F.col("run"))
     whole = F.struct(F.col("best.doc_id").alias("keep_id"), "size", leads.alias("leads"))
-    return parts.join(groups, "open_content").select("task", "run", whole.alias("whole"))
+    return join_summary(parts, groups, "open_content").select("task", "run", whole.alias("whole"))

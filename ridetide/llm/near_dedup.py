@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ridetide.errors import InputError
 from ridetide.llm.components import connected_components
 from ridetide.llm.documents import ROW_KEY, kept_documents, row_key, text_bytes
+from ridetide.llm.joins import join_summary
 from ridetide.llm.kernels import shingles
 from ridetide.llm.kernels.blocks import Batches, TextBlock, flat_bytes, text_blocks
 from ridetide.llm.staging import Stage, checkpoint, scratch_tables
@@ -95,7 +96,7 @@ def _decide(docs: DataFrame, settings: NearSettings) -> DataFrame:
         roots = _find_roots(sets, texts, settings, stage)
         sets = _with_roots(sets.select("node", "fingerprint", "first_id"), roots)
         names = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = sets.join(names, "root").select("fingerprint", "component_id")
+        named = join_summary(sets, names, "root").select("fingerprint", "component_id")
         component = F.coalesce("component_id", "doc_id")
         decisions = sketched.join(named, "fingerprint", "left").select(
             "doc_id",
@@ -169,7 +170,7 @@ def _inverted_lists(sets: DataFrame, settings: NearSettings, stage: Stage) -> Da
     entries = stage(entries, "rarest-values")
     pivot = F.min(F.struct(F.col("own") + F.col("rank"), "node"))["node"].alias("pivot")
     pivots = entries.groupBy("value").agg(pivot, F.count("*").alias("members"))
-    lists = entries.join(pivots.where("members > 1"), "value")
+    lists = join_summary(entries, pivots.where("members > 1"), "value")
     return stage(lists.select("value", "node", "pivot", "load", "meetings"), "inverted-lists")
 
 
@@ -183,7 +184,7 @@ def _pivot_tiles(lists: DataFrame, sets: DataFrame, settings: NearSettings, stag
     blocks = likely.groupBy("pivot").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
     both = F.explode(F.array("node", "pivot")).alias("node")
-    return likely.join(blocks, "pivot").select(tile, both).distinct()
+    return join_summary(likely, blocks, "pivot").select(tile, both).distinct()
 
 
 def _may_be_similar(one: Column, other: Column, settings: NearSettings) -> Column:
@@ -202,7 +203,7 @@ def _unsettled_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
     spans = others.groupBy("value").agg(
         F.count("*").alias("members"), (F.min("root") != F.max("root")).alias("divided")
     )
-    return others.join(spans.where("divided").drop("divided"), "value")
+    return join_summary(others, spans.where("divided").drop("divided"), "value")
 
 
 def _remaining_tiles(lists: DataFrame, stage: Stage) -> DataFrame:
@@ -217,7 +218,7 @@ def _remaining_tiles(lists: DataFrame, stage: Stage) -> DataFrame:
     loads = nodes.groupBy("home", "root").agg(F.sum("load").alias("total"))
     loads = loads.withColumn("owner", F.when(F.col("total") >= 1, F.col("root")).otherwise(_MIXED))
     blocks = F.ceil(F.sum("total")).cast("bigint").alias("blocks")
-    cells = loads.join(loads.groupBy("home", "owner").agg(blocks), ["home", "owner"])
+    cells = join_summary(loads, loads.groupBy("home", "owner").agg(blocks), "home", "owner")
     nodes = nodes.join(cells, ["home", "root"]).select(
         "node",
         "meetings",
