@@ -67,8 +67,8 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
             }
         )
 
-    dealt = rows.distinct().withColumn("shard", _dealt(n_shards))
-    shards = dealt.repartition(_tasks(n_shards), "shard").groupBy("dimensions", "shard")
+    dealt = rows.withColumn("shard", _dealt(n_shards)).repartition(_tasks(n_shards), "shard")
+    shards = dealt.distinct().groupBy("dimensions", "shard")
     return checkpoint(shards.applyInArrow(build, _INDEX_SCHEMA), "graphs")
 
 
