@@ -5,12 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.errors import InputError
 from ridetide.operators.reshape import one_row_each, union_all
 from ridetide.operators.statistics import exact_quantiles, value_counts
 from ridetide.schemas import require_columns
 
 TARGET = "total_rentals"
 
+# A model holds every category of its features, so a feature that is really free text is refused.
+MAX_CATEGORIES = 1000
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -58,6 +62,13 @@ def require_training_columns(hourly: DataFrame) -> None:
     require_columns(hourly, ("hour", *ALL_FEATURES.columns, TARGET), "the training data")
 
 
+def require_few_categories(hourly: DataFrame) -> None:
+    """Fail if the categorical features combine in more ways than a model can be given."""
+    names = ALL_FEATURES.categorical
+    if (found := hourly.select(*names).distinct().count()) > MAX_CATEGORIES:
+        raise InputError(f"Too many categories: {', '.join(names)} combine in {found} ways")
+
+
 def number(name: str) -> Column:
     """A numeric feature as a double, with NaN counted as missing."""
     return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))

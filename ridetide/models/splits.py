@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridetide.errors import InputError
 from ridetide.functions.columns import first_match, lookup
 from ridetide.functions.wallclock import time_literal
-from ridetide.models.features import require_training_columns
+from ridetide.models.features import require_few_categories, require_training_columns
 from ridetide.runtime import lookup_join
 
 TEST_SHARE = 0.2
@@ -72,6 +72,7 @@ class TimeSplit:
         The training hours make ``folds + 1`` parts; the first takes the remainder and only trains.
         """
         require_training_columns(hourly)
+        require_few_categories(hourly)
         timeline = Timeline(hourly)
         train_size = timeline.train_size(test_share)
         if not 0 <= folds < train_size:

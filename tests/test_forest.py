@@ -193,6 +193,12 @@ def test_held_out_rows_do_not_influence_the_fit(spark, awkward_dir, tmp_path):
     ]
 
 
+def test_a_feature_of_free_text_is_refused(spark):
+    hours = [stored_hour(f"2016-01-{1 + n % 9:02}", season=f"note {n}") for n in range(1001)]
+    with pytest.raises(InputError, match="Too many categories"):
+        training_rows(frame(spark, "hourly_history", hours))
+
+
 def test_nothing_is_fitted_on_no_rows(spark):
     with pytest.raises(InputError, match="no rows"):
         DemandModels.fit(frame(spark, "hourly_history", []))
