@@ -29,9 +29,12 @@ class Network(NamedTuple):
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int, seed: int) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, hidden: int, seed: int, emphasis=1.0
+) -> Network:
     """Train on four fifths of each class and choose the temperature on the other fifth.
 
+    Each feature is scaled to the standard deviation ``emphasis``.
     If a class is missing there is nothing to tell apart: every input gets the add-one share of 1s.
     """
     random, width = np.random.default_rng(seed), features.shape[1]
@@ -44,7 +47,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int, seed: int
     set_aside = np.zeros(len(labels), bool)
     for label in (0, 1):
         set_aside[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = 1
-    network = Network(features.mean(0), features.std(0) + 1e-4, weights)
+    network = Network(features.mean(0), (features.std(0) + 1e-4) / emphasis, weights)
     inputs = (features[~set_aside] - network.centre) / network.spread
     _descend(weights, inputs, labels[~set_aside], random)
     logits = network.logits(features[set_aside])

@@ -2,11 +2,12 @@
 
 Tokens are runs of letters and digits, or of punctuation, in their own case, hashed into a fixed
 number of slots. Each slot has a sparse random index vector. A word's vector is its own index plus
-the sum of its neighbours' over the whole corpus. A document is the mean and the spread of its
-words' vectors, and a small network maps that to a calibrated probability.
+the sum of its neighbours' over the whole corpus. A document's vectors are pooled into their mean,
+their spread and how alike neighbours are, and a small network maps that to a probability.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from ridetide.llm.documents import text_bytes
 from ridetide.llm.kernels.blocks import Batches, TextBlock, is_white_space, owners, text_blocks
 from ridetide.llm.kernels.network import Network, fit_network
-from ridetide.llm.vocabulary import Frequencies
 
 _INDEX_SIGNS = (1, -1, 1, -1)
+# The pooled figures that hold for any words count for more than a single axis of the vectors.
+_OVERALL_EMPHASIS = (4, 4, 1)
+_POOLED_AT_ONCE = 2048
+_ONES = np.ones(_POOLED_AT_ONCE, np.float32)
 _BYTES = np.arange(256, dtype=np.uint8)
 _IN_WORDS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _BYTE_KINDS = np.where(is_white_space(_BYTES), 0, 1 + _IN_WORDS).astype(np.uint8)
@@ -91,8 +95,9 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     features = examples["features"].combine_chunks().flatten().to_numpy().astype(float)
-    features = features.reshape(len(examples), 2 * settings.dimensions + 2)
-    network = fit_network(features, examples["label"].to_numpy(), settings.hidden, settings.seed)
+    emphasis = np.append(np.ones(2 * settings.dimensions), _OVERALL_EMPHASIS)
+    features, marks = features.reshape(len(examples), len(emphasis)), examples["label"].to_numpy()
+    network = fit_network(features, marks, settings.hidden, settings.seed, emphasis)
     return QualityModel(vectors, network)
 
 
@@ -110,7 +115,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def word_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
-    """For each slot, its unit index vector plus the unit sum of its neighbours' index vectors."""
+    """For each slot, a unit vector halfway between its index and the sum of its neighbours'."""
     shape = (settings.slots, settings.dimensions)
     columns = [f"axis_{axis}" for axis in range(settings.dimensions)]
 
@@ -126,10 +131,10 @@ def word_vectors(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
     summed = partial.groupBy("slot").sum(*columns).toArrow()
     vectors = np.zeros(shape)
     vectors[summed["slot"].to_numpy()] = np.column_stack(summed.columns[1:])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    vectors = _unit_rows(vectors)
     for axes, sign in zip(index_axes(settings), _INDEX_SIGNS):
         vectors[np.arange(settings.slots), axes] += sign / len(_INDEX_SIGNS) ** 0.5
-    return vectors.astype(np.float32)
+    return _unit_rows(vectors).astype(np.float32)
 
 
 def index_axes(settings: QualitySettings) -> np.ndarray:
@@ -139,19 +144,29 @@ def index_axes(settings: QualitySettings) -> np.ndarray:
 
 
 def pool(block: TextBlock, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and deviation of its vectors, their total variance and their log count."""
+    """Per text, the mean and the deviation of its vectors on each axis, and three overall figures.
+
+    These are the total variance, the mean squared step from word to word and the log of the count.
+    """
     slots, bounds = _slots(block, len(vectors))
-    used = Frequencies.of(slots, bounds)
-    sizes = np.diff(bounds)
-    shares = (used.counts / sizes[used.texts]).astype(np.float32)
-    means, squares = np.zeros((2, len(sizes), vectors.shape[1]), np.float32)
-    edges = np.searchsorted(used.texts, np.arange(len(sizes) + 1)).tolist()
-    for text, (first, end) in enumerate(zip(edges, edges[1:])):
-        found = vectors.take(used.codes[first:end], 0)
-        means[text], squares[text] = shares[first:end] @ found, shares[first:end] @ (found * found)
-    variances = np.maximum(squares - means**2, 0)
-    pooled = [means, np.sqrt(variances), variances.sum(1), np.log1p(sizes)]
-    return np.column_stack(pooled).astype(np.float32)
+    sums, squares = np.zeros((2, len(bounds) - 1, vectors.shape[1]))
+    steps, sizes = np.zeros(len(bounds) - 1), np.diff(bounds)
+    for text, (start, end) in enumerate(pairwise(bounds.tolist())):
+        for first in range(start, end, _POOLED_AT_ONCE):
+            found = vectors.take(slots[first : min(end, first + _POOLED_AT_ONCE + 1)], 0)
+            moves, own = found[1:] - found[:-1], found[:_POOLED_AT_ONCE]
+            steps[text] += np.vdot(moves, moves)
+            sums[text] += _ONES[: len(own)] @ own
+            squares[text] += _ONES[: len(own)] @ np.square(own, out=own)
+    counts = np.maximum(sizes, 1)[:, None]
+    means = sums / counts
+    variances = np.maximum(squares / counts - means**2, 0)
+    overall = variances.sum(1), steps / np.maximum(sizes - 1, 1), np.log1p(sizes)
+    return np.column_stack([means, np.sqrt(variances), *overall]).astype(np.float32)
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
 def _slots(block: TextBlock, n_slots: int) -> tuple[np.ndarray, np.ndarray]:

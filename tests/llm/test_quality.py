@@ -29,6 +29,7 @@ def test_word_vectors_sum_the_index_vectors_of_all_neighbours(spark):
         for place, slot in enumerate(slots):
             contexts[slot] += index[slots[max(place - 2, 0) : place + 3]].sum(0) - index[slot]
     expected = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1) + index / 2
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True) + 1e-12
     found = quality.word_vectors(documents(spark, enumerate(texts)), SMALL)
     assert found == pytest.approx(expected, abs=1e-6)
 
