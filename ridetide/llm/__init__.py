@@ -1,7 +1,7 @@
 """Preparation of text corpora for language-model training: filtering, dedup, mixing, packing.
 
-The operators take documents as a DataFrame with ``doc_id`` and ``text``. They select what they
-need first, so other columns may have any names. Nothing else in the library imports this package.
+The operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``. They select
+what they need first, so other columns may have any names. Nothing else in the library imports this.
 """
 
 import sys

@@ -65,21 +65,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all texts, then the network from ``labels``: ``doc_id``, ``label``.
 
-    The labelled documents with the smallest hashes of their ids are used, up to ``max_examples``.
+    Up to ``max_examples`` labelled documents are used, chosen by the hashes of their ids.
     Labels other than 0 and 1, null ids and ids without a document are ignored. Of an id's labels
     the lowest counts, and of its texts one. Without examples of both labels, an empty table
     included, every text gets the same score: the add-one share of label 1.
     """
     vectors = word_vectors(docs, settings)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
-    sample = (
-        usable.groupBy("doc_id")
-        .agg(F.min("label").cast("int").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
-        .limit(settings.max_examples)
-    )
+    sample = _sample_labels(docs, labels, settings)
     labelled = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
 
     def describe(batches: Batches) -> Batches:
@@ -165,6 +158,16 @@ def pool(block: TextBlock, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([means, np.sqrt(variances), *overall]).astype(np.float32)
 
 
+def _sample_labels(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> DataFrame:
+    usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
+    lowest = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
+    known = lowest.join(docs.select("doc_id"), "doc_id", "left_semi")
+    ticket = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(max(1, known.count())))
+    # Thinned first, or every partition would send a full sample to the task that applies the limit.
+    thinned = known.where(ticket < 2 * settings.max_examples)
+    return thinned.orderBy(ticket, "doc_id").limit(settings.max_examples)
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
