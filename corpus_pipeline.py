@@ -1,6 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged,
+whatever further columns they have. In every stage a null text counts as empty, a long text is used
+whole, a null id ranks last, a null source is a source, and an empty table stays empty. Ties go to
+the least id. The dedup stages keep a repeated row once; the others treat its copies alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
