@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ridetide.llm.kernels.blocks import bounds_of, ranges_of
+from ridetide.llm.kernels.blocks import bounds_of, owners, positions_within, ranges_of
 
-# The backward pass keeps the forward probabilities of this many symbols, or of one longer sequence.
+_PIECE_SYMBOLS = 2**15
+# The backward pass keeps the forward probabilities of this many symbols.
 _SYMBOLS_AT_ONCE = 2**20
-_SYMBOLS_IN_CACHE = 2**15
+_SYMBOLS_IN_CACHE = 2**13
 
 
 class Chain(NamedTuple):
@@ -30,32 +31,44 @@ class Chain(NamedTuple):
         return cls(matrix[0], matrix[1 : states + 1], matrix[states + 1 :])
 
 
+class _Pieces(NamedTuple):
+    """Parts of sequences, longest first, each with all that the rest of its sequence tells it.
+
+    ``entering`` is the distribution of a piece's first state given the symbols before it.
+    ``onward`` is in proportion to the probability of the symbols after it, by their first state.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    entering: np.ndarray
+    onward: np.ndarray
+    sequences: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+
+    def take(self, rows) -> "_Pieces":
+        return _Pieces(*(column[rows] for column in self))
+
+
 def log10_likelihoods(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each sequence, summed over all paths of states."""
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    totals = np.zeros(len(order))
-    for _, _, scales in _forward(chain, symbols, bounds[order], lengths[order]):
+    pieces = _cut(chain, symbols, bounds)
+    totals = np.zeros(len(pieces.starts))
+    for _, _, scales in _forward(chain, symbols, pieces.starts, pieces.lengths, pieces.entering):
         totals[: len(scales)] += np.log10(scales[:, 0])
-    return totals[np.argsort(order)]
+    return np.bincount(pieces.sequences, totals, len(bounds) - 1)
 
 
 def add_expected_counts(counts: Chain, chain: Chain, symbols: np.ndarray, bounds: np.ndarray):
     """The expectation step of Baum-Welch on whole sequences, added to ``counts``."""
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    for first, end in ranges_of(bounds_of(lengths[order]), _SYMBOLS_AT_ONCE):
-        group = order[first:end]
-        _add_group(counts, chain, symbols, bounds[group], lengths[group])
-
+    pieces = _cut(chain, symbols, bounds)
+    for first, end in ranges_of(bounds_of(pieces.lengths), _SYMBOLS_AT_ONCE):
+        _add_pieces(counts, chain, symbols, pieces.take(slice(first, end)))
 
-def _forward(chain: Chain, symbols, starts, lengths) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per step, the symbols, state probabilities and scales of the sequences that still run.
 
-    The sequences are ordered longest first, so those that still run are always the first rows.
-    """
+def _forward(chain: Chain, symbols, starts, lengths, predicted) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per step, the symbols, state probabilities and scales of the pieces that still run."""
     ones = np.ones((len(chain.start), 1), chain.start.dtype)
-    predicted = chain.start[None, :]
     for step, running in enumerate(_running(lengths).tolist()):
         seen = symbols[step:].take(starts[:running])
         filtered = chain.emission.take(seen, 0)
@@ -70,16 +83,58 @@ def _running(lengths: np.ndarray) -> np.ndarray:
     return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
 
 
-def _add_group(counts: Chain, chain: Chain, symbols, starts, lengths) -> None:
-    edges = bounds_of(_running(lengths)).tolist()
+def _cut(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) -> _Pieces:
+    """Cut long sequences so that their parts can run abreast too, with the same results."""
+    counts = -(-np.diff(bounds) // _PIECE_SYMBOLS)
+    sequences, places = owners(bounds_of(counts)), positions_within(counts)
+    starts = bounds[sequences] + places * _PIECE_SYMBOLS
+    lengths = np.minimum(bounds[sequences + 1] - starts, _PIECE_SYMBOLS)
+    order = np.argsort(-lengths, kind="stable")
+
+    parts = order[counts[sequences[order]] > 1]
+    across = dict(zip(parts, _transfers(chain, symbols, starts[parts], lengths[parts])))
+    entering = np.tile(chain.start, (len(starts), 1))
+    onward = np.ones_like(entering)
+    for piece in np.flatnonzero(places):
+        entering[piece] = _shares(entering[piece - 1] @ across[piece - 1])
+    for piece in np.flatnonzero(places)[::-1]:
+        onward[piece - 1] = _shares(across[piece] @ onward[piece])
+    ends = places == 0, places == counts[sequences] - 1
+    return _Pieces(starts, lengths, entering, onward, sequences, *ends).take(order)
+
+
+def _transfers(chain: Chain, symbols, starts, lengths) -> np.ndarray:
+    """Per piece and up to a factor, its probability by its first state and the state after it."""
+    states = len(chain.start)
+    last = np.tile(np.eye(states, dtype=chain.start.dtype), (len(starts), 1))
+    logs = np.zeros((len(last), 1))
+    from_each_state = np.repeat(starts, states), np.repeat(lengths, states), last.copy()
+    for _, filtered, scales in _forward(chain, symbols, *from_each_state):
+        last[: len(scales)] = filtered
+        logs[: len(scales)] += np.log(scales)
+    logs = logs.reshape(-1, states, 1)
+    after = (last @ chain.transition).reshape(-1, states, states)
+    return np.exp(logs - logs.max(1, keepdims=True)) * after
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
+
+def _add_pieces(counts: Chain, chain: Chain, symbols: np.ndarray, pieces: _Pieces) -> None:
+    edges = bounds_of(_running(pieces.lengths)).tolist()
     states, kind = len(chain.start), chain.start.dtype
     seen, scales = np.empty(edges[-1], np.intp), np.empty((edges[-1], 1), kind)
     posterior = np.empty((edges[-1], states), kind)
-    for first, end, step in zip(edges, edges[1:], _forward(chain, symbols, starts, lengths)):
+    steps = _forward(chain, symbols, pieces.starts, pieces.lengths, pieces.entering)
+    for first, end, step in zip(edges, edges[1:], steps):
         seen[first:end], posterior[first:end], scales[first:end] = step
 
-    backward, moves = np.ones((len(lengths), states), kind), np.zeros((states, states))
     reverse = np.ascontiguousarray(chain.transition.T)
+    last = posterior[np.take(edges, pieces.lengths - 1) + np.arange(len(pieces.lengths))]
+    onward = pieces.onward / (last * (pieces.onward @ reverse)).sum(1, keepdims=True)
+    backward = onward @ reverse
+    moves = (last[~pieces.is_last].T @ onward[~pieces.is_last]).astype(float)
     for before, first, end in reversed(list(zip(edges, edges[1:], edges[2:]))):
         running = backward[: end - first]
         posterior[first:end] *= running
@@ -88,9 +143,9 @@ def _add_group(counts: Chain, chain: Chain, symbols, starts, lengths) -> None:
         arriving /= scales[first:end]
         moves += posterior[before : before + end - first].T.dot(arriving)
         np.dot(arriving, reverse, out=running)
-    posterior[: len(lengths)] *= backward
+    posterior[: len(backward)] *= backward
 
-    counts.start[:] += posterior[: len(lengths)].sum(0)
+    counts.start[:] += posterior[: len(backward)][pieces.is_first].sum(0)
     counts.transition[:] += moves * chain.transition
     for first in range(0, len(seen), _SYMBOLS_IN_CACHE):
         part = slice(first, first + _SYMBOLS_IN_CACHE)

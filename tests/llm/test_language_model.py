@@ -17,8 +17,9 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, word
 SEQUENCES = [[0, 1, 2], [3], [2, 2, 0, 1, 3], [1, 0], [3, 3, 1]]
 
 
-@pytest.fixture
-def chain():
+@pytest.fixture(params=[100, 2], ids=["whole", "in pieces"])
+def chain(request, monkeypatch):
+    monkeypatch.setattr(markov, "_PIECE_SYMBOLS", request.param)
     random = np.random.default_rng(1)
     return markov.Chain(
         random.dirichlet([1] * 3), random.dirichlet([1] * 3, 3), random.dirichlet([1] * 4, 3).T
