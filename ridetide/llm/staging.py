@@ -1,32 +1,26 @@
 """Intermediate tables in shared storage, which cut lineage and outlive any executor."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetide.runtime import lookup_join, work_folder, work_location
 
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+_CODEC = "zstd"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it.
-
-    Nothing reads the shuffle files behind a finished table again, so they are released at once
-    rather than at some later garbage collection.
-    """
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Write a new Parquet table and return a scan of it."""
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression=_CODEC)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,6 +28,21 @@ def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
 
 
+def checkpoint_join(left: DataFrame, right: DataFrame, keys: Sequence[str], purpose: str):
+    """Store a left join in buckets of its keys, so that further joins on them do not move it."""
+    spark = left.sparkSession
+    buckets = min(int(spark.conf.get(name)) for name in _BUCKET_LIMITS)
+    joined = left.repartition(buckets, *keys).join(right, list(keys), "left")
+    name, path = f"ridetide_{uuid.uuid4().hex}", f"{work_folder(spark, purpose)}/rows"
+    with _releasing_shuffles(spark):
+        writer = joined.write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=path, compression=_CODEC)
+    # Only a catalog can tell a scan about buckets, but the scan does not need the entry afterwards.
+    scan = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return scan
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Stage]:
     """Yield a function like ``checkpoint`` whose tables are removed when the block ends."""
@@ -64,3 +73,14 @@ def with_rows_before(staged: DataFrame, *groups: str) -> DataFrame:
     first = F.min("rows_before").over(Window.partitionBy(*groups))
     counts = checkpoint(counts.withColumn("rows_before_group", first).drop("count"), "row-numbers")
     return lookup_join(staged, counts, [*groups, "task"], counts.count(), row_bytes=64)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free a finished table's shuffle files at once, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

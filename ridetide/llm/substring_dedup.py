@@ -27,7 +27,7 @@ from ridetide.llm.kernels.blocks import (
     ranges_of,
     text_blocks,
 )
-from ridetide.llm.staging import Stage, checkpoint, scratch_tables
+from ridetide.llm.staging import Stage, checkpoint, checkpoint_join, scratch_tables
 from ridetide.runtime import spread
 
 BUCKET_STRETCHES = 4096
@@ -58,7 +58,7 @@ def remove_repeated_substrings(
     gram = max(1, length // 6)
     texts = docs.select(F.col("doc_id").cast("bigint"), *row_key(), text_bytes())
     suspects = _suspect_stretches(texts, length, gram)
-    texts = checkpoint(texts.join(suspects, ROW_KEY, "left"), "suspect-texts")
+    texts = checkpoint_join(texts, suspects, ROW_KEY, "suspect-texts")
     affected = texts.where(F.col("suspects").isNotNull())
 
     content = F.col("text").substr(F.col("start") + 1, F.col("windows") + length - 1)
@@ -213,13 +213,14 @@ def _cut(length: int, batches: Batches) -> Batches:
         starts, ends = _runs(np.flatnonzero(suspect & ~unique), length)
         texts = np.searchsorted(origins, starts, "right") - 1
         span_bounds = np.searchsorted(starts, origins)
-        spans = [starts - origins[texts], ends - origins[texts]]
+        offsets = [starts - origins[texts], ends - origins[texts]]
+        spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
         kept = block.data[~_covered(starts - texts, ends - starts, len(block.data))]
         yield pa.record_batch(
             {
                 "doc_id": block.columns["doc_id"],
                 "n_bytes": np.diff(block.bounds),
-                "spans": list_array(pa.StructArray.from_arrays(spans, ["start", "end"]), span_bounds),
+                "spans": list_array(spans, span_bounds),
                 "kept": binary_array(kept, block.bounds - bounds_of(ends - starts)[span_bounds]),
             }
         )

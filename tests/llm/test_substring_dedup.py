@@ -13,6 +13,7 @@ from ridetide.llm import queries
 from ridetide.llm.kernels.suffixes import anchored_stretches, bucket_pointers
 from ridetide.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, supplied_rows
+from tests.support import plan_of, spark_setting
 
 
 def brute_force(rows, length: int) -> list[tuple]:
@@ -93,3 +94,10 @@ def test_the_supplied_documents(spark, sample_dir):
 
 def test_an_empty_table(spark):
     assert removed(spark, []) == []
+
+
+def test_the_texts_are_not_shuffled_again_to_be_cut(spark):
+    tables = spark.catalog.listTables()
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(remove_repeated_substrings(documents(spark, ODD_ROWS), 5), "simple")
+    assert plan.count("Exchange") == 1 and spark.catalog.listTables() == tables
