@@ -5,6 +5,7 @@ tokens are joined by a shuffle, in which none of them is common enough to crowd
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -60,9 +61,18 @@ def count_tokens(texts: DataFrame, split: Callable[[TextBlock], Tokens]) -> Data
 
 
 def commonest(vocabulary: DataFrame, size: int) -> pa.Table:
-    """The ``size`` most frequent rows of a vocabulary, leaving out tokens too long to broadcast."""
+    """Up to ``size`` of the most frequent tokens that are short enough to broadcast, in order.
+
+    The cut is read from a histogram of the counts. A top-k query would send ``size`` rows from
+    every partition to one task.
+    """
     short = vocabulary.where(F.length("token") <= 64)
-    return short.orderBy(F.desc("count"), "token").limit(size).toArrow().combine_chunks()
+    level = F.floor(F.log2("count") * 8)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = zip(histogram, accumulate(tokens for _, tokens in histogram))
+    too_low = next((found for (found, _), total in totals if total > size), -1)
+    chosen = short.where(level > too_low).toArrow()
+    return chosen.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
 
 
 def find(tokens: pa.Array, common: pa.Table) -> np.ndarray:
