@@ -5,7 +5,7 @@ tokens are joined by a shuffle, in which none of them is common enough to crowd
 """
 
 from collections.abc import Callable
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ from ridetide.llm.kernels.blocks import Batches, TextBlock, Tokens, list_array,
 COMMON_TOKENS = 2**17
 RARE_COLUMN = "rare array<struct<token binary, frequency bigint>>"
 
+_BLOCKS_COUNTED_TOGETHER = 6
+
 
 class Frequencies(NamedTuple):
     """How often each text of a block holds each of its tokens, ordered by text."""
@@ -52,9 +54,13 @@ def count_tokens(texts: DataFrame, split: Callable[[TextBlock], Tokens]) -> Data
     """Every distinct ``token`` of the texts with its ``count``."""
 
     def count_blocks(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            tokens, codes = split(block).encoded()
-            yield pa.record_batch({"token": tokens, "count": np.bincount(codes)})
+        encoded = (split(block).encoded() for block in text_blocks(batches))
+        counted = ((tokens, np.bincount(codes)) for tokens, codes in encoded)
+        while group := list(islice(counted, _BLOCKS_COUNTED_TOGETHER)):
+            tokens, counts = zip(*group)
+            merged = pa.concat_arrays(tokens).dictionary_encode()
+            totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+            yield pa.record_batch({"token": merged.dictionary, "count": totals})
 
     counts = texts.mapInArrow(count_blocks, "token binary, count bigint")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
