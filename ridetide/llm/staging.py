@@ -11,14 +11,19 @@ from ridetide.runtime import lookup_join, work_folder, work_location
 
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 _CODEC = "zstd"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # A finished table's shuffle files are freed at once, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through texts in small blocks, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         rows.write.parquet(path, compression=_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -34,7 +39,7 @@ def checkpoint_join(left: DataFrame, right: DataFrame, keys: Sequence[str], purp
     buckets = min(int(spark.conf.get(name)) for name in _BUCKET_LIMITS)
     joined = left.repartition(buckets, *keys).join(right, list(keys), "left")
     name, path = f"ridetide_{uuid.uuid4().hex}", f"{work_folder(spark, purpose)}/rows"
-    with _releasing_shuffles(spark):
+    with _write_settings(spark):
         writer = joined.write.bucketBy(buckets, *keys)
         writer.saveAsTable(name, "parquet", path=path, compression=_CODEC)
     # Only a catalog can tell a scan about buckets, but the scan does not need the entry afterwards.
@@ -76,11 +81,12 @@ def with_rows_before(staged: DataFrame, *groups: str) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free a finished table's shuffle files at once, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
