@@ -28,12 +28,12 @@ from ridetide.llm.kernels.blocks import (
     text_blocks,
 )
 from ridetide.llm.staging import Stage, checkpoint, checkpoint_join, scratch_tables
-from ridetide.runtime import spread
+from ridetide.runtime import lookup_join, spread
 
 BUCKET_STRETCHES = 4096
 
 _SPLIT_WAYS = 6
-_SORTED_TOGETHER = 512
+_SORTED_TOGETHER = 1024
 _ANCHOR_BLOCK_BYTES = 2**16
 _SPANS = "array<struct<start bigint, end bigint>>"
 
@@ -44,8 +44,8 @@ def remove_repeated_substrings(
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, within a document and overlapping too; no match crosses documents. A bucket
-    of more than ``bucket_stretches`` distinct stretches is divided exactly, so that setting bounds
-    a task's memory and never changes the result.
+    of more than ``bucket_stretches`` is divided exactly, so that setting bounds a task's memory and
+    never changes the result.
 
     Returns per row ``doc_id``, ``n_bytes``, the longest removed ``spans`` as UTF-8 offsets
     ``start`` and ``end``, and the ``kept`` bytes, which may be cut inside a character.
@@ -65,7 +65,7 @@ def remove_repeated_substrings(
     stretches = affected.select(*ROW_KEY, "text", F.inline("suspects"))
     stretches = stretches.withColumn("text", content).drop("windows")
     with scratch_tables() as stage:
-        buckets = _open_buckets(stretches, length, gram, bucket_stretches, stage)
+        buckets = _in_small_buckets(stretches, length, gram, bucket_stretches, stage)
         ordered = spread(buckets, "bucket").sortWithinPartitions("bucket")
         schema = "key_id bigint, key_text bigint, start bigint, windows bigint"
         unique = ordered.mapInArrow(partial(_unique_windows, length), schema)
@@ -110,31 +110,29 @@ def _drop_lone_stretches(batches: Batches) -> Batches:
         yield batch.filter(stays | (batch["copies"].to_numpy() > 1))
 
 
-def _open_buckets(stretches: DataFrame, length: int, gram: int, limit: int, stage: Stage):
-    """The distinct stretches of all buckets that may hold a unique window, in small buckets.
+def _in_small_buckets(stretches: DataFrame, length: int, gram: int, limit: int, stage: Stage):
+    """The stretches, with every bucket of more than ``limit`` thinned out or divided.
 
-    Identical stretches are counted before the shuffle. Only where a stretch has no copy can its
-    windows be unique, so nothing has to be joined back to the members of a huge group of copies.
+    In such a bucket identical stretches are counted before they are shuffled. Windows can be unique
+    only in a stretch without copies, so nothing has to be joined back to a huge group of copies.
+    The first width takes in all offsets, and so only counts.
     """
     widths = [1]
-    while widths[0] * _SPLIT_WAYS <= length - gram:
+    while widths[0] <= length - gram:
         widths.insert(0, widths[0] * _SPLIT_WAYS)
     small = []
-    for width in [*widths, None]:
-        place = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
-        distinct = stretches.groupBy("bucket", "lead", "text")
-        distinct = stage(distinct.agg(F.sum("copies").alias("copies"), *place), "stretches")
-        sizes = distinct.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("copies").alias("fewest_copies")
-        )
-        sizes = stage(sizes.where("fewest_copies = 1"), "buckets")
-        crowded = (F.col("size") > limit) & F.lit(width is not None)
-        small.append(distinct.join(sizes.where(~crowded), "bucket", "left_semi").drop("lead"))
-        if sizes.where(crowded).isEmpty():
+    for width in widths:
+        sizes = stretches.groupBy("bucket").count()
+        crowded = stage(sizes.where(F.col("count") > limit), "crowded-buckets")
+        if not (n_crowded := crowded.count()):
             break
-        rest = distinct.join(sizes.where(crowded), "bucket", "left_semi")
-        stretches = _divide(rest, length, gram, width)
-    return reduce(DataFrame.unionByName, small)
+        marked = lookup_join(stretches, crowded, ["bucket"], n_crowded, row_bytes=48, how="left")
+        small.append(marked.where(F.isnull("count")).drop("count"))
+        divided = _divide(marked.where(F.isnotnull("count")), length, gram, width)
+        place = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
+        identical = divided.groupBy("bucket", "lead", "text")
+        stretches = stage(identical.agg(F.sum("copies").alias("copies"), *place), "stretches")
+    return reduce(DataFrame.unionByName, small, stretches)
 
 
 def _divide(stretches: DataFrame, length: int, gram: int, width: int) -> DataFrame:
@@ -162,7 +160,7 @@ def _divide(stretches: DataFrame, length: int, gram: int, width: int) -> DataFra
 
 def _unique_windows(length: int, batches: Batches) -> Batches:
     """Sort the suffixes of whole buckets, and report the runs of windows that occur just once."""
-    for rows in _whole_buckets(batches):
+    for rows in filter(len, map(_worth_sorting, _whole_buckets(batches))):
         data, bounds = flat_bytes(rows["text"])
         stretch = owners(bounds)
         windows = np.flatnonzero(np.arange(len(data)) + length <= bounds[stretch + 1])
@@ -179,6 +177,15 @@ def _unique_windows(length: int, batches: Batches) -> Batches:
         )
 
 
+def _worth_sorting(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Count identical stretches as one, and skip the buckets in which every stretch has a copy."""
+    codes, buckets = rows["text"].dictionary_encode().indices.to_numpy(), rows["bucket"].to_numpy()
+    copies = np.bincount(codes, rows["copies"].to_numpy())[codes]
+    firsts = np.unique(codes, return_index=True)[1]
+    wanted = firsts[np.isin(buckets[firsts], buckets[copies == 1])]
+    return rows.drop_columns("copies").append_column("copies", pa.array(copies)).take(wanted)
+
+
 def _whole_buckets(batches: Batches) -> Batches:
     """Re-cut batches that are sorted by bucket into small ones that never part a bucket."""
     held = []
