@@ -29,7 +29,7 @@ def build(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
         found = np.zeros((count, 1), np.int32)
         for links in reversed(layers):
             members = nodes[nodes < len(links)]
-            width = beam if len(members) else 1
+            width = max(beam, degree) if len(members) else 1
             found = _search_layer(vectors, links, vectors[nodes], found, width)
             if len(members):
                 _link(vectors, links, members, found[: len(members)], degree)
@@ -112,14 +112,17 @@ def _link(vectors, links, nodes, found, degree: int) -> None:
 
 
 def _diverse(vectors, nodes, candidates, considered: int, count: int) -> np.ndarray:
-    """Take candidates nearest first, skipping any that is nearer to one already taken."""
+    """Take candidates nearest first, passing over any that is nearer to one already taken.
+
+    Those passed over fill the places that remain. Otherwise the near copies of one vector would
+    all link to it alone, and as it cannot link back to them all, most could never be reached.
+    """
     candidates, distances = _nearest(vectors, vectors[nodes], candidates, considered)
-    chosen = np.full((len(nodes), count), -1, np.int32)
-    for place in range(count):
-        rows = np.flatnonzero((candidates >= 0).any(1))
-        best = (candidates[rows] >= 0).argmax(1)
-        chosen[rows, place] = candidates[rows, best]
-        candidates[rows, best] = -1
-        to_chosen = squared_distances(vectors, vectors[chosen[rows, place]], candidates[rows])
-        candidates[rows] = np.where(to_chosen < distances[rows], -1, candidates[rows])
-    return chosen
+    left, taken = candidates.copy(), np.zeros(candidates.shape, bool)
+    for _ in range(count):
+        rows = np.flatnonzero((left >= 0).any(1))
+        best = (left[rows] >= 0).argmax(1)
+        left[rows, best], taken[rows, best] = -1, True
+        to_taken = squared_distances(vectors, vectors[candidates[rows, best]], left[rows])
+        left[rows] = np.where(to_taken < distances[rows], -1, left[rows])
+    return np.take_along_axis(candidates, np.argsort(~taken, 1, kind="stable")[:, :count], 1)

@@ -41,6 +41,16 @@ def test_recall_over_shards_and_blocks_when_a_third_are_copies(spark, monkeypatc
     assert neighbours.recall(found, exact) >= 0.97
 
 
+def test_a_crowd_of_near_copies_around_their_original_stays_reachable(spark):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(3000, 48))
+    vectors[::3] = vectors[1] + random.normal(0, 0.01, (1000, 48))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, crowd = neighbours.build_index(rows), rows.where("vec_id % 30 = 0")
+    found, exact = neighbours.search_index(index, crowd), neighbours.search_exactly(index, crowd)
+    assert neighbours.recall(found, exact) >= 0.97
+
+
 def test_the_supplied_embeddings(spark, sample_dir):
     table = pd.read_parquet(f"{sample_dir}/embeddings.parquet").sort_values("vec_id")
     expected = np.array(brute_force(np.stack(table.embedding)))
