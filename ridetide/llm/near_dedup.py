@@ -181,7 +181,7 @@ def _pivot_tiles(lists: DataFrame, sets: DataFrame, settings: NearSettings, stag
     pairs = pairs.join(sketches, "node").join(sketches.toDF("pivot", "centre"), "pivot")
     likely = pairs.where(_may_be_similar(F.col("member"), F.col("centre"), settings))
     likely = stage(likely.select("pivot", "node", "load"), "likely-pairs")
-    blocks = likely.groupBy("pivot").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
+    blocks = likely.groupBy("pivot").agg(_blocks())
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "blocks")).alias("tile")
     both = F.explode(F.array("node", "pivot")).alias("node")
     return join_summary(likely, blocks, "pivot").select(tile, both).distinct()
@@ -209,30 +209,45 @@ def _unsettled_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
 def _remaining_tiles(lists: DataFrame, stage: Stage) -> DataFrame:
     """Tiles in which any two nodes meet that share enough lists and are not yet connected.
 
-    Nodes with the same longest list form a cell, cut into blocks, so a pair is compared once and
-    not once per list. A component that fills a block has a cell to itself and never meets itself.
-    A tile is a pair of blocks, and a node goes only to tiles with cells that it shares lists with.
+    Nodes with the same longest list form a cell, so a pair is compared once and not once per list.
+    A component that fills a block has its cells to itself and never meets itself. A node is a guest
+    of each larger cell in which it meets other components, and of its own cell if that is mixed.
     """
+    nodes = stage(_cells(lists), "cells")
+    entries = lists.select("value", "node").join(nodes, "node")
+    only_root = F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(_MIXED)
+    present = entries.groupBy("value", F.col("cell").alias("host")).agg(only_root.alias("theirs"))
+    met = entries.join(present, "value").where("cell < host AND root != theirs")
+    invited = met.groupBy("node", "load", "meetings", "host").count().where("count >= meetings")
+    at_home = nodes.where(F.col("cell.owner") == _MIXED).select("node", "load", "cell")
+    guests = stage(at_home.union(invited.select("node", "load", "host")), "guests")
+    return _seat(nodes, guests)
+
+
+def _seat(nodes: DataFrame, guests: DataFrame) -> DataFrame:
+    """Put each block of a cell's nodes in a tile with each block of that cell's guests."""
+    roles = guests.select("node", "cell", F.lit(True).alias("is_guest"))
+    roles = roles.union(nodes.select("node", "cell", F.lit(False)))
+    is_guest, blocks = F.col("is_guest"), (F.col("blocks"), F.ceil("cell.total").cast("bigint"))
+    own = F.pmod(F.xxhash64("node"), F.when(is_guest, blocks[0]).otherwise(blocks[1]))
+    others = F.sequence(F.lit(0), F.when(is_guest, blocks[1]).otherwise(blocks[0]) - 1)
+    pair = F.when(is_guest, F.array(own, "other")).otherwise(F.array("other", own))
+    seated = join_summary(roles, guests.groupBy("cell").agg(_blocks()), "cell")
+    seated = seated.withColumn("other", F.explode(others))
+    return seated.select(F.xxhash64("cell", pair).alias("tile"), "node").distinct()
+
+
+def _cells(lists: DataFrame) -> DataFrame:
+    """Each listed node with its ``cell``. Cells compare by their ``total`` load first."""
     home = F.max(F.struct("members", "value"))["value"].alias("home")
     nodes = lists.groupBy("node", "root", "load", "meetings").agg(home)
-    loads = nodes.groupBy("home", "root").agg(F.sum("load").alias("total"))
-    loads = loads.withColumn("owner", F.when(F.col("total") >= 1, F.col("root")).otherwise(_MIXED))
-    blocks = F.ceil(F.sum("total")).cast("bigint").alias("blocks")
-    cells = join_summary(loads, loads.groupBy("home", "owner").agg(blocks), "home", "owner")
-    nodes = nodes.join(cells, ["home", "root"]).select(
-        "node",
-        "meetings",
-        F.struct("home", "owner", "blocks").alias("cell"),
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
+    large = nodes.groupBy("root").agg((F.sum("load") >= 1).alias("is_large"))
+    owner = F.when(F.col("is_large"), F.col("root")).otherwise(_MIXED)
+    nodes = join_summary(nodes, large, "root").withColumn("owner", owner)
+    totals = nodes.groupBy("home", "owner").agg(F.sum("load").alias("total"))
+    return join_summary(nodes, totals, "home", "owner").select(
+        "node", "root", "load", "meetings", F.struct("total", "home", "owner").alias("cell")
     )
-    entries = lists.select("value", "node").join(stage(nodes, "cells"), "node")
-    present = entries.select("value", F.col("cell").alias("other")).distinct()
-    apart = (F.col("cell.owner") == _MIXED) | (F.col("cell.owner") != F.col("other.owner"))
-    met = entries.join(present, "value").where(apart).groupBy(*nodes.columns, "other").count()
-    other_block = F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1))
-    sides = F.array(F.xxhash64("cell", "block"), F.xxhash64("other", "other_block"))
-    visits = met.where("count >= meetings").withColumn("other_block", other_block)
-    return visits.select(F.xxhash64(F.sort_array(sides)).alias("tile"), "node")
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
@@ -248,5 +263,9 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: NearSettings) -> DataF
     return tiles.join(texts, "node").groupBy("tile").applyInArrow(link, "node bigint, root bigint")
 
 
+def _blocks() -> Column:
+    return F.ceil(F.sum("load")).cast("bigint").alias("blocks")
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
