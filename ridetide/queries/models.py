@@ -41,7 +41,7 @@ def training_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as the forest's numeric input, filled and encoded as learned in training."""
-    encoding = Encoding.learn(_training_rows(spark, data_dir), bins={})
+    encoding = Encoding.learn(_training_rows(spark, data_dir))
     requests = read_table(spark, data_dir, "score_requests").distinct()
     return encoding.encode(requests).select("request_id", "features")
 
