@@ -1,7 +1,7 @@
 """Requests as the forest's numeric input, from the stored tables to the encoded rows."""
 
 from ridetide.queries.models import request_features_encoded
-from tests.support import stored_hour, values, write_table
+from tests.support import read_pandas, stored_hour, values, write_table
 
 
 def test_a_blank_request_takes_the_training_values_and_a_retry_counts_once(spark, tmp_path):
@@ -10,3 +10,9 @@ def test_a_blank_request_takes_the_training_values_and_a_retry_counts_once(spark
     write_table(tmp_path, "score_requests", [{"request_id": 1}] * 2)
     encoded = request_features_encoded(spark, str(tmp_path))
     assert values(encoded) == [(1, [5.5, 6, 60, 8, 0, 1.5, 0, 0, 1, 1, 1])]
+
+
+def test_every_request_gets_seventeen_numbers(spark, medium_dir):
+    encoded = dict(values(request_features_encoded(spark, medium_dir)))
+    assert set(encoded) == set(read_pandas(medium_dir, "score_requests").request_id)
+    assert all(len(features) == 17 and None not in features for features in encoded.values())
