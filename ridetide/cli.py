@@ -56,6 +56,7 @@ OPTIONS = {
     "--system-id": {"type": int, "help": "the system, if the hourly table does not name it"},
     "--station-id": {"type": int, "help": "the station, if the export does not name it"},
     "--models": {"help": "the models folder that training wrote"},
+    "--compress": {"action": "store_true", "help": "gzip the hourly CSV tables"},
     "--load-db": {"action": "store_true", "help": "also load the hourly table into a database"},
     "--db-url": {"help": "a postgresql:// or jdbc: address; by default that in DATABASE_URL"},
     "--table-name": {"default": DatabaseTable.name, "help": "the table to load or publish"},
@@ -79,6 +80,7 @@ OPTIONS = {
 RAW_OPTIONS = ("--data-dir", "--trip-dir", "--weather-csv", "--year")
 HOURLY_OPTIONS = ("--input", "--system-id")
 DATABASE_OPTIONS = ("--db-url", "--table-name", "--if-exists")
+ETL_OPTIONS = (*RAW_OPTIONS, "--output", "--compress", "--load-db", *DATABASE_OPTIONS)
 FOREST_OPTIONS = ("--seed", "--trees", "--max-depth", "--bins")
 
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -118,9 +120,7 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command(
-    "run", *RAW_OPTIONS, "--output", "--stages", "--load-db", *DATABASE_OPTIONS, *FOREST_OPTIONS
-)
+@_command("run", *ETL_OPTIONS, "--stages", *FOREST_OPTIONS)
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Build the hourly table, explore it and train on it, stopping at the first failure."""
     database = _database(args) if args.load_db else None
@@ -134,14 +134,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         database=database,
         load_mode=args.if_exists,
         settings=_forest(args),
+        compress=args.compress,
     )
 
 
-@_command("etl", *RAW_OPTIONS, "--output", "--load-db", *DATABASE_OPTIONS)
+@_command("etl", *ETL_OPTIONS)
 def _etl(spark: SparkSession, args: Arguments) -> None:
     """Turn raw trips and weather reports into the hourly table, with audit and quality report."""
     database = _database(args) if args.load_db else None
-    run_etl(_raw_inputs(spark, args), args.year, args.output, database, args.if_exists)
+    raw = _raw_inputs(spark, args)
+    run_etl(raw, args.year, args.output, database, args.if_exists, compress=args.compress)
 
 
 @_command("ingest", "--drop-root", "--output")

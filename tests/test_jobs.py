@@ -20,7 +20,17 @@ from ridetide.queries.sql import duckdb_sql
 from ridetide.schemas import HOURLY_MASTER
 from ridetide.sources.database import DatabaseTable, embedded_database_url
 from ridetide.sources.tables import read_hourly_table, table_path
-from tests.support import assert_same_rows, at, frame, json_documents, report, run_sql, trip, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    json_documents,
+    report,
+    run_sql,
+    spark_setting,
+    trip,
+    values,
+)
 
 SMALL_FOREST = ("--trees", 5, "--max-depth", 4)
 
@@ -82,6 +92,18 @@ def test_the_main_job_stores_all_outputs_and_a_rerun_replaces_them(spark, awkwar
     assert reports[4]["missing_by_column"] == dict.fromkeys(HOURLY_MASTER.names, 0)
 
 
+def test_compressed_tables_hold_every_hour_in_time_order(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ridetide.sources.files._SERIES_PER_FILE", 1)
+    raw = RawInputs.from_tables(spark, awkward_dir)
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "32k"):
+        master = run_etl(raw, 2017, str(tmp_path), compress=True)["hourly_master"]
+    assert not list(tmp_path.rglob("*.csv"))
+    assert_same_rows(read_hourly_table(spark, str(tmp_path / "hourly_master")), master, tolerance=0)
+    for file in tmp_path.glob("hourly_master/*.csv.gz"):
+        hours = pd.read_csv(file).groupby("system_id").hour
+        assert all(hour.is_monotonic_increasing and len(hour) == 8760 for _, hour in hours)
+
+
 def test_the_full_run_counts_what_each_stage_stored(spark, sample_dir):
     def rows_of(statement):
         built = f"SELECT *, 'now' AS run_generated_at FROM ({duckdb_sql('hourly_master')})"
