@@ -79,17 +79,25 @@ class HourlyStore:
         """Insert new hours, and replace a stored hour, whole, if a later run has revised it.
 
         Only the batch's systems and months are looked up, and only rows that change anything are
-        written.
+        written. The first load has nothing to look up, and is written from its one shuffle.
         """
-        with cached(latest_runs(conform(hourly, HOURLY_MASTER, "the batch"))) as offered:
+        latest = latest_runs(conform(hourly, HOURLY_MASTER, "the batch"))
+        if not self.table.last_commit().layers:
+            self.table.append(latest, rebalance=False)
+            return
+        with cached(latest) as offered:
             run = F.col("run_generated_at")
             stored = self.table.read_for(offered).select(*SYSTEM_HOUR, run.alias("stored_run"))
             compared = offered.join(stored.hint("merge"), list(SYSTEM_HOUR), "left")
             self.table.append(compared.where(F.isnull("stored_run") | (run > F.col("stored_run"))))
 
     def replace_year(self, year: int, master: DataFrame) -> None:
-        """Make a year hold just its rows in ``master``. No other year is read or rewritten."""
-        self.table.replace(_months_of(year), conform(master, HOURLY_MASTER, "the batch"))
+        """Make a year hold just its rows in ``master``. No other year is read or rewritten.
+
+        The rows are not shuffled: each task writes at most twelve files.
+        """
+        rows = conform(master, HOURLY_MASTER, "the batch")
+        self.table.replace(_months_of(year), rows, rebalance=False)
 
 
 def _months_of(year: int) -> list[str]:

@@ -67,7 +67,8 @@ class StoredTable:
     affects. Files are sorted by the first column, an integer id, which :meth:`read_for` relies on.
 
     The methods that change it take an optional ``batch_id``. Structured Streaming offers its last
-    batch again after a restart; a batch with the id of the last commit changes nothing.
+    batch again after a restart; a batch with the id of the last commit changes nothing. Without
+    ``rebalance`` they spare a shuffle, and every task writes a file to each partition it meets.
     """
 
     def __init__(
@@ -117,22 +118,30 @@ class StoredTable:
         ranges = batch.groupBy(cell).agg(F.min(key), F.max(key)).collect()
         return self.read(names).where(any_of(key.between(first, last) for _, first, last in ranges))
 
-    def append(self, batch: DataFrame, batch_id: int | None = None) -> Commit:
+    def append(
+        self, batch: DataFrame, batch_id: int | None = None, rebalance: bool = True
+    ) -> Commit:
         """Add a batch that has one row per key, without reading the stored rows."""
         if self.has_applied(batch_id):
             return self.last_commit()
-        base, written = self.last_commit(), self._write(batch)
+        write = self._write if rebalance else self._write_as_given
+        base, written = self.last_commit(), write(batch)
         added = {name: base.layers.get(name, {}) | layer for name, layer in written.items()}
         return self._merge_layers(self._commit(base, added, batch_id))
 
     def replace(
-        self, partitions: Iterable[str], rows: DataFrame, batch_id: int | None = None
+        self,
+        partitions: Iterable[str],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        rebalance: bool = True,
     ) -> Commit:
         """Make the given partitions hold just those of ``rows`` that fall in them, if any."""
         if self.has_applied(batch_id):
             return self.last_commit()
         base, emptied = self.last_commit(), dict.fromkeys(partitions, {})
-        written = self._write(rows.where(self._partition.isin(list(emptied))))
+        write = self._write if rebalance else self._write_as_given
+        written = write(rows.where(self._partition.isin(list(emptied))))
         return self._commit(base, emptied | written, batch_id)
 
     def has_applied(self, batch_id: int | None) -> bool:
@@ -184,12 +193,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> Layers:
         """Write to a new folder. Rebalancing splits large partitions and merges small tasks."""
+        placed = rows.withColumn(_PARTITION, self._partition)
+        return self._write_as_given(placed.hint("rebalance", _PARTITION))
+
+    def _write_as_given(self, rows: DataFrame) -> Layers:
         path = f"data/{uuid.uuid4().hex}"
         folder = Location(self.spark, f"{self.folder}/{path}")
         folder.make_folder()
         (
             rows.select(*self.schema.names, self._partition.alias(_PARTITION))
-            .hint("rebalance", _PARTITION)
             .sortWithinPartitions(_PARTITION, self.schema.names[0])
             .write.parquet(f"{self.folder}/{path}", mode="append", partitionBy=_PARTITION)
         )

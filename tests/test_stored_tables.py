@@ -145,3 +145,20 @@ def test_a_year_is_replaced_whole_and_alone(spark, tmp_path):
     store.replace_year(2017, hours())
     assert store.read(2017).isEmpty()
     assert store.read().inputFiles() == files_of_2016
+
+
+def test_a_first_load_takes_one_shuffle_and_a_year_none(spark, tmp_path):
+    def shuffles(name, load):
+        context = spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", name)
+        load()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+        return max(len(job.stageIds) for job in jobs) - 1
+
+    store = HourlyStore(spark, str(tmp_path))
+    hours = frame(spark, "hourly_history", [stored_hour("2016-05-05"), stored_hour("2017-02-01")])
+    assert shuffles("first load", lambda: store.upsert(hours.union(hours))) == 1
+    assert shuffles("new year", lambda: store.replace_year(2017, hours)) == 0
+    assert values(store.read()) == values(hours)
