@@ -1,5 +1,7 @@
 """The forest and the modelling job: held-out accuracy, laws, and saving and loading."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,9 +15,10 @@ from ridetide.models.scoring import DemandModels
 from ridetide.models.splits import TimeSplit, training_rows
 from ridetide.plans.training import run_training
 from ridetide.queries import models
+from ridetide.runtime import spread
 from ridetide.sources.tables import read_history, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, read_pandas, stored_hour, values
+from tests.support import assert_same_rows, frame, plan_of, read_pandas, stored_hour, values
 
 SMALL = ForestSettings(trees=10, max_depth=5)
 
@@ -122,6 +125,21 @@ def test_every_train_row_is_an_example_with_its_own_features_and_label(spark, aw
     assert values(examples) == values(encoding.encode(train), "features", "total_rentals")
 
 
+def test_examples_are_sorted_as_plain_columns_into_the_order_of_their_features(spark):
+    weather = np.random.default_rng(0).integers(0, 5, (300, 3)).tolist()
+    hours = [stored_hour("2016-07-04", n, temp=float(t), wspd=float(w)) for n, t, w in weather]
+    train = frame(spark, "hourly_history", hours)
+    encoding, place = Encoding.learn(train), F.monotonically_increasing_id()
+    examples = training_examples(train, encoding, "casual_count")
+    (sort_keys,) = re.findall(r"Sort \[(.*?)\]", plan_of(examples, "simple"))
+    assert sort_keys.count(" ASC") == len(encoding.features()) + 1
+
+    arrays = encoding.encode(train).select("features", "casual_count")
+    in_order = spread(arrays, *arrays.columns).sortWithinPartitions(*arrays.columns)
+    found = examples.select(place, vector_to_array("tree_inputs"), "label")
+    assert values(found) == values(in_order.select(place, "*"))
+
+
 def test_a_drop_in_great_heat_or_strong_wind_is_learned(spark):
     def hours(weather):
         rows = (
