@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ridetide.errors import InputError
 from ridetide.functions.columns import first_match, lookup
 from ridetide.functions.wallclock import time_literal
-from ridetide.models.features import require_few_categories, require_training_columns
-from ridetide.runtime import lookup_join
+from ridetide.models.features import ALL_FEATURES, require_few_categories, require_training_columns
+from ridetide.runtime import cached, lookup_join
 
 TEST_SHARE = 0.2
 FOLDS = 5
@@ -72,14 +72,15 @@ class TimeSplit:
         The training hours make ``folds + 1`` parts; the first takes the remainder and only trains.
         """
         require_training_columns(hourly)
-        require_few_categories(hourly)
-        timeline = Timeline(hourly)
-        train_size = timeline.train_size(test_share)
-        if not 0 <= folds < train_size:
-            raise InputError(f"Cannot lay out {folds} folds on {train_size} train hours")
-        fold_size = train_size // (folds + 1)
-        positions = [train_size - later * fold_size for later in range(folds, -1, -1)]
-        hours = timeline.hours_at(positions)
+        with cached(hourly.select("hour", *ALL_FEATURES.categorical).distinct()) as calendar:
+            require_few_categories(calendar)
+            timeline = Timeline(calendar)
+            train_size = timeline.train_size(test_share)
+            if not 0 <= folds < train_size:
+                raise InputError(f"Cannot lay out {folds} folds on {train_size} train hours")
+            fold_size = train_size // (folds + 1)
+            positions = [train_size - later * fold_size for later in range(folds, -1, -1)]
+            hours = timeline.hours_at(positions)
         return cls(tuple(hours[position] for position in positions))
 
     @property
